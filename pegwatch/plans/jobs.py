@@ -12,17 +12,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pegwatch.functions.decode import decode_rounds
 from pegwatch.operators.health import peg_health
 from pegwatch.operators.ingest import (
+    NoValidReadings,
     conform_ticks,
     price_snapshot,
     readings_to_ticks,
-    require_rows,
     sort_snapshot,
 )
-from pegwatch.operators.rolling import zscore_population, zscore_sample
+from pegwatch.operators.rolling import SPAN_SECONDS, zscore_population, zscore_sample
 from pegwatch.operators.summary import snapshot_summary, store_counts
 from pegwatch.schemas import SNAPSHOTS_SCHEMA, ZSCORE_POPULATION_COLUMNS, ZSCORE_SAMPLE_COLUMNS
 from pegwatch.sources.store import (
@@ -38,8 +39,6 @@ from pegwatch.sources.store import (
     write_csv_run,
     write_table_version,
 )
-from pegwatch.operators.rolling import SPAN_SECONDS
-from pyspark.sql import types as T
 
 ZSCORE_POPULATION_SCHEMA = T.StructType(
     [
@@ -105,10 +104,17 @@ def daily_price_ingest(
 ) -> LoadResult:
     """One scheduled ingest run: resolve, validate and append every landed
     reading of a watched token. Fails without writing when no reading is
-    valid."""
-    ticks = require_rows(readings_to_ticks(rounds, feeds, watchlist))
+    valid: an empty load writes no partition, and the row count observed
+    during the write decides the failure, so the readings are read once."""
     init_store(rounds.sparkSession, store)
-    return load_ticks(ticks, store, loaded_at, prefix="daily")
+    return _load_or_fail(readings_to_ticks(rounds, feeds, watchlist), store, loaded_at, "daily")
+
+
+def _load_or_fail(ticks: DataFrame, store: str, loaded_at, prefix: str) -> LoadResult:
+    result = load_ticks(ticks, store, loaded_at, prefix=prefix)
+    if result.rows_loaded == 0:
+        raise NoValidReadings("no valid reading: every token failed, nothing was stored")
+    return result
 
 
 def raw_round_ingest(
@@ -122,9 +128,8 @@ def raw_round_ingest(
 
     Undecodable payloads become NULL answers and drop out as invalid."""
     decoded = decode_rounds(raw_rounds).select("feed_address", "polled_at", "answer", "decimals")
-    ticks = require_rows(readings_to_ticks(decoded, feeds, watchlist))
     init_store(raw_rounds.sparkSession, store)
-    return load_ticks(ticks, store, loaded_at, prefix="raw")
+    return _load_or_fail(readings_to_ticks(decoded, feeds, watchlist), store, loaded_at, "raw")
 
 
 def materialize_zscore(zscores: DataFrame, location: str) -> str:
