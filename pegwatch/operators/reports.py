@@ -25,10 +25,6 @@ RECENT_ZSCORE_ROWS = 100
 HISTOGRAM_BINS = 30
 
 
-class DuplicateCell(RuntimeError):
-    """A (time, token) cell occurs more than once in strict pivot mode."""
-
-
 def with_datetime(df: DataFrame, name: str = "datetime") -> DataFrame:
     """Add the naive UTC date-time of ``timestamp``."""
     return df.withColumn(name, to_datetime("timestamp"))
@@ -359,3 +355,85 @@ def status_labels(health: DataFrame, zscores: DataFrame) -> DataFrame:
         status_label("peg_status").alias("peg_label"),
         F.coalesce(status_label("zscore_status"), F.lit("Unknown")).alias("zscore_label"),
     )
+
+
+def display_columns(df: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """Select and relabel report columns for display, in the given order."""
+    return df.select(*[F.col(c).alias(label) for c, label in labels.items()])
+
+
+def deviation_report(health: DataFrame, token: str | None = None, exclude=DEFAULT_EXCLUDED) -> dict[str, DataFrame]:
+    """Every table behind the deviation page, built over one slice.
+
+    The newest ``HEALTH_SLICE_ROWS`` health rows (of one token, or all) are
+    the slice; excluded tokens are removed after the limit, as the page does.
+    The slice is at most a thousand rows, so it is cached once and the
+    report tables are computed from it.
+    """
+    head = for_token(health, token).orderBy(*newest_first()).limit(HEALTH_SLICE_ROWS).cache()
+    shown = exclude_tokens(head, exclude)
+    tables = {
+        "slice": health_slice(health, token),
+        "chronological": chronological_health(for_token(health, token)),
+        "price_matrix": pivot_prices(shown),
+        "deviation_matrix": pivot_deviations(shown),
+        "cross_token_mean": cross_token_mean(shown, ()),
+        "latest": latest_per_token(shown, ()),
+        "tokens": distinct_tokens(shown),
+        "series": token_series(shown, ()),
+        "recent_prices": recent_prices(head, exclude=exclude),
+        "recent_prices_as_coded": recent_prices(head, exclude=exclude, as_coded=True),
+    }
+    if token:
+        tables["current"] = current_health(head, token)
+    return tables
+
+
+def zscore_report(zscores: DataFrame, token: str | None = None, exclude=DEFAULT_EXCLUDED) -> dict[str, DataFrame]:
+    """Every table behind the z-score page, built over one cached slice of
+    the newest ``ZSCORE_SLICE_ROWS`` scored rows."""
+    head = for_token(zscores, token).orderBy(*newest_first()).limit(ZSCORE_SLICE_ROWS).cache()
+    shown = exclude_tokens(head, exclude)
+    tables = {
+        "slice": zscore_slice(zscores, token),
+        "heatmap": zscore_heatmap(shown, ()),
+        "matrix": zscore_pivot(shown, ()),
+        "histogram": zscore_histogram(shown, exclude=()),
+        "status_counts": status_counts(shown, ()),
+        "tokens": distinct_tokens(shown),
+        "series": with_datetime(shown).select("datetime", "token", "zscore", "deviation_from_peg"),
+        "recent": recent_zscores(head, exclude=exclude),
+    }
+    if token:
+        tables["current"] = current_zscore(head, token)
+        tables["current_as_coded"] = current_zscore(head, token, as_coded=True)
+    return tables
+
+
+def daily_peg_summary(health: DataFrame) -> DataFrame:
+    """Per token and UTC day: ticks, ticks in each band, the healthy share,
+    price range, mean deviation and largest absolute deviation.
+
+    One grouped aggregate with map-side partial aggregation; a busy token is
+    spread over its days.
+    """
+    status = F.col("peg_status")
+
+    def band(name: str) -> Column:
+        return F.count(F.when(status == F.lit(name), F.lit(1))).alias(name)
+
+    daily = health.groupBy("token", F.to_date(to_datetime("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("ticks"),
+        band("healthy"),
+        band("warning"),
+        band("critical"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.avg("deviation_from_peg").alias("mean_deviation"),
+        F.max("abs_deviation_from_peg").alias("max_abs_deviation"),
+    )
+    return daily.select(
+        "token", "day", "ticks", "healthy", "warning", "critical",
+        (F.col("healthy") / F.col("ticks")).alias("healthy_share"),
+        "min_price", "max_price", "mean_deviation", "max_abs_deviation",
+    )

@@ -407,6 +407,19 @@ SELECT h.token,
 FROM newest_health h LEFT JOIN newest_z z ON h.token = z.token"""
 
 
+DAILY_PEG_SUMMARY_SQL = "WITH " + HEALTH_CTE + """
+SELECT token, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day,
+       count(*) AS ticks,
+       count(*) FILTER (WHERE peg_status = 'healthy') AS healthy,
+       count(*) FILTER (WHERE peg_status = 'warning') AS warning,
+       count(*) FILTER (WHERE peg_status = 'critical') AS critical,
+       count(*) FILTER (WHERE peg_status = 'healthy') / count(*) AS healthy_share,
+       min(price) AS min_price, max(price) AS max_price,
+       avg(deviation_from_peg) AS mean_deviation,
+       max(abs_deviation_from_peg) AS max_abs_deviation
+FROM health GROUP BY 1, 2"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL of every query whose result SQL can state exactly.
 
@@ -467,4 +480,5 @@ def oracle_queries() -> dict[str, str]:
         "epoch_to_datetime": EPOCH_TO_DATETIME_SQL,
         "format_time": FORMAT_TIME_SQL,
         "status_label": STATUS_LABEL_SQL,
+        "daily_peg_summary": DAILY_PEG_SUMMARY_SQL,
     }

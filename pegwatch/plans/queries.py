@@ -429,3 +429,8 @@ def format_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def status_label(spark: SparkSession, base_dir: str) -> DataFrame:
     health = _health(spark, base_dir)
     return RP.status_labels(health, RL.zscore_population(health))
+
+
+def daily_peg_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per token and UTC day: band counts, healthy share and deviation range."""
+    return RP.daily_peg_summary(_health(spark, base_dir))

@@ -30,8 +30,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pegwatch.functions.scalar import batch_time_ntz, ntz_literal
 from pegwatch.operators.health import peg_health
 from pegwatch.operators.ingest import readings_to_ticks
-from pegwatch.operators.rolling import SPAN_SECONDS, zscore_sample
-from pegwatch.schemas import ROUNDS_SCHEMA, TICK_COLUMNS, TICKS_SCHEMA, ZSCORE_SAMPLE_COLUMNS
+from pegwatch.operators.rolling import SPAN_SECONDS, zscore_population, zscore_sample
+from pegwatch.schemas import (
+    ROUNDS_SCHEMA,
+    TICK_COLUMNS,
+    TICKS_SCHEMA,
+    ZSCORE_POPULATION_COLUMNS,
+    ZSCORE_SAMPLE_COLUMNS,
+)
 from pegwatch.sources.store import init_store, read_store, write_load
 
 DAY_COLUMN = "day"
@@ -147,19 +153,11 @@ def read_health_sink(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(schema).parquet(sink).select(*HEALTH_COLUMNS)
 
 
-ZSCORE_DAY_SCHEMA = T.StructType(
-    [
-        T.StructField("timestamp", T.LongType()),
-        T.StructField("token", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("deviation_from_peg", T.DoubleType()),
-        T.StructField("rolling_mean_24h", T.DoubleType()),
-        T.StructField("rolling_stddev_24h", T.DoubleType()),
-        T.StructField("zscore", T.DoubleType()),
-        T.StructField("zscore_status", T.StringType()),
-        T.StructField(DAY_COLUMN, T.LongType()),
-    ]
-)
+def _day_schema(variant: str) -> T.StructType:
+    from pegwatch.plans.jobs import ZSCORE_POPULATION_SCHEMA, ZSCORE_SAMPLE_SCHEMA
+
+    base = ZSCORE_SAMPLE_SCHEMA if variant == "sample" else ZSCORE_POPULATION_SCHEMA
+    return T.StructType(base.fields + [T.StructField(DAY_COLUMN, T.LongType())])
 
 
 def _day(col: str = "timestamp", span: int = SPAN_SECONDS):
@@ -167,10 +165,16 @@ def _day(col: str = "timestamp", span: int = SPAN_SECONDS):
 
 
 def rescore_days(
-    spark: SparkSession, store: str, zscores: str, days: list[int], span: int = SPAN_SECONDS
+    spark: SparkSession,
+    store: str,
+    zscores: str,
+    days: list[int],
+    span: int = SPAN_SECONDS,
+    variant: str = "sample",
 ) -> None:
-    """Rebuild the sample z-scores of the given days from the store and
-    replace exactly those day partitions of the z-score table."""
+    """Rebuild the z-scores (``variant`` 'sample' or 'population') of the
+    given days from the store and replace exactly those day partitions of
+    the z-score table."""
     if not days:
         return
     wanted = sorted(set(days))
@@ -180,8 +184,10 @@ def rescore_days(
         (t >= F.lit(context[0] * span)) & (t < F.lit((context[-1] + 1) * span))
     )
     subset = stored.where(_day().isin(context))
-    scored = zscore_sample(peg_health(subset), span=span).withColumn(DAY_COLUMN, _day())
-    keep = scored.where(F.col(DAY_COLUMN).isin(wanted)).select(*ZSCORE_SAMPLE_COLUMNS, DAY_COLUMN)
+    model = zscore_sample if variant == "sample" else zscore_population
+    columns = ZSCORE_SAMPLE_COLUMNS if variant == "sample" else ZSCORE_POPULATION_COLUMNS
+    scored = model(peg_health(subset), span=span).withColumn(DAY_COLUMN, _day())
+    keep = scored.where(F.col(DAY_COLUMN).isin(wanted)).select(*columns, DAY_COLUMN)
     (
         keep.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -197,9 +203,11 @@ def stream_zscore_refresh(
     checkpoint: str,
     trigger: str | None = "60 seconds",
     span: int = SPAN_SECONDS,
+    variant: str = "sample",
 ) -> StreamingQuery:
     """Append each micro-batch of ticks to the store, then rescore every day
-    whose 24-hour frames it changed."""
+    whose 24-hour frames it changed, with the sample (default) or the
+    population model."""
     spark = ticks_stream.sparkSession
     init_store(spark, store)
 
@@ -209,16 +217,17 @@ def stream_zscore_refresh(
         if days:
             write_load(rows, store, f"stream-{batch_id:012d}")
             touched = set(days) | {d + 1 for d in days}
-            rescore_days(spark, store, zscores, sorted(touched), span)
+            rescore_days(spark, store, zscores, sorted(touched), span, variant)
         rows.unpersist()
 
     writer = ticks_stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
-def read_zscore_days(spark: SparkSession, zscores: str) -> DataFrame:
+def read_zscore_days(spark: SparkSession, zscores: str, variant: str = "sample") -> DataFrame:
     """The day-partitioned z-score table kept by ``stream_zscore_refresh``."""
-    return spark.read.schema(ZSCORE_DAY_SCHEMA).parquet(zscores).select(*ZSCORE_SAMPLE_COLUMNS)
+    columns = ZSCORE_SAMPLE_COLUMNS if variant == "sample" else ZSCORE_POPULATION_COLUMNS
+    return spark.read.schema(_day_schema(variant)).parquet(zscores).select(*columns)
 
 
 def ticks_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **kw) -> DataFrame:

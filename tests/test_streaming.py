@@ -91,3 +91,18 @@ def test_continuous_ingest_reports_empty_batches(spark, scratch):
     rows = SJ.read_store(spark, store).collect()
     assert len(rows) == 1 and rows[0]["timestamp"] == 1704067201 and rows[0]["token"] == "USDC"
     assert rows[0]["loaded_at"] is not None
+
+
+def test_population_refresh_equals_batch(spark, scratch):
+    landing = _landing(spark, scratch)
+    _land(spark, landing, "part3", [LATE])
+    store, table, cp = (os.path.join(scratch, x) for x in ("ticks", "zscores", "cp"))
+    stream = SJ.ticks_stream(spark, landing, max_files_per_trigger=1)
+    SJ.stream_zscore_refresh(stream, store, table, cp, trigger="availableNow", variant="population").awaitTermination()
+    from pegwatch.operators.rolling import zscore_population
+
+    def scores(df):
+        return sorted((r["token"], r["timestamp"], r["price"], None if r["zscore"] is None else round(r["zscore"], 9), r["zscore_status"]) for r in df.collect())
+
+    expected = zscore_population(peg_health(ticks_df(spark, ZSCORE_TICKS)))
+    assert scores(SJ.read_zscore_days(spark, table, "population")) == scores(expected)
