@@ -51,9 +51,6 @@ OUTLIER_Z = 2.0
 # threshold in decimal arithmetic does not flip on the last bit of a double.
 STATUS_DECIMALS = 9
 
-STAT_COLUMNS = ["observations_24h", "_n", "rolling_mean_24h", "_m2"]
-
-
 def _frame_stats_plain(
     df: DataFrame, key: str, time: str, value: str, span: int
 ) -> DataFrame:

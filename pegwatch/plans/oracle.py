@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each query returns.
 
 The SQL runs over the landed tables registered as views under their names
 (``ticks``, ``rounds``, ``feeds``, ``watchlist``, ``snapshots``). It uses the
@@ -421,7 +421,7 @@ FROM health GROUP BY 1, 2"""
 
 
 def oracle_queries() -> dict[str, str]:
-    """Reference SQL of every query whose result SQL can state exactly.
+    """Expected-result SQL of every query whose result SQL can state exactly.
 
     Queries that stamp the current time (ingest runs, appends) or whose text
     output depends on a number printer (JSON records, formatted metrics) are

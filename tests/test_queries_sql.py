@@ -1,4 +1,4 @@
-"""Every named query against its reference SQL over the landed tables."""
+"""Every named query against its expected-result SQL over the landed tables."""
 
 import os
 
@@ -17,7 +17,7 @@ def base(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, base, name):
+def test_query_matches_expected_sql(spark, base, name):
     con = duckdb_over(base)
     df = getattr(Q, name)(spark, base)
     assert diff(df, con, SQL[name]) is None
