@@ -237,31 +237,44 @@ def rolling_count(ticks: DataFrame, span: int = SPAN_SECONDS, method: str = "pre
     return s.select("token", "timestamp", "price", "observations_24h")
 
 
+def zscore(df: DataFrame, fallback: float | None = None) -> DataFrame:
+    """Add ``zscore`` = (deviation - mean) / stddev when the stddev is
+    positive, else ``fallback`` (NULL for the population model, 0 for the
+    sample model). A NULL deviation with a positive stddev gives NULL."""
+    sd = F.col("rolling_stddev_24h")
+    z = (F.col("deviation_from_peg") - F.col("rolling_mean_24h")) / sd
+    guarded = F.when(sd > 0, z)
+    if fallback is not None:
+        guarded = guarded.otherwise(F.lit(float(fallback)))
+    return df.withColumn("zscore", guarded)
+
+
+def zscore_status(df: DataFrame, unusual: float = UNUSUAL_Z, outlier: float = OUTLIER_Z) -> DataFrame:
+    """Add ``zscore_status`` from ``zscore``."""
+    return df.withColumn("zscore_status", zscore_status_expr("zscore", unusual, outlier))
+
+
+def min_observations(df: DataFrame, n: int = 2) -> DataFrame:
+    """Keep rows whose frame holds at least ``n`` ticks (applied after the
+    window, so dropped rows still count in their neighbours' frames)."""
+    return df.where(F.col("observations_24h") >= n)
+
+
 def zscore_population(
     ticks: DataFrame,
     span: int = SPAN_SECONDS,
-    min_observations: int = 2,
+    min_observations_24h: int = 2,
     method: str = "prefix",
 ) -> DataFrame:
     """Population z-score model.
 
     z = (deviation - mean) / stddev_pop when the stddev is positive, else NULL.
-    Rows whose frame holds fewer than ``min_observations`` ticks are dropped
-    after the window, so they still count in their neighbours' frames.
+    Rows whose frame holds fewer than ``min_observations_24h`` ticks are
+    dropped after the window, so they still count in their neighbours' frames.
     """
     s = frame_stats(_with_deviation(ticks), span=span, method=method)
-    sd = stddev_pop_expr()
-    scored = s.withColumn("rolling_stddev_24h", sd).withColumn(
-        "zscore",
-        F.when(
-            F.col("rolling_stddev_24h") > 0,
-            (F.col("deviation_from_peg") - F.col("rolling_mean_24h")) / F.col("rolling_stddev_24h"),
-        ),
-    )
-    scored = scored.withColumn("zscore_status", zscore_status_expr("zscore"))
-    return scored.where(F.col("observations_24h") >= min_observations).select(
-        *ZSCORE_POPULATION_COLUMNS
-    )
+    scored = zscore_status(zscore(s.withColumn("rolling_stddev_24h", stddev_pop_expr())))
+    return min_observations(scored, min_observations_24h).select(*ZSCORE_POPULATION_COLUMNS)
 
 
 def zscore_sample(ticks: DataFrame, span: int = SPAN_SECONDS, method: str = "prefix") -> DataFrame:
@@ -271,14 +284,7 @@ def zscore_sample(ticks: DataFrame, span: int = SPAN_SECONDS, method: str = "pre
     NULL deviation), else 0. Every tick is kept, whatever its frame size.
     """
     s = frame_stats(_with_deviation(ticks), span=span, method=method)
-    scored = s.withColumn("rolling_stddev_24h", stddev_samp_expr()).withColumn(
-        "zscore",
-        F.when(
-            F.col("rolling_stddev_24h") > 0,
-            (F.col("deviation_from_peg") - F.col("rolling_mean_24h")) / F.col("rolling_stddev_24h"),
-        ).otherwise(F.lit(0.0)),
-    )
-    scored = scored.withColumn("zscore_status", zscore_status_expr("zscore"))
+    scored = zscore_status(zscore(s.withColumn("rolling_stddev_24h", stddev_samp_expr()), fallback=0.0))
     return scored.select(*ZSCORE_SAMPLE_COLUMNS)
 
 
