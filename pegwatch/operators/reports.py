@@ -137,18 +137,21 @@ HISTOGRAM_SCHEMA = T.StructType(
 
 def zscore_histogram(
     zscores: DataFrame, bins: int = HISTOGRAM_BINS, token: str | None = None,
-    exclude=DEFAULT_EXCLUDED,
+    exclude=DEFAULT_EXCLUDED, value_range: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Counts of defined z-scores in ``bins`` equal-width bins from the
     smallest to the largest score; the largest lands in the last bin and a
-    flat series in bin 1. The range is two numbers read first, then the
-    binning is one grouped count."""
+    flat series in bin 1. The range is two numbers read first (or passed in
+    as ``value_range``, e.g. from ``rolling.zscore_range``), then the binning
+    is one grouped count."""
     rows = for_token(exclude_tokens(zscores, exclude), token).where(F.col("zscore").isNotNull())
-    rng = rows.agg(F.min("zscore").alias("lo"), F.max("zscore").alias("hi")).first()
     spark = zscores.sparkSession
-    if rng is None or rng["lo"] is None:
+    if value_range is None:
+        rng = rows.agg(F.min("zscore").alias("lo"), F.max("zscore").alias("hi")).first()
+        value_range = None if rng is None or rng["lo"] is None else (rng["lo"], rng["hi"])
+    if value_range is None:
         return spark.createDataFrame([], HISTOGRAM_SCHEMA)
-    lo, hi = F.lit(rng["lo"]), F.lit(rng["hi"])
+    lo, hi = F.lit(value_range[0]), F.lit(value_range[1])
     width = hi - lo
     z = F.col("zscore")
     raw_bin = F.floor(F.lit(float(bins)) * (z - lo) / width) + F.lit(1)

@@ -80,9 +80,20 @@ def _per_second(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
     )
 
 
-def _frame_stats_prefix(
-    df: DataFrame, key: str, time: str, value: str, span: int, bucket_spans: int
+def second_stats(
+    df: DataFrame,
+    value: str = "deviation_from_peg",
+    key: str = "token",
+    time: str = "timestamp",
+    span: int = SPAN_SECONDS,
+    bucket_spans: int = 2,
 ) -> DataFrame:
+    """Frame statistics per (token, second), before they are joined back.
+
+    Columns: ``key``, ``time``, ``observations_24h``, ``_n``,
+    ``rolling_mean_24h``, ``_m2`` and the second's own smallest and largest
+    value ``_lo`` / ``_hi``. At most one row per token and second of history.
+    """
     t = F.col(time)
     seconds = _per_second(df, key, time, value)
 
@@ -144,13 +155,29 @@ def _frame_stats_prefix(
     n = F.col("_n")
     flat = F.col("_last_change").isNull() | (F.col("_last_change") < t - F.lit(span))
     m2 = F.greatest(F.col("_S2") - F.col("_S1") * F.col("_S1") / n, F.lit(0.0))
-    stats = summed.select(
-        F.col(key).alias("_k"),
-        t.alias("_t"),
+    return summed.select(
+        key,
+        time,
         F.col("observations_24h").cast("bigint").alias("observations_24h"),
         n.cast("bigint").alias("_n"),
         F.when(n > 0, F.col("_c") + F.col("_S1") / n).alias("rolling_mean_24h"),
         F.when(n > 0, F.when(flat, F.lit(0.0)).otherwise(m2)).alias("_m2"),
+        "_lo",
+        "_hi",
+    )
+
+
+def _frame_stats_prefix(
+    df: DataFrame, key: str, time: str, value: str, span: int, bucket_spans: int
+) -> DataFrame:
+    t = F.col(time)
+    stats = second_stats(df, value, key, time, span, bucket_spans).select(
+        F.col(key).alias("_k"),
+        t.alias("_t"),
+        "observations_24h",
+        "_n",
+        "rolling_mean_24h",
+        "_m2",
     )
     joined = df.join(
         stats,
@@ -288,6 +315,36 @@ def zscore_sample(ticks: DataFrame, span: int = SPAN_SECONDS, method: str = "pre
     return scored.select(*ZSCORE_SAMPLE_COLUMNS)
 
 
+def zscore_range(
+    ticks: DataFrame,
+    variant: str = "population",
+    span: int = SPAN_SECONDS,
+    min_observations_24h: int = 2,
+) -> tuple[float, float] | None:
+    """Smallest and largest defined z-score of a model, read from the
+    per-second statistics without joining them back to the ticks.
+
+    Within a second every tick shares the frame mean and stddev, and
+    (d - mean) / sd is monotonic in d for a positive sd, so the extremes come
+    from the second's smallest and largest deviation, computed with the same
+    double operations as the per-tick score. Returns None when no z-score is
+    defined.
+    """
+    stats = second_stats(_with_deviation(ticks), span=span)
+    sd = stddev_pop_expr() if variant == "population" else stddev_samp_expr()
+    scored = stats.withColumn("_sd", sd).where(F.col("_sd") > 0)
+    if variant == "population":
+        scored = scored.where(F.col("observations_24h") >= min_observations_24h)
+    mean = F.col("rolling_mean_24h")
+    row = scored.agg(
+        F.min((F.col("_lo") - mean) / F.col("_sd")).alias("lo"),
+        F.max((F.col("_hi") - mean) / F.col("_sd")).alias("hi"),
+    ).first()
+    if row is None or row["lo"] is None:
+        return None
+    return row["lo"], row["hi"]
+
+
 def zscore_for_period(
     ticks: DataFrame,
     start: int,

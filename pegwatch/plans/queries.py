@@ -346,7 +346,9 @@ def zscore_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zscore_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.zscore_histogram(_zscores(spark, base_dir))
+    health = H.exclude_tokens(_health(spark, base_dir), RP.DEFAULT_EXCLUDED)
+    value_range = RL.zscore_range(health)
+    return RP.zscore_histogram(RL.zscore_population(health), value_range=value_range)
 
 
 def status_counts(spark: SparkSession, base_dir: str) -> DataFrame:

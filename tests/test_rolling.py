@@ -146,3 +146,16 @@ def test_empty_input_keeps_schema(spark):
     empty = peg_health(ticks_df(spark, []))
     assert zscore_population(empty).count() == 0
     assert zscore_sample(empty).columns[:2] == ["timestamp", "token"]
+
+
+@pytest.mark.parametrize("variant", ["population", "sample"])
+def test_zscore_range_matches_per_tick_extremes(spark, variant):
+    from pegwatch.operators.rolling import zscore_range
+
+    health = peg_health(ticks_df(spark, _random_ticks(5)))
+    model = zscore_population if variant == "population" else zscore_sample
+    scored = model(health)
+    if variant == "sample":
+        scored = scored.where(F.col("rolling_stddev_24h") > 0)
+    expected = scored.agg(F.min("zscore"), F.max("zscore")).first()
+    assert zscore_range(health, variant) == (expected[0], expected[1])
