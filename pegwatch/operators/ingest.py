@@ -13,7 +13,7 @@ so the readings themselves are never shuffled on the way to the store.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pegwatch.functions.scalar import epoch_seconds
@@ -182,3 +182,60 @@ def rejected_readings(rounds: DataFrame, feeds: DataFrame, watchlist: DataFrame)
         .where(F.col("reason").isNotNull())
         .select(rounds["feed_address"], "polled_at", "answer", "decimals", "reason")
     )
+
+
+def feed_staleness(
+    rounds: DataFrame, feeds: DataFrame, watchlist: DataFrame, bucket_seconds: int = 86400
+) -> DataFrame:
+    """Health of each watched feed: readings, failed reads, first and last
+    valid poll, and the longest gap in whole seconds between consecutive
+    valid polls. A watched feed without readings is listed with zero counts.
+
+    Valid polls are first reduced to distinct (token, second) pairs with a
+    map-side aggregate, so the work is bounded by feeds x seconds of history.
+    Gaps inside a day come from a window over one (token, day) at a time; a
+    gap that spans midnight is the distance from a day's last valid second to
+    the next day's first, taken over one row per (token, day). A busy feed
+    therefore never lands in a single task.
+    """
+    resolved = resolve_feeds(rounds, feeds, watchlist)
+    failed = F.col("answer").isNull() | F.col("decimals").isNull()
+    counts = resolved.groupBy("token_symbol").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(valid_reading_expr(), F.lit(1))).alias("valid_readings"),
+        F.count(F.when(failed, F.lit(1))).alias("failed_reads"),
+        F.min(F.when(valid_reading_expr(), F.col("polled_at"))).alias("first_valid_at"),
+        F.max(F.when(valid_reading_expr(), F.col("polled_at"))).alias("last_valid_at"),
+    )
+    seconds = (
+        resolved.where(valid_reading_expr())
+        .select("token_symbol", epoch_seconds("polled_at").alias("sec"))
+        .distinct()
+        .withColumn("_day", F.floor(F.col("sec") / F.lit(bucket_seconds)))
+    )
+    in_day = Window.partitionBy("token_symbol", "_day").orderBy("sec")
+    days = (
+        seconds.withColumn("_gap", F.col("sec") - F.lag("sec").over(in_day))
+        .groupBy("token_symbol", "_day")
+        .agg(F.min("sec").alias("_first"), F.max("sec").alias("_last"), F.max("_gap").alias("_gap"))
+    )
+    across = Window.partitionBy("token_symbol").orderBy("_day")
+    gaps = (
+        days.withColumn("_cross", F.col("_first") - F.lag("_last").over(across))
+        .groupBy("token_symbol")
+        .agg(F.greatest(F.max("_gap"), F.max("_cross")).alias("longest_gap_seconds"))
+    )
+    watched = watched_feeds(feeds, watchlist).select("token_symbol", F.col("_feed").alias("feed"))
+    out = watched.join(counts, "token_symbol", "left").join(gaps, "token_symbol", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "token_symbol",
+        "feed",
+        F.coalesce("readings", zero).alias("readings"),
+        F.coalesce("valid_readings", zero).alias("valid_readings"),
+        F.coalesce("failed_reads", zero).alias("failed_reads"),
+        (F.col("failed_reads") / F.col("readings")).alias("failed_share"),
+        "first_valid_at",
+        "last_valid_at",
+        "longest_gap_seconds",
+    )

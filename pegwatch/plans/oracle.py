@@ -420,6 +420,41 @@ SELECT token, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day,
 FROM health GROUP BY 1, 2"""
 
 
+FEED_STALENESS_SQL = "WITH " + WATCHED_CTE + """,
+resolved AS (
+  SELECT w.token_symbol, r.polled_at, r.answer, r.decimals,
+         (r.answer IS NOT NULL AND r.decimals IS NOT NULL
+          AND CAST(r.answer AS DOUBLE) / pow(10.0, r.decimals) > 0) AS valid
+  FROM rounds r JOIN watched w ON lower(r.feed_address) = w.feed
+),
+counts AS (
+  SELECT token_symbol, count(*) AS readings,
+         count(*) FILTER (WHERE valid) AS valid_readings,
+         count(*) FILTER (WHERE answer IS NULL OR decimals IS NULL) AS failed_reads,
+         min(polled_at) FILTER (WHERE valid) AS first_valid_at,
+         max(polled_at) FILTER (WHERE valid) AS last_valid_at
+  FROM resolved GROUP BY 1
+),
+secs AS (
+  SELECT DISTINCT token_symbol, CAST(epoch_us(polled_at) // 1000000 AS BIGINT) AS sec
+  FROM resolved WHERE valid
+),
+gaps AS (
+  SELECT token_symbol, max(gap) AS longest_gap_seconds FROM (
+    SELECT token_symbol, sec - lag(sec) OVER (PARTITION BY token_symbol ORDER BY sec) AS gap FROM secs
+  ) GROUP BY 1
+)
+SELECT w.token_symbol, w.feed,
+       coalesce(c.readings, 0) AS readings,
+       coalesce(c.valid_readings, 0) AS valid_readings,
+       coalesce(c.failed_reads, 0) AS failed_reads,
+       c.failed_reads / c.readings AS failed_share,
+       c.first_valid_at, c.last_valid_at, g.longest_gap_seconds
+FROM watched w
+LEFT JOIN counts c ON c.token_symbol = w.token_symbol
+LEFT JOIN gaps g ON g.token_symbol = w.token_symbol"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Expected-result SQL of every query whose result SQL can state exactly.
 
@@ -481,4 +516,5 @@ def oracle_queries() -> dict[str, str]:
         "format_time": FORMAT_TIME_SQL,
         "status_label": STATUS_LABEL_SQL,
         "daily_peg_summary": DAILY_PEG_SUMMARY_SQL,
+        "feed_staleness": FEED_STALENESS_SQL,
     }

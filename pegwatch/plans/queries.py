@@ -436,3 +436,9 @@ def status_label(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_peg_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per token and UTC day: band counts, healthy share and deviation range."""
     return RP.daily_peg_summary(_health(spark, base_dir))
+
+
+def feed_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per watched feed: readings, failed reads and the longest valid gap."""
+    feeds, watchlist = _registry(spark, base_dir)
+    return I.feed_staleness(_rounds(spark, base_dir), feeds, watchlist)
