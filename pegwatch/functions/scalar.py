@@ -14,8 +14,7 @@ from pyspark.sql.functions import pandas_udf
 # Naive UTC epoch used for every seconds <-> date-time conversion.
 EPOCH = "1970-01-01 00:00:00"
 
-# Display format of times on the dashboard.
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Display format of times on the dashboard: yyyy-MM-dd HH:mm:ss.
 
 
 def _col(c: str | Column) -> Column:
@@ -27,18 +26,33 @@ def _epoch() -> Column:
 
 
 def epoch_seconds(ts: str | Column) -> Column:
-    """Whole epoch seconds of a naive UTC TIMESTAMP_NTZ, fraction cut off."""
-    return F.timestamp_diff("SECOND", _epoch(), _col(ts))
+    """Whole epoch seconds of a naive UTC TIMESTAMP_NTZ, fraction cut off.
+
+    Built from the date and clock fields, which a TIMESTAMP_NTZ carries as
+    they are, so no session time zone or daylight-saving rule is involved.
+    """
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.lit(EPOCH[:10]).cast("date")).cast("bigint")
+    return days * F.lit(86400) + F.hour(c) * F.lit(3600) + F.minute(c) * F.lit(60) + F.second(c)
 
 
 def to_datetime(seconds: str | Column) -> Column:
-    """Epoch seconds to a naive UTC TIMESTAMP_NTZ, with no time-zone shift."""
-    return F.timestamp_add("SECOND", _col(seconds), _epoch())
+    """Epoch seconds to a naive UTC TIMESTAMP_NTZ, with no time-zone shift
+    (interval arithmetic on TIMESTAMP_NTZ is zone-free)."""
+    return _epoch() + F.make_dt_interval(secs=_col(seconds).cast("decimal(18,6)"))
 
 
 def format_time(seconds: str | Column) -> Column:
-    """Epoch seconds as 'yyyy-MM-dd HH:mm:ss' text in UTC."""
-    return F.date_format(to_datetime(seconds), TIME_FORMAT)
+    """Epoch seconds as 'yyyy-MM-dd HH:mm:ss' text in UTC.
+
+    Printed from the date-time's own fields; ``date_format`` would pass a
+    TIMESTAMP_NTZ through the session time zone first.
+    """
+    d = to_datetime(seconds)
+    return F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d",
+        F.year(d), F.month(d), F.dayofmonth(d), F.hour(d), F.minute(d), F.second(d),
+    )
 
 
 def ntz_literal(value) -> Column:
@@ -51,7 +65,8 @@ def batch_time_ntz() -> Column:
 
     Built from the epoch microseconds, so the session time zone has no effect.
     """
-    return F.timestamp_add("MICROSECOND", F.unix_micros(F.current_timestamp()), _epoch())
+    micros = F.unix_micros(F.current_timestamp()).cast("decimal(20,0)")
+    return _epoch() + F.make_dt_interval(secs=(micros / F.lit(1000000)).cast("decimal(18,6)"))
 
 
 def status_label(status: str | Column) -> Column:
