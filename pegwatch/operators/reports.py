@@ -440,3 +440,34 @@ def daily_peg_summary(health: DataFrame) -> DataFrame:
         (F.col("healthy") / F.col("ticks")).alias("healthy_share"),
         "min_price", "max_price", "mean_deviation", "max_abs_deviation",
     )
+
+
+def newest_zscore_rows(
+    health: DataFrame, n: int, token: str | None = None, span: int | None = None
+) -> DataFrame:
+    """The newest ``n`` rows of the population z-score model (of one token,
+    or all), without scoring the whole history.
+
+    The n-th newest health row gives a cut-off second. Only ticks from one
+    span before the cut-off are scored, which holds the full frame of every
+    tick at or after it, and the scored ticks at or after the cut-off are
+    kept. Model rows are a subset of health rows, so when at least ``n`` of
+    them remain they include the newest ``n`` of the whole model; otherwise
+    the whole history is scored. The result has at most ``n`` rows and is
+    cached.
+    """
+    from pegwatch.operators.rolling import SPAN_SECONDS, zscore_population
+
+    width = SPAN_SECONDS if span is None else span
+    order = newest_first(with_token=token is None)
+    rows = for_token(health, token)
+    cut = rows.orderBy(*order).limit(n).agg(F.min("timestamp").alias("cut")).first()["cut"]
+    if cut is None:
+        return zscore_population(rows, span=width).limit(0)
+    t = F.col("timestamp")
+    recent = zscore_population(rows.where(t >= F.lit(cut - width)), span=width).where(t >= F.lit(cut))
+    head = recent.orderBy(*order).limit(n).cache()
+    if head.count() >= n:
+        return head
+    head.unpersist()
+    return zscore_population(rows, span=width).orderBy(*order).limit(n).cache()

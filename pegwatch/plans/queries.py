@@ -368,7 +368,8 @@ def health_slice(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zscore_slice(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.zscore_slice(_zscores(spark, base_dir))
+    head = RP.newest_zscore_rows(_health(spark, base_dir), RP.ZSCORE_SLICE_ROWS)
+    return RP.zscore_slice(head)
 
 
 def chronological_health(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,14 +384,14 @@ def current_health(spark: SparkSession, base_dir: str) -> DataFrame:
 def current_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
     ticks = _ticks(spark, base_dir)
     token = RP.busiest_token(ticks)
-    return RP.current_zscore(RL.zscore_population(H.for_token(H.peg_health(ticks), token)), token)
+    return RP.current_zscore(RP.newest_zscore_rows(H.peg_health(ticks), 1, token), token)
 
 
 def current_zscore_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
     ticks = _ticks(spark, base_dir)
     token = RP.busiest_token(ticks)
-    scored = RL.zscore_population(H.for_token(H.peg_health(ticks), token))
-    return RP.current_zscore(scored, token, as_coded=True)
+    head = RP.newest_zscore_rows(H.peg_health(ticks), RP.ZSCORE_SLICE_ROWS, token)
+    return RP.current_zscore(head, token, as_coded=True)
 
 
 def recent_prices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -402,7 +403,8 @@ def recent_prices_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recent_zscores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.recent_zscores(_zscores(spark, base_dir))
+    head = RP.newest_zscore_rows(_health(spark, base_dir), RP.ZSCORE_SLICE_ROWS)
+    return RP.recent_zscores(head)
 
 
 def health_for_token(spark: SparkSession, base_dir: str) -> DataFrame:

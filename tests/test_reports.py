@@ -113,3 +113,20 @@ def test_cards_and_labels(spark):
     assert texts["USDC"]["price_text"] == "$1.002000"
     assert texts["USDC"]["pct_text"] == "0.2000%"
     assert texts["USDT"]["zscore_text"] is None
+
+
+def test_newest_zscore_rows_equals_full_model(spark):
+    rows = [("USDC", 60 * i, 1.0 + 0.0001 * (i % 3)) for i in range(6)]
+    # Isolated ticks: their frames hold one tick, so the model drops them.
+    rows += [("USDC", 86400 * d, 1.0) for d in (10, 20, 30)]
+    rows += [("USDT", 60 * i, 1.0 - 0.0002 * (i % 2)) for i in range(4)]
+    health = peg_health(ticks_df(spark, rows))
+    full = zscore_population(health)
+    for n, token in [(3, None), (3, "USDC"), (2, "USDT"), (50, None), (1, "USDC")]:
+        got = RP.newest_zscore_rows(health, n, token)
+        from pegwatch.operators.health import for_token
+        from pegwatch.operators.ordering import newest_first
+
+        want = for_token(full, token).orderBy(*newest_first(with_token=token is None)).limit(n)
+        key = lambda df: sorted((r["token"], r["timestamp"], r["price"], r["zscore_status"]) for r in df.collect())
+        assert key(got) == key(want), (n, token)
