@@ -51,18 +51,18 @@ def resolve_feeds(rounds: DataFrame, feeds: DataFrame, watchlist: DataFrame) ->
 
 
 def price_expr(answer: str = "answer", decimals: str = "decimals") -> Column:
-    """Fixed-point answer as a double divided by ten to the scale."""
-    return F.col(answer).cast("double") / F.pow(F.lit(10.0), F.col(decimals).cast("double"))
+    """Fixed-point answer as a double divided by ten to the scale (NULL when
+    either is missing, or when the scale underflows ten's power to zero)."""
+    return F.try_divide(F.col(answer).cast("double"), F.pow(F.lit(10.0), F.col(decimals).cast("double")))
 
 
 def valid_reading_expr(answer: str = "answer", decimals: str = "decimals") -> Column:
-    """True for a reading with an answer, a scale and a positive price."""
-    return (
-        F.col(answer).isNotNull()
-        & F.col(decimals).isNotNull()
-        & (price_expr(answer, decimals) > F.lit(0.0))
-        & ~F.isnan(price_expr(answer, decimals))
-    )
+    """True for a reading with an answer, a scale and a positive price.
+
+    A missing answer or scale makes the price NULL, which is not positive,
+    and a decimal answer cannot give NaN, so one comparison decides.
+    """
+    return F.coalesce(price_expr(answer, decimals) > F.lit(0.0), F.lit(False))
 
 
 def scale_answer(df: DataFrame) -> DataFrame:

@@ -167,3 +167,36 @@ def test_snapshot_reports(spark):
     assert ticks.columns == ["timestamp", "token", "price", "deviation_from_1"]
     counts = store_counts(ticks.withColumnRenamed("token", "token")).first()
     assert (counts["total_rows"], counts["token_count"]) == (4, 3)
+
+
+def _decode_in_python(payload):
+    """Straightforward decoding of one payload, for comparison."""
+    import re
+
+    none = (None,) * 5
+    if payload is None or not re.fullmatch(r"0x[0-9a-fA-F]{320}", payload):
+        return none
+    words = [int(payload[2 + 64 * i : 66 + 64 * i], 16) for i in range(5)]
+    answer = words[1] - (1 << 256) if words[1] >> 255 else words[1]
+
+    def fits(v, digits):
+        return v if abs(v) < 10**digits else None
+
+    secs = [w if w < (1 << 63) else None for w in words[2:4]]
+    return (fits(words[0], 25), fits(answer, 38), secs[0], secs[1], fits(words[4], 25))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_decode_matches_python_on_landed_payloads(spark, data_dir, folder):
+    import os
+
+    from pegwatch.sources import read_raw_rounds, table_path
+
+    raw = read_raw_rounds(spark, table_path(os.path.join(data_dir, folder), "raw_rounds"))
+    cols = ["round_id", "answer", "started_at", "updated_at", "answered_in_round"]
+    rows = decode_rounds(raw, keep=("payload",)).collect()
+    assert len(rows) == raw.count()
+    for r in rows:
+        want = _decode_in_python(r["payload"])
+        got = tuple(None if r[c] is None else int(r[c]) for c in cols)
+        assert got == want, r["payload"]
