@@ -188,8 +188,11 @@ def rescore_days(
     columns = ZSCORE_SAMPLE_COLUMNS if variant == "sample" else ZSCORE_POPULATION_COLUMNS
     scored = model(peg_health(subset), span=span).withColumn(DAY_COLUMN, _day())
     keep = scored.where(F.col(DAY_COLUMN).isin(wanted)).select(*columns, DAY_COLUMN)
+    # Rebalance by day so each task writes few day folders; adaptive
+    # execution still splits a heavy day and merges light ones.
     (
-        keep.write.mode("overwrite")
+        keep.hint("rebalance", DAY_COLUMN)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_COLUMN)
         .parquet(zscores)
