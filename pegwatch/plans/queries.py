@@ -322,72 +322,88 @@ def stream_zscore_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pivot_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean price per (second, token) cell, in long form."""
     return RP.pivot_prices(_health(spark, base_dir))
 
 
 def pivot_deviations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean peg deviation per (second, token) cell, in long form."""
     return RP.pivot_deviations(_health(spark, base_dir))
 
 
 def cross_token_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean price and deviation over the tokens present at each second (DAI excluded)."""
     return RP.cross_token_mean(_health(spark, base_dir))
 
 
 def latest_per_token(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest health values per token, column by column (DAI excluded)."""
     return RP.latest_per_token(_health(spark, base_dir))
 
 
 def zscore_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean defined z-score per (token, second); undefined cells dropped (DAI excluded)."""
     return RP.zscore_heatmap(_zscores(spark, base_dir))
 
 
 def zscore_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean z-score per (second, token) cell, undefined cells kept (DAI excluded)."""
     return RP.zscore_pivot(_zscores(spark, base_dir))
 
 
 def zscore_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Defined z-scores in 30 equal bins from the smallest to the largest (DAI excluded)."""
     health = H.exclude_tokens(_health(spark, base_dir), RP.DEFAULT_EXCLUDED)
     value_range = RL.zscore_range(health)
     return RP.zscore_histogram(RL.zscore_population(health), value_range=value_range)
 
 
 def status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scored ticks per z-score status, ranked by count (DAI excluded)."""
     return RP.status_counts(_zscores(spark, base_dir))
 
 
 def distinct_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens in order of first appearance."""
     return RP.distinct_tokens(_ticks(spark, base_dir))
 
 
 def token_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Long-form price and deviation series per token (DAI excluded)."""
     return RP.token_series(_health(spark, base_dir))
 
 
 def health_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest 1,000 health rows across all tokens."""
     return RP.health_slice(_health(spark, base_dir))
 
 
 def zscore_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest 5,000 population z-score rows across all tokens."""
     head = RP.newest_zscore_rows(_health(spark, base_dir), RP.ZSCORE_SLICE_ROWS)
     return RP.zscore_slice(head)
 
 
 def chronological_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest 1,000 health rows, numbered oldest first."""
     return RP.chronological_health(_health(spark, base_dir))
 
 
 def current_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest health row of the busiest token."""
     ticks = _ticks(spark, base_dir)
     return RP.current_health(H.peg_health(ticks), RP.busiest_token(ticks))
 
 
 def current_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest scored row of the busiest token."""
     ticks = _ticks(spark, base_dir)
     token = RP.busiest_token(ticks)
     return RP.current_zscore(RP.newest_zscore_rows(H.peg_health(ticks), 1, token), token)
 
 
 def current_zscore_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's pick: oldest of the busiest token's newest 5,000 scored rows."""
     ticks = _ticks(spark, base_dir)
     token = RP.busiest_token(ticks)
     head = RP.newest_zscore_rows(H.peg_health(ticks), RP.ZSCORE_SLICE_ROWS, token)
@@ -395,42 +411,51 @@ def current_zscore_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recent_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """50 newest health rows left after removing DAI from the newest 1,000."""
     return RP.recent_prices(_health(spark, base_dir))
 
 
 def recent_prices_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's pick: 50 oldest of those rows, oldest first."""
     return RP.recent_prices(_health(spark, base_dir), as_coded=True)
 
 
 def recent_zscores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """100 newest scored rows left after removing DAI from the newest 5,000."""
     head = RP.newest_zscore_rows(_health(spark, base_dir), RP.ZSCORE_SLICE_ROWS)
     return RP.recent_zscores(head)
 
 
 def health_for_token(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest 1,000 health rows of the busiest token."""
     ticks = _ticks(spark, base_dir)
     return RP.health_for_token(H.peg_health(ticks), RP.busiest_token(ticks))
 
 
 def exclude_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Health rows without DAI (exact match)."""
     rows = H.exclude_tokens(_health(spark, base_dir), ["DAI"])
     return rows.select("timestamp", "token", "price", "deviation_from_peg", "peg_status")
 
 
 def epoch_to_datetime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stored second with its naive UTC date-time."""
     return RP.epoch_to_datetime(_ticks(spark, base_dir))
 
 
 def format_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stored second as display text."""
     return RP.format_times(_ticks(spark, base_dir))
 
 
 def format_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Display strings of each token's current metrics."""
     health = _health(spark, base_dir)
     return RP.format_metrics(health, RL.zscore_population(health))
 
 
 def status_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title-cased current peg and z-score status per token."""
     health = _health(spark, base_dir)
     return RP.status_labels(health, RL.zscore_population(health))
 
