@@ -51,3 +51,35 @@ def test_tokens_are_scored_independently(spark, rows):
         )
 
     assert key(together) == key(alone)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["A", "B"]), offsets, prices), min_size=2, max_size=30),
+       cuts=st.lists(st.integers(0, 29), min_size=1, max_size=3), data=st.data())
+def test_stream_refresh_equals_batch_for_any_split(spark, rows, cuts, data):
+    import os
+    import tempfile
+
+    from pegwatch.operators.rolling import zscore_sample as batch_model
+    from pegwatch.streaming import jobs as SJ
+
+    order = data.draw(st.permutations(list(range(len(rows)))))
+    arrival = [rows[i] for i in order]
+    bounds = sorted({0, len(arrival), *[c % len(arrival) for c in cuts]})
+    work = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(work, "landing")
+    for lo, hi in zip(bounds, bounds[1:]):
+        ticks_df(spark, arrival[lo:hi]).coalesce(1).write.mode("append").parquet(landing)
+    stream = SJ.ticks_stream(spark, landing, max_files_per_trigger=1)
+    SJ.stream_zscore_refresh(
+        stream, os.path.join(work, "ticks"), os.path.join(work, "z"), os.path.join(work, "cp"), trigger="availableNow"
+    ).awaitTermination()
+
+    def key(df):
+        return sorted(
+            (r["token"], r["timestamp"], -1.0 if r["price"] is None else r["price"], r["zscore_status"],
+             None if r["zscore"] is None else round(r["zscore"], 9))
+            for r in df.collect()
+        )
+
+    assert key(SJ.read_zscore_days(spark, os.path.join(work, "z"))) == key(batch_model(peg_health(ticks_df(spark, rows))))
