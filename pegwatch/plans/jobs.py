@@ -32,7 +32,6 @@ from pegwatch.sources.store import (
     new_load_id,
     publish_health_view,
     read_csv_run,
-    read_load,
     read_store,
     read_table_version,
     utc_now,

@@ -10,7 +10,6 @@ read back. These are the entry points a scheduler or a notebook calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pegwatch.functions.decode import decode_rounds as _decode_rounds
 from pegwatch.operators import health as H
