@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +38,7 @@ from pegwatch.schemas import (
     ZSCORE_POPULATION_COLUMNS,
     ZSCORE_SAMPLE_COLUMNS,
 )
-from pegwatch.sources.store import init_store, read_store, write_load
+from pegwatch.sources.store import init_store, read_load, read_store, write_load
 
 DAY_COLUMN = "day"
 
@@ -113,11 +113,11 @@ def continuous_price_ingest(
             reports.batches.append(BatchReport(batch_id, 0, "empty"))
             return
         loaded = ticks.withColumn("loaded_at", ntz_literal(first[0]["_batch_time"]))
-        counter = loaded.select(*TICK_COLUMNS).cache()
-        rows = counter.count()
-        if rows:
-            write_load(counter, store, f"stream-{batch_id:012d}")
-        counter.unpersist()
+        # Rows are counted by an observation on the write itself; an empty
+        # batch writes no folder.
+        obs = Observation(f"batch_{batch_id}")
+        write_load(loaded.observe(obs, F.count(F.lit(1)).alias("rows")), store, f"stream-{batch_id:012d}")
+        rows = int(obs.get.get("rows", 0))
         reports.batches.append(BatchReport(batch_id, rows, "success" if rows else "empty"))
 
     writer = stamped.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
@@ -215,13 +215,15 @@ def stream_zscore_refresh(
     init_store(spark, store)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*TICK_COLUMNS).cache()
-        days = [r[DAY_COLUMN] for r in rows.select(_day().alias(DAY_COLUMN)).distinct().collect()]
+        load_id = f"stream-{batch_id:012d}"
+        write_load(batch.select(*TICK_COLUMNS), store, load_id)
+        # The touched days are read back from the load just written (one
+        # pruned column), so the batch itself is neither cached nor read twice.
+        stored = read_load(spark, store, load_id)
+        days = [r[DAY_COLUMN] for r in stored.select(_day().alias(DAY_COLUMN)).distinct().collect()]
         if days:
-            write_load(rows, store, f"stream-{batch_id:012d}")
             touched = set(days) | {d + 1 for d in days}
             rescore_days(spark, store, zscores, sorted(touched), span, variant)
-        rows.unpersist()
 
     writer = ticks_stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
