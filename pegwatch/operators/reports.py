@@ -471,3 +471,62 @@ def newest_zscore_rows(
         return head
     head.unpersist()
     return zscore_population(rows, span=width).orderBy(*order).limit(n).cache()
+
+
+def depeg_episodes(health: DataFrame, day_seconds: int = 86400) -> DataFrame:
+    """Depeg episodes: maximal runs of consecutive critical polled seconds of
+    a token.
+
+    A polled second (a distinct token and timestamp) is critical when any of
+    its ticks is critical; a non-critical polled second ends a run, a gap in
+    polling does not. Each episode reports its first and last second, its
+    length, the polled seconds and ticks in it, the price range and the
+    largest absolute deviation.
+
+    Seconds are numbered by runs with a running count of non-critical
+    seconds. The count runs inside one (token, day) window of at most a day of
+    seconds, plus an offset per (token, day) from a running sum over days, so
+    neither a busy token nor a long history lands in one task. Episodes are
+    then one grouped aggregate.
+    """
+    from pegwatch.operators.sizing import broadcast_if_small
+
+    crit = F.col("peg_status") == F.lit("critical")
+    secs = health.groupBy("token", "timestamp").agg(
+        F.max(crit).alias("_crit"),
+        F.count(F.lit(1)).alias("ticks"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.max("abs_deviation_from_peg").alias("max_abs_deviation"),
+    ).withColumn("_day", F.floor(F.col("timestamp") / F.lit(day_seconds)))
+    calm = F.when(F.col("_crit"), F.lit(0)).otherwise(F.lit(1))
+    in_day = Window.partitionBy("token", "_day").orderBy("timestamp").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = secs.withColumn("_local", F.sum(calm).over(in_day))
+    per_day = secs.groupBy("token", "_day").agg(F.sum(calm).alias("_calm"))
+    before = Window.partitionBy("token").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(
+        "token", "_day", F.coalesce(F.sum("_calm").over(before), F.lit(0)).alias("_offset")
+    )
+    runs = local.join(broadcast_if_small(offsets), ["token", "_day"]).where(F.col("_crit"))
+    episodes = runs.groupBy("token", (F.col("_offset") + F.col("_local")).alias("_run")).agg(
+        F.min("timestamp").alias("start_timestamp"),
+        F.max("timestamp").alias("end_timestamp"),
+        F.count(F.lit(1)).alias("polled_seconds"),
+        F.sum("ticks").alias("ticks"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.max("max_abs_deviation").alias("max_abs_deviation"),
+    )
+    return episodes.select(
+        "token",
+        "start_timestamp",
+        "end_timestamp",
+        (F.col("end_timestamp") - F.col("start_timestamp")).alias("duration_seconds"),
+        "polled_seconds",
+        "ticks",
+        "min_price",
+        "max_price",
+        "max_abs_deviation",
+    )

@@ -455,6 +455,24 @@ LEFT JOIN counts c ON c.token_symbol = w.token_symbol
 LEFT JOIN gaps g ON g.token_symbol = w.token_symbol"""
 
 
+DEPEG_EPISODES_SQL = "WITH " + HEALTH_CTE + """,
+secs AS (
+  SELECT token, "timestamp", bool_or(peg_status = 'critical') AS crit, count(*) AS ticks,
+         min(price) AS min_price, max(price) AS max_price, max(abs_deviation_from_peg) AS max_abs
+  FROM health GROUP BY 1, 2
+),
+marked AS (
+  SELECT *, sum(CASE WHEN crit THEN 0 ELSE 1 END)
+              OVER (PARTITION BY token ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS grp
+  FROM secs
+)
+SELECT token, min("timestamp") AS start_timestamp, max("timestamp") AS end_timestamp,
+       max("timestamp") - min("timestamp") AS duration_seconds,
+       count(*) AS polled_seconds, sum(ticks) AS ticks,
+       min(min_price) AS min_price, max(max_price) AS max_price, max(max_abs) AS max_abs_deviation
+FROM marked WHERE crit GROUP BY token, grp"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Expected-result SQL of every query whose result SQL can state exactly.
 
@@ -517,4 +535,5 @@ def oracle_queries() -> dict[str, str]:
         "status_label": STATUS_LABEL_SQL,
         "daily_peg_summary": DAILY_PEG_SUMMARY_SQL,
         "feed_staleness": FEED_STALENESS_SQL,
+        "depeg_episodes": DEPEG_EPISODES_SQL,
     }

@@ -468,3 +468,8 @@ def feed_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per watched feed: readings, failed reads and the longest valid gap."""
     feeds, watchlist = _registry(spark, base_dir)
     return I.feed_staleness(_rounds(spark, base_dir), feeds, watchlist)
+
+
+def depeg_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maximal runs of consecutive critical polled seconds per token."""
+    return RP.depeg_episodes(_health(spark, base_dir))
