@@ -151,3 +151,15 @@ def test_depeg_episodes_span_days_and_polling_gaps(spark):
         ("USDT", 7, 7, 0, 1, 1),
     ]
     assert got[0][6] == 0.89 and got[0][7] == 0.95
+
+
+def test_page_bundles_build_every_table(spark, health, zscores):
+    page = RP.deviation_report(health, token="USDC")
+    assert {"slice", "chronological", "price_matrix", "latest", "recent_prices", "current"} <= set(page)
+    assert page["current"].first()["timestamp"] == T0 + 300
+    assert page["latest"].count() == 1
+    zpage = RP.zscore_report(zscores)
+    assert {"heatmap", "matrix", "histogram", "status_counts", "recent"} <= set(zpage)
+    assert {r["zscore_status"]: r["count"] for r in zpage["status_counts"].collect()} == {"normal": 3, "unusual": 2, "outlier": 1}
+    shown = RP.display_columns(zpage["recent"], {"time_text": "Time", "token": "Token", "zscore": "Z-Score"})
+    assert shown.columns == ["Time", "Token", "Z-Score"]
