@@ -473,11 +473,32 @@ SELECT token, min("timestamp") AS start_timestamp, max("timestamp") AS end_times
 FROM marked WHERE crit GROUP BY token, grp"""
 
 
+FORMAT_METRICS_SQL = ZPOP_PREFIX + """,
+newest_health AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY token ORDER BY "timestamp" DESC, price DESC NULLS LAST) AS k
+    FROM health) WHERE k = 1
+),
+newest_z AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY token ORDER BY "timestamp" DESC, price DESC NULLS LAST) AS k
+    FROM zpop) WHERE k = 1
+)
+SELECT h.token,
+       '$' || printf('%.6f', h.price) AS price_text,
+       printf('%.6f', h.deviation_from_peg) AS deviation_text,
+       printf('%.4f', h.deviation_from_peg_pct) || '%' AS pct_text,
+       printf('%.6f', z.rolling_mean_24h) AS mean_text,
+       printf('%.6f', z.rolling_stddev_24h) AS stddev_text,
+       printf('%.3f', z.zscore) AS zscore_text
+FROM newest_health h LEFT JOIN newest_z z ON h.token = z.token"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Expected-result SQL of every query whose result SQL can state exactly.
 
-    Queries that stamp the current time (ingest runs, appends) or whose text
-    output depends on a number printer (JSON records, formatted metrics) are
+    Queries that stamp the current time (ingest runs, appends), whose JSON
+    text depends on a number printer, or that decode wide integers are
     covered by tests of their own instead.
     """
     return {
@@ -536,4 +557,5 @@ def oracle_queries() -> dict[str, str]:
         "daily_peg_summary": DAILY_PEG_SUMMARY_SQL,
         "feed_staleness": FEED_STALENESS_SQL,
         "depeg_episodes": DEPEG_EPISODES_SQL,
+        "format_metrics": FORMAT_METRICS_SQL,
     }
