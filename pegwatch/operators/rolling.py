@@ -170,8 +170,16 @@ def second_stats(
 def _frame_stats_prefix(
     df: DataFrame, key: str, time: str, value: str, span: int, bucket_spans: int
 ) -> DataFrame:
+    return join_second_stats(df, second_stats(df, value, key, time, span, bucket_spans), key, time)
+
+
+def join_second_stats(
+    df: DataFrame, stats: DataFrame, key: str = "token", time: str = "timestamp"
+) -> DataFrame:
+    """Attach per-second frame statistics (from ``second_stats``) to the
+    ticks they were computed from, with an equi-join on (token, second)."""
     t = F.col(time)
-    stats = second_stats(df, value, key, time, span, bucket_spans).select(
+    stats = stats.select(
         F.col(key).alias("_k"),
         t.alias("_t"),
         "observations_24h",
@@ -195,13 +203,18 @@ def frame_stats(
     span: int = SPAN_SECONDS,
     method: str = "prefix",
     bucket_spans: int = 2,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Add trailing-frame statistics to every row of ``df``.
 
     Adds ``observations_24h`` (rows in the frame, NULL values included),
     ``_n`` (non-NULL values), ``rolling_mean_24h`` and ``_m2`` (sum of squared
-    distances from the frame mean, exactly 0 for a flat frame).
+    distances from the frame mean, exactly 0 for a flat frame). ``stats``
+    reuses per-second statistics already computed from ``df`` by
+    ``second_stats``.
     """
+    if stats is not None:
+        return join_second_stats(df, stats, key, time)
     if method == "prefix":
         return _frame_stats_prefix(df, key, time, value, span, bucket_spans)
     if method == "frame":
@@ -292,6 +305,7 @@ def zscore_population(
     span: int = SPAN_SECONDS,
     min_observations_24h: int = 2,
     method: str = "prefix",
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Population z-score model.
 
@@ -299,7 +313,7 @@ def zscore_population(
     Rows whose frame holds fewer than ``min_observations_24h`` ticks are
     dropped after the window, so they still count in their neighbours' frames.
     """
-    s = frame_stats(_with_deviation(ticks), span=span, method=method)
+    s = frame_stats(_with_deviation(ticks), span=span, method=method, stats=stats)
     scored = zscore_status(zscore(s.withColumn("rolling_stddev_24h", stddev_pop_expr())))
     return min_observations(scored, min_observations_24h).select(*ZSCORE_POPULATION_COLUMNS)
 
@@ -320,6 +334,7 @@ def zscore_range(
     variant: str = "population",
     span: int = SPAN_SECONDS,
     min_observations_24h: int = 2,
+    stats: DataFrame | None = None,
 ) -> tuple[float, float] | None:
     """Smallest and largest defined z-score of a model, read from the
     per-second statistics without joining them back to the ticks.
@@ -330,7 +345,8 @@ def zscore_range(
     double operations as the per-tick score. Returns None when no z-score is
     defined.
     """
-    stats = second_stats(_with_deviation(ticks), span=span)
+    if stats is None:
+        stats = second_stats(_with_deviation(ticks), span=span)
     sd = stddev_pop_expr() if variant == "population" else stddev_samp_expr()
     scored = stats.withColumn("_sd", sd).where(F.col("_sd") > 0)
     if variant == "population":

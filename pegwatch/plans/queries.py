@@ -19,7 +19,7 @@ from pegwatch.operators import rolling as RL
 from pegwatch.operators import summary as S
 from pegwatch.plans import jobs as J
 from pegwatch.schemas import SNAPSHOTS_SCHEMA
-from pegwatch.session import new_work_dir
+from pegwatch.session import ensure_checkpoint_dir, new_work_dir
 from pegwatch.sources import readers as RD
 from pegwatch.sources import store as ST
 from pegwatch.streaming import jobs as SJ
@@ -353,8 +353,12 @@ def zscore_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 def zscore_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Defined z-scores in 30 equal bins from the smallest to the largest (DAI excluded)."""
     health = H.exclude_tokens(_health(spark, base_dir), RP.DEFAULT_EXCLUDED)
-    value_range = RL.zscore_range(health)
-    return RP.zscore_histogram(RL.zscore_population(health), value_range=value_range)
+    # The per-second statistics are bounded by tokens x seconds of history;
+    # they are checkpointed once and serve both the range and the binning.
+    ensure_checkpoint_dir(spark)
+    stats = RL.second_stats(health).checkpoint(eager=True)
+    value_range = RL.zscore_range(health, stats=stats)
+    return RP.zscore_histogram(RL.zscore_population(health, stats=stats), value_range=value_range)
 
 
 def status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
