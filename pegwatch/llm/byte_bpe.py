@@ -8,66 +8,18 @@ little-endian unsigned 32-bit integers in a binary column.
 from __future__ import annotations
 
 import base64
-import heapq
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pegwatch.llm.arrays import TextBlock, code_points, packed, text_blocks, unpacked
 from pegwatch.llm.pretokens import piece_starts
 
-CACHED_PIECES = 500_000  # pieces whose ids a worker remembers; a full cache starts anew
-_NONE = 1 << 62
-
-
-def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece: the pair of lowest rank is joined, leftmost first, until no pair has a rank."""
-    if piece in ranks:
-        return [ranks[piece]]
-    return [ranks[part] for part in (_merged_long if len(piece) > 400 else _merged_short)(piece, ranks.get)]
-
-
-def _merged_short(piece: bytes, rank) -> list[bytes]:
-    parts = [piece[i : i + 1] for i in range(len(piece))]
-    pairs = [rank(piece[i : i + 2], _NONE) for i in range(len(piece) - 1)]
-    while pairs and (lowest := min(pairs)) != _NONE:
-        i = pairs.index(lowest)
-        parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        del pairs[i]
-        if i:
-            pairs[i - 1] = rank(parts[i - 1] + parts[i], _NONE)
-        if i < len(pairs):
-            pairs[i] = rank(parts[i] + parts[i + 1], _NONE)
-    return parts
-
-
-def _merged_long(piece: bytes, rank) -> list[bytes]:
-    # The same joins from a heap over a linked list, so that long pieces take n log n steps.
-    n = len(piece)
-    end = list(range(1, n + 1))  # the part that starts at i ends here; 0 once it is joined to the one before
-    before = list(range(-1, n))
-    heap = []
-
-    def offer(i: int) -> None:
-        if i >= 0 and (j := end[i]) < n and (r := rank(piece[i : end[j]])) is not None:
-            heapq.heappush(heap, (r, i, end[j]))
-
-    for i in range(n):
-        offer(i)
-    while heap:
-        _, i, stop = heapq.heappop(heap)
-        j = end[i]
-        if not j or j >= n or end[j] != stop:
-            continue  # one of the two parts has changed
-        end[i], end[j] = stop, 0
-        if stop < n:
-            before[stop] = i
-        offer(before[i])
-        offer(i)
-    return [piece[i : end[i]] for i in range(n) if end[i]]
+CACHED_PIECES = 250_000  # pieces whose ids a worker remembers; a full cache starts anew
 
 
 class PieceIds(dict):
@@ -75,10 +27,11 @@ class PieceIds(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
+        # The library joins byte pairs by rank; its own split is off, as every text it gets is one piece.
+        self.merge = tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, piece: bytes) -> bytes:
-        ids = np.array(merged(piece, self.ranks), "<u4").tobytes()
+        ids = np.array(self.merge(piece.decode()), "<u4").tobytes()
         if len(piece) <= 100:
             if len(self) >= CACHED_PIECES:
                 self.clear()
@@ -87,19 +40,17 @@ class PieceIds(dict):
 
 
 class Vocabulary:
-    """A rank file: piece cache for encoding, token bytes in one array for decoding."""
+    """A rank file: piece cache for encoding, token bytes for decoding."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             pairs = [line.split() for line in lines if line.strip()]
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.pieces = PieceIds(ranks)
-        tokens = [b""] * (max(ranks.values()) + 1)
+        self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
-            tokens[rank] = token
-        self.lengths = np.array([len(t) for t in tokens], np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+            self.tokens[rank] = token
+        self.lengths = np.array([len(t) for t in self.tokens], np.int64)
 
 
 @lru_cache(maxsize=4)
@@ -147,23 +98,19 @@ def encoded(text: Column, path: str) -> Column:
 
 
 def decoded(ids: Column, ends: Column, path: str) -> Column:
-    """The bytes that packed ids stand for, each token placed by its end offset. NULL decodes to no bytes."""
+    """The bytes that packed ids stand for. NULL decodes to no bytes."""
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array, ends: pa.Array) -> pa.Array:
-        words, parts, rows = vocabulary(path), [], 256
-        for first in range(0, len(ids), rows):
-            tokens, bounds = unpacked(ids.slice(first, rows), "<u4")
-            stops = unpacked(ends.slice(first, rows), "<u4")[0].astype(np.int64)
-            if len(stops) != len(tokens):
-                raise ValueError("ids and ends hold different numbers of tokens")
-            sizes = np.where(bounds[1:] > bounds[:-1], stops[np.maximum(bounds[1:] - 1, 0)] if len(stops) else 0, 0)
-            edges = np.concatenate([[0], np.cumsum(sizes)])
-            stops += np.repeat(edges[:-1], np.diff(bounds))
-            starts = np.concatenate([[0], stops[:-1]]) if len(stops) else stops
-            source = np.repeat(words.starts[tokens] - starts, stops - starts) + np.arange(edges[-1])
-            parts.append(packed(words.data[source], edges))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+        tokens, bounds = unpacked(ids, "<u4")
+        stops, same = unpacked(ends, "<u4")
+        if not np.array_equal(bounds, same):
+            raise ValueError("ids and ends hold different numbers of tokens")
+        sizes = np.zeros(len(bounds), np.int64)
+        full = bounds[1:] > bounds[:-1]
+        sizes[1:][full] = stops[bounds[1:][full] - 1]  # a row has as many bytes as its last token ends at
+        data = b"".join(map(vocabulary(path).tokens.__getitem__, tokens.tolist()))
+        return packed(np.frombuffer(data, np.uint8), np.cumsum(sizes))
 
     return decode(ids, ends)
 

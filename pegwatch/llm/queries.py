@@ -15,6 +15,8 @@ def _tokenizer(name: str) -> str:
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    # Texts differ in length by orders of magnitude, so Python workers get them by size and not by number.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
