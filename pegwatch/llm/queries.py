@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pegwatch.llm import byte_bpe, edit_counts
+from pegwatch.llm import byte_bpe, edit_counts, licenses, mixture, secret_scan
 
 
 def _tokenizer(name: str) -> str:
@@ -39,3 +39,45 @@ def masked_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         documents, edit_counts.masking_edits(F.col("text")), _tokenizer("byte_bpe_50k.tiktoken")
     )
     return counted.drop("text")
+
+
+def _names(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences stated in each document: places of three plain phrases, and the labels of all signatures."""
+    found = licenses.scan_licenses(_documents(spark, base_dir).select("doc_id", "text"))
+    starts = F.transform("phrases", lambda p: p["start"])
+    every = F.concat("phrases", "detections")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        _names(F.transform("phrases", lambda p: p["label"])).alias("base_labels"),
+        _names(F.transform(every, lambda p: p["label"])).alias("labels"),
+        F.coalesce(F.array_max(F.transform(every, lambda p: p["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def secret_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in each document: how many of each known shape, a digest of their places, and all places."""
+    found = secret_scan.scan_secrets(_documents(spark, base_dir).select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    known = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.SHAPES))
+    return found.select(
+        "doc_id", *map(count, secret_scan.SHAPES), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+    )
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that a mix of all sources by target weight takes from each document."""
+    return mixture.plan_mix(_documents(spark, base_dir)).drop("source")
