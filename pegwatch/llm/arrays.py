@@ -70,10 +70,12 @@ def word_bounds(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=8)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(base, -1, 2**64)
-    return tuple(
-        np.cumprod(np.concatenate([[1], np.full(size - 1, b, np.uint64)]).astype(np.uint64)) for b in (base, inverse)
-    )
+    found = []
+    for factor in (base, pow(base, -1, 2**64)):
+        steps = np.full(size, factor, np.uint64)
+        steps[0] = 1
+        found.append(np.cumprod(steps))
+    return tuple(found)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pegwatch.llm import byte_bpe, edit_counts, licenses, mixture, secret_scan
+from pegwatch.llm import byte_bpe, edit_counts, languages, licenses, mixture, near_duplicates, repeats, secret_scan
 
 
 def _tokenizer(name: str) -> str:
@@ -45,6 +45,19 @@ def _names(labels: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
 
+def _held_out() -> Column:
+    """A fixed quarter of the documents that no language model is trained on."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of each document, from a model of the labelled documents that are not held out."""
+    documents = _documents(spark, base_dir).select("doc_id", "text", "lang")
+    model = languages.fit_languages(documents.where(~_held_out()))
+    found = documents.select("doc_id", _held_out().alias("held_out"), languages.predicted(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
 def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences stated in each document: places of three plain phrases, and the labels of all signatures."""
     found = licenses.scan_licenses(_documents(spark, base_dir).select("doc_id", "text"))
@@ -81,3 +94,14 @@ def secret_places(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of all sources by target weight takes from each document."""
     return mixture.plan_mix(_documents(spark, base_dir)).drop("source")
+
+
+def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words removed from each document because an earlier one holds the same passage, and a digest of the rest."""
+    left = repeats.remove_repeats(_documents(spark, base_dir).select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class of near-duplicates of each document, with its number of links to different texts."""
+    return near_duplicates.near_duplicate_classes(_documents(spark, base_dir))
