@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20  # text worked on at once; a longer document forms a block of its own
 
@@ -23,6 +24,11 @@ _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.
 _CHAR_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Python workers of this session get texts by size: their lengths differ by orders of magnitude."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 class TextBlock(NamedTuple):
     """Some consecutive documents: UTF-8 bytes, and where each document starts (one more entry for the end)."""
 

@@ -16,7 +16,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pegwatch.llm.arrays import TextBlock, code_points, packed, text_blocks, unpacked
+from pegwatch.llm.arrays import TextBlock, bound_batches, code_points, packed, text_blocks, unpacked
 from pegwatch.llm.pretokens import piece_starts
 
 CACHED_PIECES = 250_000  # pieces whose ids a worker remembers; a full cache starts anew
@@ -117,6 +117,7 @@ def decoded(ids: Column, ends: Column, path: str) -> Column:
 
 def encode_documents(documents: DataFrame, path: str, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``ids`` and ``ends`` to each row; columns of these names are replaced."""
+    bound_batches(documents.sparkSession)
     row = F.struct(*[F.col(f"`{c}`") for c in documents.drop("n_tokens", "ids", "ends").columns])
     kept = documents.select(row.alias("row"), encoded(F.col(text), path).alias("tokens"))
     return kept.select("row.*", "tokens.*")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pegwatch.llm.arrays import text_blocks
+from pegwatch.llm.arrays import bound_batches, text_blocks
 from pegwatch.llm.byte_bpe import Vocabulary, text_pieces, vocabulary
 from pegwatch.llm.pretokens import piece_starts
 
@@ -169,6 +169,7 @@ def count_after_edits(documents: DataFrame, edits: Column, path: str, text: str
 
     Columns of the added names are replaced. Rows without edits keep their text (NULL stays NULL) and count.
     """
+    bound_batches(documents.sparkSession)
     added = ("n_tokens_before", "n_edits", "n_tokens", "n_encoded")
     others = [F.col(f"row.`{c}`") for c in documents.drop(*added, text).columns]
     rows = documents.select(

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pegwatch.llm.arrays import code_points, packed, text_blocks, unpacked
+from pegwatch.llm.arrays import bound_batches, code_points, packed, text_blocks, unpacked
 from pegwatch.llm.pretokens import LETTER, point_classes
 
 SAMPLE_PER_LANGUAGE = 500  # labelled texts that a model is trained on, the first by a hash of their key
@@ -120,6 +120,7 @@ def _vote(machines: Machines, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
     """Train on at most :data:`SAMPLE_PER_LANGUAGE` texts of each language; rows without a text or language do not count."""
+    bound_batches(labelled.sparkSession)
     usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
     rank = F.row_number().over(Window.partitionBy(language).orderBy(F.xxhash64(key), key))
     keys = [r[0] for r in usable.select(language, key).withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select(key).collect()]

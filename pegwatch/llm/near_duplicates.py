@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pegwatch.llm.arrays import TextBlock, mix, packed, text_blocks, window_hashes, word_bounds, word_hashes
+from pegwatch.llm.arrays import TextBlock, bound_batches, mix, packed, text_blocks, window_hashes, word_bounds, word_hashes
 from pegwatch.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -183,6 +183,7 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     key get a NULL class. Rows that share a key are judged as one group.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    bound_batches(documents.sparkSession)
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     signed = rows.select("key", _signed(F.col("text"), prefix_depth()).alias("s")).select("key", "s.*").checkpoint()
     usable = signed.where("content is not null and key is not null")
@@ -213,3 +214,10 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
     )
+
+
+def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Leave one document of each class, the one with the smallest key; of rows that repeat key and text, one."""
+    classes = near_duplicate_classes(documents, key, text)
+    others = classes.where(F.col("class_id") != F.col(key)).select(F.col(key).alias("_other"))
+    return documents.join(others, F.col(key) == F.col("_other"), "left_anti").dropDuplicates([key, text])

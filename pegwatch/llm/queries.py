@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pegwatch.llm import byte_bpe, edit_counts, languages, licenses, mixture, near_duplicates, repeats, secret_scan
+from pegwatch.llm import byte_bpe, edit_counts, languages, licenses, mixture, near_duplicates, quality, repeats, secret_scan, vector_search
 
 
 def _tokenizer(name: str) -> str:
@@ -15,8 +15,6 @@ def _tokenizer(name: str) -> str:
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    # Texts differ in length by orders of magnitude, so Python workers get them by size and not by number.
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
@@ -105,3 +103,15 @@ def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of near-duplicates of each document, with its number of links to different texts."""
     return near_duplicates.near_duplicate_classes(_documents(spark, base_dir))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 vectors of highest integer inner product for one in a hundred embeddings."""
+    vectors = spark.read.parquet(f"{base_dir}/embeddings.parquet")
+    vectors = vectors.select("vec_id", vector_search.quantized(F.col("embedding")).alias("embedding"))
+    return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word, line and tokenizer measures of each document, and whether it is fit for training."""
+    return quality.judge_quality(_documents(spark, base_dir), _tokenizer("piece_bpe_32k.model"))

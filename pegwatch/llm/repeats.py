@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pegwatch.llm.arrays import packed, text_blocks, window_hashes, word_bounds, word_hashes
+from pegwatch.llm.arrays import bound_batches, packed, text_blocks, window_hashes, word_bounds, word_hashes
 
 WINDOW_WORDS = 20
 BUCKET_BYTES = 16 << 20  # text whose windows, or whose documents, one group holds
@@ -69,6 +69,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     joined by single spaces. Rows that share a key do not count as earlier than each other at the same start. NULL
     texts become empty. Columns of the added names are replaced; the other columns stay.
     """
+    bound_batches(documents.sparkSession)
     documents = documents.drop("n_words", "n_removed")
     total = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = _buckets(total)
