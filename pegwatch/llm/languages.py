@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pegwatch.llm.arrays import bound_batches, code_points, packed, text_blocks, unpacked
 from pegwatch.llm.pretokens import LETTER, point_classes
 
-SAMPLE_PER_LANGUAGE = 500  # labelled texts that a model is trained on, the first by a hash of their key
+SAMPLE_PER_LANGUAGE = 250  # labelled texts that a model is trained on, the first by a hash of their key
 BUCKETS = 4096  # of trigrams
 NO_LANGUAGE = "und"
 
@@ -81,16 +81,17 @@ def _features(texts: pa.Array):
 
 def _machine(rows: np.ndarray, sides: np.ndarray, rounds: int = 15, cost: float = 10.0) -> np.ndarray:
     """Weights of a linear support vector machine (squared hinge loss), by dual coordinate descent."""
-    rows = np.hstack([rows, np.ones((len(rows), 1), np.float32)])
-    weights, duals = np.zeros(rows.shape[1], np.float32), np.zeros(len(rows))
-    norms = (rows**2).sum(1) + 0.5 / cost
+    weights, duals = np.zeros(rows.shape[1] + 1, np.float32), np.zeros(len(rows))
+    norms = np.einsum("ij,ij->i", rows, rows) + 1 + 0.5 / cost
     order = np.random.default_rng(7)
     for _ in range(rounds):
         for i in order.permutation(len(rows)):
-            slope = sides[i] * float(rows[i] @ weights) - 1 + duals[i] * 0.5 / cost
+            slope = sides[i] * float(rows[i] @ weights[:-1] + weights[-1]) - 1 + duals[i] * 0.5 / cost
             new = max(duals[i] - slope / norms[i], 0.0)
             if new != duals[i]:
-                weights += np.float32((new - duals[i]) * sides[i]) * rows[i]
+                step = np.float32((new - duals[i]) * sides[i])
+                weights[:-1] += step * rows[i]
+                weights[-1] += step
                 duals[i] = new
     return weights
 

@@ -87,20 +87,26 @@ def components(links: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(links.sparkSession)
     larger = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
-    before = None
-    while True:
-        both = larger.union(larger.select("b", "a"))
+    while not _are_stars(larger):
+        both = _directed(larger)
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("n"), F.least("a", "m").alias("m"))
         stars = larger.join(least, larger.b == least.n).select("a", F.col("m").alias("b")).union(least.where("n <> m").select("n", "m")).distinct()
         lead = stars.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "n")
-        joined = stars.join(lead, stars.a == lead.n)
-        larger = (
-            joined.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(lead.select("n", "m")).distinct().checkpoint()
-        )
-        now = larger.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return larger.select(F.col("a").alias("node"), F.col("b").alias("root")).union(larger.select("b", "b").distinct())
-        before = now
+        joined = stars.join(lead, stars.a == lead.n).where("b <> m")
+        larger = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(lead.select("n", "m")).distinct().checkpoint()
+    ends = larger.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("root")), F.struct(F.col("b").alias("node"), F.col("b").alias("root")))).alias("end"))
+    return ends.select("end.*").distinct()
+
+
+def _directed(links: DataFrame) -> DataFrame:
+    """Each link in both directions."""
+    return links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link")).select("link.*")
+
+
+def _are_stars(larger: DataFrame) -> bool:
+    """Whether every node either has one smaller neighbour or is the smallest of its component."""
+    smaller = F.sum((F.col("a") > F.col("b")).cast("int"))
+    return _directed(larger).groupBy("a").agg(smaller.alias("links"), F.max(F.col("a") < F.col("b")).alias("leads")).where("links > 1 or links = 1 and leads").isEmpty()
 
 
 def _compare(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
