@@ -38,15 +38,18 @@ def watched_feeds(feeds: DataFrame, watchlist: DataFrame) -> DataFrame:
     return watched.select("token_symbol", feed_key("feed_address").alias("_feed"))
 
 
-def resolve_feeds(rounds: DataFrame, feeds: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Label each reading of a watched feed with its token symbol.
+def resolve_feeds(
+    rounds: DataFrame, feeds: DataFrame, watchlist: DataFrame, *more: str
+) -> DataFrame:
+    """Label each reading of a watched feed with its token symbol; ``more``
+    names further columns of ``rounds`` to keep.
 
     Readings of unknown or unwatched feeds drop out; nothing is validated here.
     """
     registry = broadcast_if_small(watched_feeds(feeds, watchlist))
     joined = rounds.join(registry, feed_key(rounds["feed_address"]) == registry["_feed"], "inner")
     return joined.select(
-        "token_symbol", rounds["feed_address"], "polled_at", "answer", "decimals"
+        "token_symbol", rounds["feed_address"], "polled_at", "answer", "decimals", *more
     )
 
 
@@ -110,8 +113,8 @@ def price_snapshot(
 
 
 def sort_snapshot(df: DataFrame) -> DataFrame:
-    """Order a snapshot by symbol."""
-    return df.orderBy("token_symbol")
+    """Order a snapshot by symbol, then time, so that a busy symbol is sorted by several tasks."""
+    return df.orderBy("token_symbol", "timestamp")
 
 
 def conform_ticks(snapshots: DataFrame) -> DataFrame:
@@ -188,7 +191,8 @@ def feed_staleness(
     rounds: DataFrame, feeds: DataFrame, watchlist: DataFrame, bucket_seconds: int = 86400
 ) -> DataFrame:
     """Health of each watched feed: readings, failed reads, first and last
-    valid poll, and the longest gap in whole seconds between consecutive
+    valid poll, the longest time a poll came after the round it returned was
+    published (an oracle that repeats one old round stands out), and the longest gap in whole seconds between consecutive
     valid polls. A watched feed without readings is listed with zero counts.
 
     Valid polls are first reduced to distinct (token, second) pairs with a
@@ -198,7 +202,7 @@ def feed_staleness(
     the next day's first, taken over one row per (token, day). A busy feed
     therefore never lands in a single task.
     """
-    resolved = resolve_feeds(rounds, feeds, watchlist)
+    resolved = resolve_feeds(rounds, feeds, watchlist, "updated_at")
     failed = F.col("answer").isNull() | F.col("decimals").isNull()
     counts = resolved.groupBy("token_symbol").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -206,6 +210,7 @@ def feed_staleness(
         F.count(F.when(failed, F.lit(1))).alias("failed_reads"),
         F.min(F.when(valid_reading_expr(), F.col("polled_at"))).alias("first_valid_at"),
         F.max(F.when(valid_reading_expr(), F.col("polled_at"))).alias("last_valid_at"),
+        F.max(F.when(valid_reading_expr(), epoch_seconds("polled_at") - F.col("updated_at"))).alias("longest_lag_seconds"),
     )
     seconds = (
         resolved.where(valid_reading_expr())
@@ -238,4 +243,5 @@ def feed_staleness(
         "first_valid_at",
         "last_valid_at",
         "longest_gap_seconds",
+        "longest_lag_seconds",
     )

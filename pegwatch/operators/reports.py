@@ -479,7 +479,7 @@ def depeg_episodes(health: DataFrame, day_seconds: int = 86400) -> DataFrame:
 
     A polled second (a distinct token and timestamp) is critical when any of
     its ticks is critical; a non-critical polled second ends a run, a gap in
-    polling does not. Each episode reports its first and last second, its
+    polling does not. Ticks without a price tell nothing about the peg and are left out. Each episode reports its first and last second, its
     length, the polled seconds and ticks in it, the price range and the
     largest absolute deviation.
 
@@ -492,7 +492,7 @@ def depeg_episodes(health: DataFrame, day_seconds: int = 86400) -> DataFrame:
     from pegwatch.operators.sizing import broadcast_if_small
 
     crit = F.col("peg_status") == F.lit("critical")
-    secs = health.groupBy("token", "timestamp").agg(
+    secs = health.where(F.col("price").isNotNull()).groupBy("token", "timestamp").agg(
         F.max(crit).alias("_crit"),
         F.count(F.lit(1)).alias("ticks"),
         F.min("price").alias("min_price"),

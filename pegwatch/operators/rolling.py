@@ -13,22 +13,19 @@ Two ways to compute the frame statistics are offered:
    the mean, minimum and maximum. Every tick of a second shares the same
    frame, so nothing is lost, and the reduced table is bounded by
    tokens x seconds of history however many readings land per second.
-2. Seconds are placed in time buckets of ``bucket_spans`` spans (two days by
-   default). Seconds in the last span of a bucket are also copied into the
-   next bucket as context for its first frames, so the window is partitioned
-   by (token, bucket): a busy token is spread over one task per bucket instead
-   of one task overall, and only 1 / ``bucket_spans`` of the seconds are
-   copied.
-3. Frame sums come from two growing frames, ``(unbounded, 0)`` minus
-   ``(unbounded, -(span + 1))``. Both run in one pass over sorted rows, so the
-   cost is linear in the rows instead of rows x frame size. Values are shifted
-   by a per-partition constant before summing to keep the subtraction well
-   conditioned.
+2. Time is cut into blocks one second longer than the span, so a frame is the
+   end of one block plus the start of the next. Each second is placed in its
+   own block and, as context, in the next one. The window is partitioned by
+   (token, block): a busy token is spread over one task per block.
+3. The start of the frame comes from a running sum forwards over the block,
+   its end from a running sum backwards over the context, where a second
+   counts for all frames up to ``span`` later. Nothing is ever subtracted, so
+   a value outside the frame, however large, leaves no trace. Both parts are
+   merged by their means and sums of squares, and the cost is linear in the
+   rows instead of rows x frame size.
 4. A frame whose values are all equal must get a standard deviation of
    exactly 0 (the z-score is then undefined). Sums cannot promise that, so
-   flatness is decided exactly: every point where the value changes carries
-   the time of the value before it, and a frame is flat when no change point
-   falls inside it.
+   flatness is decided by the smallest and largest value of the frame.
 5. The per-second statistics are joined back to the ticks on (token, second).
 
 ``method="frame"`` uses Spark's bounded ``rangeBetween`` frame directly. It
@@ -86,7 +83,6 @@ def second_stats(
     key: str = "token",
     time: str = "timestamp",
     span: int = SPAN_SECONDS,
-    bucket_spans: int = 2,
 ) -> DataFrame:
     """Frame statistics per (token, second), before they are joined back.
 
@@ -97,70 +93,71 @@ def second_stats(
     t = F.col(time)
     seconds = _per_second(df, key, time, value)
 
-    # Each second lives in its home bucket. Seconds in the last ``span`` of a
-    # bucket are also copied into the next bucket, where they are context for
-    # the frames of its first seconds; with ``bucket_spans`` spans per bucket
-    # that copies 1 / bucket_spans of the rows.
-    width = span * bucket_spans
-    home = F.floor(t / F.lit(width))
-    copies = F.when(
-        t >= (home + F.lit(1)) * F.lit(width) - F.lit(span), F.array(F.lit(0), F.lit(1))
-    ).otherwise(F.array(F.lit(0)))
-    bucketed = seconds.withColumn("_shift", F.explode(copies)).withColumn(
-        "_bucket", home + F.col("_shift")
+    # ``_at`` is the second itself in its own block; as context in the next
+    # block it is the last second whose frame still holds it.
+    width = F.lit(span + 1)
+    home = F.floor(t / width)
+    places = F.array(
+        F.struct(home.alias("block"), t.alias("at"), F.lit(True).alias("own")),
+        F.struct((home + 1).alias("block"), (t + F.lit(span)).alias("at"), F.lit(False).alias("own")),
     )
-
-    w = Window.partitionBy(key, "_bucket").orderBy(time)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    has = F.col("_cnt") > 0
-
-    # Pass 1: per-partition shift and the previous second holding values.
-    first = bucketed.withColumns(
-        {
-            "_c": F.first(F.when(has, F.col("_mu")), ignorenulls=True).over(whole),
-            "_prev_hi": F.last(F.when(has, F.col("_hi")), ignorenulls=True).over(before),
-            "_prev_t": F.last(F.when(has, t), ignorenulls=True).over(before),
-        }
+    placed = seconds.withColumn("_place", F.explode(places)).select(
+        "*", F.col("_place.block").alias("_block"), F.col("_place.at").alias("_at"), F.col("_place.own").alias("_own")
+    )
+    own, has = F.col("_own"), F.col("_cnt") > 0
+
+    forwards = Window.partitionBy(key, "_block").orderBy("_at")
+    backwards = Window.partitionBy(key, "_block").orderBy(F.col("_at").desc())
+    whole = forwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Values are shifted by one that lies in every frame of their part.
+    shifted = placed.withColumn(
+        "_c",
+        F.when(own, F.first(F.when(own & has, F.col("_mu")), ignorenulls=True).over(whole)).otherwise(
+            F.last(F.when(~own & has, F.col("_mu")), ignorenulls=True).over(whole)
+        ),
     )
     dev = F.col("_mu") - F.col("_c")
-    prepared = first.withColumns(
-        {
-            "_s1": F.when(has, F.col("_cnt") * dev).otherwise(F.lit(0.0)),
-            "_s2": F.when(has, F.col("_sq") + F.col("_cnt") * dev * dev).otherwise(F.lit(0.0)),
-            "_change": F.greatest(
-                F.when(has & (F.col("_lo") < F.col("_hi")), t),
-                F.when(has & (F.col("_prev_hi") != F.col("_lo")), F.col("_prev_t")),
-            ),
-        }
+    prepared = shifted.withColumns(
+        {"_s1": F.col("_cnt") * dev, "_s2": F.col("_sq") + F.col("_cnt") * dev * dev}
     )
 
-    # Pass 2: growing frames up to now and up to just before the frame.
-    upto = w.rangeBetween(Window.unboundedPreceding, 0)
-    until = w.rangeBetween(Window.unboundedPreceding, -(span + 1))
+    def part(mine: Column, window: Window, name: str) -> dict[str, Column]:
+        upto = window.rangeBetween(Window.unboundedPreceding, 0)
 
-    def framed(c: str) -> Column:
-        return F.sum(c).over(upto) - F.coalesce(F.sum(c).over(until), F.lit(0))
+        def total(c: str) -> Column:
+            return F.sum(F.when(mine, F.col(c))).over(upto)
 
-    summed = prepared.withColumns(
-        {
-            "observations_24h": framed("_rows"),
-            "_n": framed("_cnt"),
-            "_S1": framed("_s1"),
-            "_S2": framed("_s2"),
-            "_last_change": F.max("_change").over(upto),
+        return {
+            f"_rows{name}": F.coalesce(total("_rows"), F.lit(0)),
+            f"_n{name}": F.coalesce(total("_cnt"), F.lit(0)),
+            f"_S1{name}": total("_s1"),
+            f"_S2{name}": total("_s2"),
+            f"_c{name}": F.max(F.when(mine, F.col("_c"))).over(upto),
+            f"_lo{name}": F.min(F.when(mine, F.col("_lo"))).over(upto),
+            f"_hi{name}": F.max(F.when(mine, F.col("_hi"))).over(upto),
         }
-    ).where(F.col("_shift") == 0)
 
-    n = F.col("_n")
-    flat = F.col("_last_change").isNull() | (F.col("_last_change") < t - F.lit(span))
-    m2 = F.greatest(F.col("_S2") - F.col("_S1") * F.col("_S1") / n, F.lit(0.0))
+    summed = prepared.withColumns(part(own, forwards, "1")).withColumns(part(~own, backwards, "2")).where(own)
+
+    n1, n2 = F.col("_n1"), F.col("_n2")
+    n = n1 + n2
+    means = [F.col(f"_c{k}") + F.col(f"_S1{k}") / F.col(f"_n{k}") for k in (1, 2)]
+    squares = [F.greatest(F.col(f"_S2{k}") - F.col(f"_S1{k}") * F.col(f"_S1{k}") / F.col(f"_n{k}"), F.lit(0.0)) for k in (1, 2)]
+    apart = means[1] - means[0]
+    low, high = F.least("_lo1", "_lo2"), F.greatest("_hi1", "_hi2")
+    mean = F.when(n2 == 0, means[0]).when(n1 == 0, means[1]).otherwise(means[0] + apart * n2 / n)
+    m2 = (
+        F.when(n2 == 0, squares[0])
+        .when(n1 == 0, squares[1])
+        .otherwise(squares[0] + squares[1] + apart * apart * n1 * n2 / n)
+    )
+    flat = (low == high) & ~F.isnan(high)
     return summed.select(
         key,
         time,
-        F.col("observations_24h").cast("bigint").alias("observations_24h"),
+        (F.col("_rows1") + F.col("_rows2")).cast("bigint").alias("observations_24h"),
         n.cast("bigint").alias("_n"),
-        F.when(n > 0, F.col("_c") + F.col("_S1") / n).alias("rolling_mean_24h"),
+        F.when(n > 0, mean).alias("rolling_mean_24h"),
         F.when(n > 0, F.when(flat, F.lit(0.0)).otherwise(m2)).alias("_m2"),
         "_lo",
         "_hi",
@@ -168,9 +165,9 @@ def second_stats(
 
 
 def _frame_stats_prefix(
-    df: DataFrame, key: str, time: str, value: str, span: int, bucket_spans: int
+    df: DataFrame, key: str, time: str, value: str, span: int
 ) -> DataFrame:
-    return join_second_stats(df, second_stats(df, value, key, time, span, bucket_spans), key, time)
+    return join_second_stats(df, second_stats(df, value, key, time, span), key, time)
 
 
 def join_second_stats(
@@ -202,7 +199,6 @@ def frame_stats(
     time: str = "timestamp",
     span: int = SPAN_SECONDS,
     method: str = "prefix",
-    bucket_spans: int = 2,
     stats: DataFrame | None = None,
 ) -> DataFrame:
     """Add trailing-frame statistics to every row of ``df``.
@@ -216,7 +212,7 @@ def frame_stats(
     if stats is not None:
         return join_second_stats(df, stats, key, time)
     if method == "prefix":
-        return _frame_stats_prefix(df, key, time, value, span, bucket_spans)
+        return _frame_stats_prefix(df, key, time, value, span)
     if method == "frame":
         return _frame_stats_plain(df, key, time, value, span)
     raise ValueError(f"unknown method {method!r}")

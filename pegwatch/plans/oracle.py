@@ -422,7 +422,7 @@ FROM health GROUP BY 1, 2"""
 
 FEED_STALENESS_SQL = "WITH " + WATCHED_CTE + """,
 resolved AS (
-  SELECT w.token_symbol, r.polled_at, r.answer, r.decimals,
+  SELECT w.token_symbol, r.polled_at, r.answer, r.decimals, r.updated_at,
          (r.answer IS NOT NULL AND r.decimals IS NOT NULL
           AND CAST(r.answer AS DOUBLE) / pow(10.0, r.decimals) > 0) AS valid
   FROM rounds r JOIN watched w ON lower(r.feed_address) = w.feed
@@ -432,7 +432,8 @@ counts AS (
          count(*) FILTER (WHERE valid) AS valid_readings,
          count(*) FILTER (WHERE answer IS NULL OR decimals IS NULL) AS failed_reads,
          min(polled_at) FILTER (WHERE valid) AS first_valid_at,
-         max(polled_at) FILTER (WHERE valid) AS last_valid_at
+         max(polled_at) FILTER (WHERE valid) AS last_valid_at,
+         max(CAST(epoch_us(polled_at) // 1000000 AS BIGINT) - updated_at) FILTER (WHERE valid) AS longest_lag_seconds
   FROM resolved GROUP BY 1
 ),
 secs AS (
@@ -449,7 +450,7 @@ SELECT w.token_symbol, w.feed,
        coalesce(c.valid_readings, 0) AS valid_readings,
        coalesce(c.failed_reads, 0) AS failed_reads,
        c.failed_reads / c.readings AS failed_share,
-       c.first_valid_at, c.last_valid_at, g.longest_gap_seconds
+       c.first_valid_at, c.last_valid_at, g.longest_gap_seconds, c.longest_lag_seconds
 FROM watched w
 LEFT JOIN counts c ON c.token_symbol = w.token_symbol
 LEFT JOIN gaps g ON g.token_symbol = w.token_symbol"""
@@ -459,7 +460,7 @@ DEPEG_EPISODES_SQL = "WITH " + HEALTH_CTE + """,
 secs AS (
   SELECT token, "timestamp", bool_or(peg_status = 'critical') AS crit, count(*) AS ticks,
          min(price) AS min_price, max(price) AS max_price, max(abs_deviation_from_peg) AS max_abs
-  FROM health GROUP BY 1, 2
+  FROM health WHERE price IS NOT NULL GROUP BY 1, 2
 ),
 marked AS (
   SELECT *, sum(CASE WHEN crit THEN 0 ELSE 1 END)

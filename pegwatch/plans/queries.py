@@ -255,7 +255,8 @@ def fetch_snapshot_to_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     feeds, watchlist = _registry(spark, base_dir)
     folder = f"{new_work_dir(spark, 'fetch-csv')}/data"
     result = J.fetch_snapshot_to_csv(_rounds(spark, base_dir), feeds, watchlist, folder)
-    return ST.read_csv_run(spark, folder, SNAPSHOTS_SCHEMA, result.run)
+    # Files come back by size, so the order is restored.
+    return I.sort_snapshot(ST.read_csv_run(spark, folder, SNAPSHOTS_SCHEMA, result.run))
 
 
 def peg_models_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -282,7 +283,7 @@ def continuous_price_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     feeds, watchlist = _registry(spark, base_dir)
     work = new_work_dir(spark, "continuous-ingest")
     store = f"{work}/ticks"
-    stream = SJ.rounds_stream(spark, base_dir, "rounds.parquet")
+    stream = SJ.rounds_stream(spark, f"{base_dir}/round[s].parquet")
     query = SJ.continuous_price_ingest(
         stream, feeds, watchlist, store, f"{work}/checkpoint", trigger="availableNow"
     )
@@ -294,7 +295,7 @@ def stream_health_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live health of the ticks after the whole table has streamed."""
     work = new_work_dir(spark, "stream-health")
     query = SJ.stream_health_view(
-        SJ.ticks_stream(spark, base_dir, "ticks.parquet"),
+        SJ.ticks_stream(spark, f"{base_dir}/tick[s].parquet"),
         f"{work}/health",
         f"{work}/checkpoint",
         trigger="availableNow",
@@ -307,7 +308,7 @@ def stream_zscore_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sample z-score table after the ticks have streamed into the store."""
     work = new_work_dir(spark, "stream-zscore")
     query = SJ.stream_zscore_refresh(
-        SJ.ticks_stream(spark, base_dir, "ticks.parquet"),
+        SJ.ticks_stream(spark, f"{base_dir}/tick[s].parquet"),
         f"{work}/ticks",
         f"{work}/zscores",
         f"{work}/checkpoint",

@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,12 +48,24 @@ def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
+def _stored_columns(spark: SparkSession, location: str) -> list[str] | None:
+    """Columns of the Parquet data at a location, or None when there is none."""
+    try:
+        return spark.read.parquet(location).columns
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def init_store(spark: SparkSession, location: str) -> None:
     """Create the tick store at ``location`` only if it is missing.
 
-    An existing store (or any data already at the first load's folder) is
-    left exactly as it is; running this twice changes nothing.
+    A location that already holds ticks, in loads or as a plain table, is left
+    exactly as it is; running this twice changes nothing.
     """
+    if _stored_columns(spark, location) is not None:
+        return
     empty = spark.createDataFrame([], TICKS_SCHEMA)
     empty.coalesce(1).write.mode("ignore").parquet(f"{location.rstrip('/')}/{LOAD_COLUMN}=init")
 
@@ -82,7 +95,14 @@ def check_token_width(df: DataFrame, column: str = "token") -> DataFrame:
 
 
 def write_load(df: DataFrame, location: str, load_id: str) -> None:
-    """Write one load's rows as its own partition, replacing only that load."""
+    """Write one load's rows as its own partition, replacing only that load.
+
+    Fails when the location holds a plain table, whose rows a partition beside
+    them would hide.
+    """
+    stored = _stored_columns(df.sparkSession, location)
+    if stored is not None and LOAD_COLUMN not in stored:
+        raise ValueError(f"{location} holds a table without loads; seed a new store from it first")
     rows = check_token_width(df.select(*TICK_COLUMNS)).withColumn(LOAD_COLUMN, F.lit(load_id))
     (
         rows.write.mode("overwrite")

@@ -1,13 +1,15 @@
 """Structured Streaming jobs: continuous ingest, live health, z-score refresh.
 
-Sources are file streams over a landing folder read with a declared schema;
-``file_glob`` picks the table's files when the folder holds other tables too.
+Sources are file streams over a landing folder read with a declared schema. A
+path pattern such as ``landed/tick[s].parquet`` reads a table that is one file
+as well as one that is a folder of part files.
 
 Exactly-once without deleting anything that is not the job's own output:
 
 * Ingest and refresh run in ``foreachBatch``. A micro-batch is written to
-  the tick store as its own load, keyed by the batch id, with dynamic
-  partition overwrite, so a replayed batch replaces its own earlier attempt.
+  the tick store as its own load, keyed by the query and batch id, with dynamic
+  partition overwrite, so a replayed batch replaces its own earlier attempt and
+  streams that share a store keep apart.
 * The live health stream uses the file sink, whose commit log makes readers
   see each batch once.
 * Rolling windows are not allowed on a stream, and a late tick changes the
@@ -41,6 +43,7 @@ from pegwatch.schemas import (
 from pegwatch.sources.store import init_store, read_load, read_store, write_load
 
 DAY_COLUMN = "day"
+DAY_SECONDS = 86400
 
 
 def read_stream(
@@ -116,7 +119,7 @@ def continuous_price_ingest(
         # Rows are counted by an observation on the write itself; an empty
         # batch writes no folder.
         obs = Observation(f"batch_{batch_id}")
-        write_load(loaded.observe(obs, F.count(F.lit(1)).alias("rows")), store, f"stream-{batch_id:012d}")
+        write_load(loaded.observe(obs, F.count(F.lit(1)).alias("rows")), store, _stream_load(batch.sparkSession, batch_id))
         rows = int(obs.get.get("rows", 0))
         reports.batches.append(BatchReport(batch_id, rows, "success" if rows else "empty"))
 
@@ -160,8 +163,18 @@ def _day_schema(variant: str) -> T.StructType:
     return T.StructType(base.fields + [T.StructField(DAY_COLUMN, T.LongType())])
 
 
-def _day(col: str = "timestamp", span: int = SPAN_SECONDS):
-    return F.floor(F.col(col) / F.lit(span)).cast("bigint")
+def _stream_load(spark: SparkSession, batch_id: int) -> str:
+    """Load id of a micro-batch; the query id stays the same when a stream restarts from its checkpoint."""
+    return f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:012d}"
+
+
+def _day(col: str = "timestamp"):
+    return F.floor(F.col(col) / F.lit(DAY_SECONDS)).cast("bigint")
+
+
+def _days_within(span: int) -> int:
+    """How many days back a frame can reach."""
+    return -(-span // DAY_SECONDS)
 
 
 def rescore_days(
@@ -178,10 +191,10 @@ def rescore_days(
     if not days:
         return
     wanted = sorted(set(days))
-    context = sorted(set(wanted) | {d - 1 for d in wanted})
+    context = sorted({d - back for d in wanted for back in range(_days_within(span) + 1)})
     t = F.col("timestamp")
     stored = read_store(spark, store).where(
-        (t >= F.lit(context[0] * span)) & (t < F.lit((context[-1] + 1) * span))
+        (t >= F.lit(context[0] * DAY_SECONDS)) & (t < F.lit((context[-1] + 1) * DAY_SECONDS))
     )
     subset = stored.where(_day().isin(context))
     model = zscore_sample if variant == "sample" else zscore_population
@@ -215,14 +228,14 @@ def stream_zscore_refresh(
     init_store(spark, store)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"stream-{batch_id:012d}"
+        load_id = _stream_load(batch.sparkSession, batch_id)
         write_load(batch.select(*TICK_COLUMNS), store, load_id)
         # The touched days are read back from the load just written (one
         # pruned column), so the batch itself is neither cached nor read twice.
         stored = read_load(spark, store, load_id)
         days = [r[DAY_COLUMN] for r in stored.select(_day().alias(DAY_COLUMN)).distinct().collect()]
         if days:
-            touched = set(days) | {d + 1 for d in days}
+            touched = {d + ahead for d in days for ahead in range(_days_within(span) + 1)}
             rescore_days(spark, store, zscores, sorted(touched), span, variant)
 
     writer = ticks_stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)

@@ -77,6 +77,21 @@ def test_null_prices_count_as_rows_but_not_values(spark):
     assert stats[6]["_n"] == 1
 
 
+@pytest.mark.parametrize("odd", [0.0, 2.0, 1e6, float("nan")])
+def test_a_price_leaves_no_trace_once_it_has_left_the_frame(spark, odd):
+    rng = random.Random(9)
+    calm = [("USDC", 90000 + 3000 * i, round(rng.gauss(1.0, 0.0002), 6)) for i in range(60)]
+    rows = [("USDC", 0, odd), ("USDC", 200, 1.0)] + calm
+    with_odd = {r["timestamp"]: r for r in zscore_population(peg_health(ticks_df(spark, rows))).collect()}
+    without = zscore_population(peg_health(ticks_df(spark, calm))).collect()
+    assert len(without) == 59
+    for row in without:
+        other = with_odd[row["timestamp"]]
+        assert other["zscore_status"] == row["zscore_status"]
+        assert other["rolling_mean_24h"] == pytest.approx(row["rolling_mean_24h"], rel=1e-9, abs=1e-15)
+        assert other["rolling_stddev_24h"] == pytest.approx(row["rolling_stddev_24h"], rel=1e-9)
+
+
 def _random_ticks(seed, n=600):
     rng = random.Random(seed)
     out = []
@@ -93,10 +108,9 @@ def _random_ticks(seed, n=600):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("bucket_spans", [1, 2, 3])
-def test_prefix_equals_plain_frame(spark, seed, bucket_spans):
+def test_prefix_equals_plain_frame(spark, seed):
     health = peg_health(ticks_df(spark, _random_ticks(seed)))
-    fast = frame_stats(health, bucket_spans=bucket_spans).collect()
+    fast = frame_stats(health).collect()
     plain = frame_stats(health, method="frame").collect()
 
     def index(rows):

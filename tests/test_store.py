@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from fixtures import T0, ZSCORE_TICKS, ticks_df
 from pegwatch.operators.health import peg_health
 from pegwatch.operators.ingest import conform_ticks
@@ -88,3 +89,13 @@ def test_csv_round_trip_is_exact(spark, scratch):
     assert ST.read_csv_run(spark, folder, SNAPSHOTS_SCHEMA, run).count() == 1
     ST.write_csv_run(snaps, folder)
     assert sorted(map(tuple, ST.read_csv_run(spark, folder, SNAPSHOTS_SCHEMA).collect())) == sorted(map(tuple, snaps.collect()))
+
+
+def test_a_plain_table_stays_whole_and_refuses_loads(spark, scratch):
+    location = f"{scratch}/plain"
+    rows = ticks_df(spark, [("USDC", 0, 1.0), ("USDT", 5, 0.999)])
+    rows.write.parquet(location)
+    ST.init_store(spark, location)
+    assert ST.read_store(spark, location).count() == 2
+    with pytest.raises(ValueError, match="without loads"):
+        ST.write_load(rows, location, "more")

@@ -106,3 +106,31 @@ def test_population_refresh_equals_batch(spark, scratch):
 
     expected = zscore_population(peg_health(ticks_df(spark, ZSCORE_TICKS)))
     assert scores(SJ.read_zscore_days(spark, table, "population")) == scores(expected)
+
+
+def test_streams_on_one_store_keep_each_others_rows(spark, scratch):
+    landing = _landing(spark, scratch)
+    store, table = os.path.join(scratch, "ticks"), os.path.join(scratch, "zscores")
+    for checkpoint in ("first", "second"):
+        stream = SJ.ticks_stream(spark, landing)
+        SJ.stream_zscore_refresh(stream, store, table, os.path.join(scratch, checkpoint), trigger="availableNow").awaitTermination()
+    assert SJ.read_store(spark, store).count() == 2 * (len(ZSCORE_TICKS) - 1)
+
+
+def test_a_span_shorter_than_a_day_is_rescored(spark, scratch):
+    landing = _landing(spark, scratch)
+    store, table, cp = (os.path.join(scratch, x) for x in ("ticks", "zscores", "cp"))
+    stream = SJ.ticks_stream(spark, landing)
+    SJ.stream_zscore_refresh(stream, store, table, cp, trigger="availableNow", span=3600).awaitTermination()
+    expected = zscore_sample(peg_health(SJ.read_store(spark, store)), span=3600)
+    assert _scores(SJ.read_zscore_days(spark, table)) == _scores(expected)
+
+
+def test_tables_of_part_files_stream_like_single_files(spark, data_dir, scratch):
+    from pegwatch.plans import queries
+
+    source = f"{data_dir}/sf0.001"
+    for name in ("ticks", "rounds", "feeds", "watchlist"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for query in (queries.stream_health_view, queries.continuous_price_ingest, queries.stream_zscore_refresh):
+        assert query(spark, scratch).count() == query(spark, source).count() > 0
