@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pegwatch.functions.scalar import format_fixed, format_time, status_label, to_datetime
 from pegwatch.operators.health import exclude_tokens, for_token
 from pegwatch.operators.ordering import newest_first, newest_key, number_rows, oldest_first, top_n
+from pegwatch.session import ensure_checkpoint_dir
 
 DEFAULT_EXCLUDED = ("DAI",)
 HEALTH_SLICE_ROWS = 1000
@@ -530,3 +531,69 @@ def depeg_episodes(health: DataFrame, day_seconds: int = 86400) -> DataFrame:
         "max_price",
         "max_abs_deviation",
     )
+
+
+def hourly_price_bars(ticks: DataFrame) -> DataFrame:
+    """Open, high, low, close and time-weighted average price per token and UTC hour with a price.
+
+    A second's price is the mean of its ticks' prices. For the average, a price holds until the token's next second
+    with a price, so an hour begins with the last earlier price; a token's first hour counts from its first second.
+    Weights are summed within one (token, hour) at a time, and only one row per hour is carried on to the next.
+    """
+    hour = F.floor(F.col("timestamp") / F.lit(3600)) * F.lit(3600)
+    seconds = (
+        ticks.where(F.col("price").isNotNull())
+        .groupBy("token", "timestamp")
+        .agg(F.avg("price").alias("price"))
+        .withColumn("_hour", hour)
+    )
+    end = F.col("_hour") + F.lit(3600)
+    until = F.coalesce(F.lead("timestamp").over(Window.partitionBy("token", "_hour").orderBy("timestamp")), end)
+    hours = (
+        seconds.withColumn("_held", F.col("price") * (until - F.col("timestamp")))
+        .groupBy("token", "_hour")
+        .agg(
+            F.min_by("price", "timestamp").alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", "timestamp").alias("close"),
+            F.sum("_held").alias("_held"),
+            F.min("timestamp").alias("_first"),
+            F.count(F.lit(1)).alias("seconds"),
+        )
+    )
+    earlier = F.lag("close").over(Window.partitionBy("token").orderBy("_hour"))
+    missing = F.col("_first") - F.col("_hour")
+    carried = hours.withColumn("_earlier", earlier)
+    twap = F.when(F.col("_earlier").isNull(), F.col("_held") / (F.lit(3600) - missing)).otherwise(
+        (F.col("_held") + F.col("_earlier") * missing) / F.lit(3600)
+    )
+    return carried.select(
+        "token", to_datetime("_hour").alias("hour"), "open", "high", "low", "close", twap.alias("twap"), "seconds"
+    )
+
+
+PAGE_COLUMNS = ("timestamp", "token", "price", "deviation_from_peg", "deviation_from_peg_pct", "peg_status")
+
+
+def deviation_page(health: DataFrame, exclude=DEFAULT_EXCLUDED) -> DataFrame:
+    """The deviation page as one table, computed from one slice of the newest rows.
+
+    Section ``current`` has each token's newest value of every column, ``series`` the slice oldest first and
+    ``recent`` its newest rows; ``position`` counts from 1 within each. The slice is bounded, so it is numbered in one
+    task.
+    """
+    ensure_checkpoint_dir(health.sparkSession)
+    head = exclude_tokens(health.orderBy(*newest_first()).limit(HEALTH_SLICE_ROWS), exclude)
+    number = F.row_number().over(Window.orderBy(*newest_first()))
+    rows = head.select(*PAGE_COLUMNS, number.alias("_n")).checkpoint()
+    total = F.count(F.lit(1)).over(Window.partitionBy())
+    newest = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("_n"))).alias(c) for c in PAGE_COLUMNS if c != "token"]
+    current = rows.groupBy("token").agg(*newest).withColumn("position", F.row_number().over(Window.orderBy("token")))
+    series = rows.withColumn("position", (total - F.col("_n") + 1).cast("int"))
+    recent = rows.where(F.col("_n") <= F.lit(RECENT_PRICE_ROWS)).withColumn("position", F.col("_n"))
+    sections = [
+        frame.select(F.lit(name).alias("section"), "position", *PAGE_COLUMNS)
+        for name, frame in (("current", current), ("series", series), ("recent", recent))
+    ]
+    return sections[0].union(sections[1]).union(sections[2])

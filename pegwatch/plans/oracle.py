@@ -495,6 +495,50 @@ SELECT h.token,
 FROM newest_health h LEFT JOIN newest_z z ON h.token = z.token"""
 
 
+HOURLY_PRICE_BARS_SQL = """
+WITH secs AS (
+  SELECT token, "timestamp" AS s, avg(price) AS p FROM ticks WHERE price IS NOT NULL GROUP BY 1, 2
+),
+held AS (
+  SELECT token, s, p, lead(s) OVER (PARTITION BY token ORDER BY s) AS nxt, min(s) OVER (PARTITION BY token) AS born FROM secs
+),
+hours AS (SELECT DISTINCT token, s // 3600 * 3600 AS h, born FROM held),
+weights AS (
+  SELECT a.token, a.h, a.born, sum(b.p * (least(coalesce(b.nxt, a.h + 3600), a.h + 3600) - greatest(b.s, a.h))) AS w
+  FROM hours a JOIN held b ON a.token = b.token AND b.s < a.h + 3600 AND coalesce(b.nxt, a.h + 3600) > a.h
+  GROUP BY 1, 2, 3
+),
+bars AS (
+  SELECT token, s // 3600 * 3600 AS h, arg_min(p, s) AS open, max(p) AS high, min(p) AS low, arg_max(p, s) AS close,
+         count(*) AS seconds
+  FROM secs GROUP BY 1, 2
+)
+SELECT token, make_timestamp(h * 1000000) AS hour, open, high, low, close,
+       w / (h + 3600 - greatest(h, born)) AS twap, seconds
+FROM bars JOIN weights USING (token, h)"""
+
+
+DEVIATION_PAGE_SQL = "WITH " + HEALTH_CTE + """,
+head AS (SELECT * FROM health ORDER BY "timestamp" DESC, token, price DESC NULLS LAST LIMIT 1000),
+slice AS (
+  SELECT *, row_number() OVER (ORDER BY "timestamp" DESC, token, price DESC NULLS LAST) AS n, count(*) OVER () AS total
+  FROM head WHERE token <> 'DAI'
+),
+newest AS (
+  SELECT token, arg_min("timestamp", n) AS "timestamp", arg_min(price, n) FILTER (WHERE price IS NOT NULL) AS price,
+         arg_min(deviation_from_peg, n) FILTER (WHERE price IS NOT NULL) AS deviation_from_peg,
+         arg_min(deviation_from_peg_pct, n) FILTER (WHERE price IS NOT NULL) AS deviation_from_peg_pct,
+         arg_min(peg_status, n) AS peg_status
+  FROM slice GROUP BY token
+)
+SELECT 'current' AS section, CAST(row_number() OVER (ORDER BY token) AS INTEGER) AS position, "timestamp", token, price,
+       deviation_from_peg, deviation_from_peg_pct, peg_status FROM newest
+UNION ALL
+SELECT 'series', CAST(total - n + 1 AS INTEGER), "timestamp", token, price, deviation_from_peg, deviation_from_peg_pct, peg_status FROM slice
+UNION ALL
+SELECT 'recent', CAST(n AS INTEGER), "timestamp", token, price, deviation_from_peg, deviation_from_peg_pct, peg_status FROM slice WHERE n <= 50"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Expected-result SQL of every query whose result SQL can state exactly.
 
@@ -559,4 +603,6 @@ def oracle_queries() -> dict[str, str]:
         "feed_staleness": FEED_STALENESS_SQL,
         "depeg_episodes": DEPEG_EPISODES_SQL,
         "format_metrics": FORMAT_METRICS_SQL,
+        "hourly_price_bars": HOURLY_PRICE_BARS_SQL,
+        "deviation_page": DEVIATION_PAGE_SQL,
     }

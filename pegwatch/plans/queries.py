@@ -478,3 +478,13 @@ def feed_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
 def depeg_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maximal runs of consecutive critical polled seconds per token."""
     return RP.depeg_episodes(_health(spark, base_dir))
+
+
+def hourly_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly open, high, low, close and time-weighted price of each token."""
+    return RP.hourly_price_bars(_ticks(spark, base_dir))
+
+
+def deviation_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current status, series and recent updates of the deviation page."""
+    return RP.deviation_page(_health(spark, base_dir))
