@@ -597,3 +597,36 @@ def deviation_page(health: DataFrame, exclude=DEFAULT_EXCLUDED) -> DataFrame:
         for name, frame in (("current", current), ("series", series), ("recent", recent))
     ]
     return sections[0].union(sections[1]).union(sections[2])
+
+
+ZSCORE_PAGE_SCHEMA = (
+    "section STRING, position INT, timestamp BIGINT, token STRING, zscore DOUBLE, zscore_status STRING, "
+    "deviation_from_peg DOUBLE, bin_start DOUBLE, bin_end DOUBLE, frequency BIGINT"
+)
+
+
+def zscore_page(health: DataFrame, exclude=DEFAULT_EXCLUDED) -> DataFrame:
+    """The z-score page as one table, computed from one slice of the newest scored rows.
+
+    Section ``cells`` has the mean score per second and token, ``histogram`` the scores in equal bins, ``status`` the
+    rows per status and ``recent`` the newest rows; ``position`` counts from 1 within each. The slice is bounded, so it
+    is numbered in one task.
+    """
+    ensure_checkpoint_dir(health.sparkSession)
+    head = newest_zscore_rows(health, ZSCORE_SLICE_ROWS)
+    number = F.row_number().over(Window.orderBy(*newest_first()))
+    rows = exclude_tokens(head, exclude).withColumn("position", number).checkpoint()
+    head.unpersist()
+    cells = rows.groupBy("timestamp", "token").agg(F.avg("zscore").alias("zscore"))
+    sections = {
+        "cells": cells.withColumn("position", F.row_number().over(Window.orderBy("timestamp", "token"))),
+        "histogram": zscore_histogram(rows, exclude=()).withColumnRenamed("bin", "position"),
+        "status": status_counts(rows, ()).withColumnsRenamed({"rank": "position", "count": "frequency"}),
+        "recent": rows.where(F.col("position") <= F.lit(RECENT_ZSCORE_ROWS)).select(
+            "position", "timestamp", "token", "zscore", "zscore_status", "deviation_from_peg"
+        ),
+    }
+    page = health.sparkSession.createDataFrame([], ZSCORE_PAGE_SCHEMA)
+    for name, frame in sections.items():
+        page = page.unionByName(frame.withColumn("section", F.lit(name)), allowMissingColumns=True)
+    return page

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from pegwatch.functions.decode import decode_rounds
 from pegwatch.operators.health import peg_health
+from pegwatch.operators.history import clean_ticks, missing_ticks, usable_price
 from pegwatch.operators.ingest import (
     NoValidReadings,
     conform_ticks,
@@ -25,7 +26,7 @@ from pegwatch.operators.ingest import (
 )
 from pegwatch.operators.rolling import SPAN_SECONDS, zscore_population, zscore_sample
 from pegwatch.operators.summary import snapshot_summary, store_counts
-from pegwatch.schemas import SNAPSHOTS_SCHEMA, ZSCORE_POPULATION_COLUMNS, ZSCORE_SAMPLE_COLUMNS
+from pegwatch.schemas import SNAPSHOTS_SCHEMA, TICKS_SCHEMA, ZSCORE_POPULATION_COLUMNS, ZSCORE_SAMPLE_COLUMNS
 from pegwatch.sources.store import (
     append_ticks,
     init_store,
@@ -34,6 +35,8 @@ from pegwatch.sources.store import (
     read_csv_run,
     read_store,
     read_table_version,
+    seed_store,
+    stored_columns,
     utc_now,
     write_csv_run,
     write_table_version,
@@ -131,6 +134,48 @@ def raw_round_ingest(
     return _load_or_fail(readings_to_ticks(decoded, feeds, watchlist), store, loaded_at, "raw")
 
 
+def backfill_readings(
+    rounds: DataFrame,
+    feeds: DataFrame,
+    watchlist: DataFrame,
+    store: str,
+    loaded_at: _dt.datetime | None = None,
+) -> LoadResult:
+    """Recovery after an outage: append every valid reading that the store
+    lacks, once. Finding nothing to append is a success, not a failure."""
+    spark = rounds.sparkSession
+    init_store(spark, store)
+    missing = missing_ticks(readings_to_ticks(rounds, feeds, watchlist), read_store(spark, store))
+    return load_ticks(missing, store, loaded_at, prefix="backfill")
+
+
+@dataclass
+class CleanResult:
+    """Outcome of a rebuild of the price history."""
+
+    rows_read: int
+    rows_kept: int
+    rows_merged: int
+    rows_quarantined: int
+
+
+def clean_tick_history(ticks: DataFrame, store: str, quarantine: str) -> CleanResult:
+    """Write the cleaned history as a new store, and the ticks without a
+    usable price, as they are, to ``quarantine``.
+
+    The store read from stays as it is; readers switch to the new one once
+    this returns. Counts are read from the written tables."""
+    spark = ticks.sparkSession
+    if stored_columns(spark, store) is not None:
+        raise ValueError(f"{store} already holds a table; name a new folder for the cleaned history")
+    init_store(spark, store)
+    seed_store(clean_ticks(ticks), store, load_id="clean")
+    version = write_table_version(ticks.where(~usable_price()), quarantine)
+    read, kept = ticks.count(), read_store(spark, store).count()
+    unusable = read_table_version(spark, quarantine, TICKS_SCHEMA, version).count()
+    return CleanResult(read, kept, read - kept - unusable, unusable)
+
+
 def materialize_zscore(zscores: DataFrame, location: str) -> str:
     """Write a z-score table as a whole new version; returns the version.
 

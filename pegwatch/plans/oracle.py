@@ -539,6 +539,93 @@ UNION ALL
 SELECT 'recent', CAST(n AS INTEGER), "timestamp", token, price, deviation_from_peg, deviation_from_peg_pct, peg_status FROM slice WHERE n <= 50"""
 
 
+ZSCORE_PAGE_SQL = ZPOP_PREFIX + """,
+head AS (SELECT * FROM zpop ORDER BY "timestamp" DESC, token, price DESC NULLS LAST LIMIT 5000),
+slice AS (
+  SELECT *, row_number() OVER (ORDER BY "timestamp" DESC, token, price DESC NULLS LAST) AS n FROM head WHERE token <> 'DAI'
+),
+cells AS (SELECT "timestamp", token, avg(zscore) AS zscore FROM slice GROUP BY "timestamp", token),
+ends AS (SELECT min(zscore) AS lo, max(zscore) AS hi FROM slice),
+binned AS (
+  SELECT CASE WHEN lo = hi THEN 1 ELSE least(CAST(floor(30.0 * (zscore - lo) / (hi - lo)) AS INTEGER) + 1, 30) END AS bin, lo, hi
+  FROM slice, ends WHERE zscore IS NOT NULL
+),
+statuses AS (SELECT zscore_status, count(*) AS frequency FROM slice GROUP BY zscore_status)
+SELECT 'cells' AS section, CAST(row_number() OVER (ORDER BY "timestamp", token) AS INTEGER) AS position, "timestamp", token,
+       zscore, NULL AS zscore_status, NULL AS deviation_from_peg, NULL AS bin_start, NULL AS bin_end, NULL AS frequency FROM cells
+UNION ALL
+SELECT 'histogram', bin, NULL, NULL, NULL, NULL, NULL,
+       any_value(lo + (bin - 1) * (hi - lo) / 30.0), any_value(lo + bin * (hi - lo) / 30.0), count(*) FROM binned GROUP BY bin
+UNION ALL
+SELECT 'status', CAST(row_number() OVER (ORDER BY frequency DESC, zscore_status) AS INTEGER), NULL, NULL, NULL,
+       zscore_status, NULL, NULL, NULL, frequency FROM statuses
+UNION ALL
+SELECT 'recent', CAST(n AS INTEGER), "timestamp", token, zscore, zscore_status, deviation_from_peg, NULL, NULL, NULL
+FROM slice WHERE n <= 100"""
+
+ROUND_HISTORY_SQL = "WITH " + WATCHED_CTE + """,
+valid AS (
+  SELECT w.token_symbol AS token, CAST(r.round_id AS HUGEINT) AS round_id, r.polled_at, r.updated_at,
+         CAST(r.answer AS DOUBLE) / pow(10.0, r.decimals) AS price
+  FROM rounds r JOIN watched w ON lower(r.feed_address) = w.feed
+  WHERE r.round_id IS NOT NULL AND """ + VALID_PRICE + """
+),
+newest AS (
+  SELECT *, row_number() OVER (PARTITION BY token, round_id ORDER BY polled_at DESC, price DESC) AS n FROM valid
+),
+seen AS (
+  SELECT token, round_id, max(price) FILTER (WHERE n = 1) AS price, max(updated_at) AS updated_at,
+         min(polled_at) AS first_seen, max(polled_at) AS last_seen, count(DISTINCT polled_at) AS polls
+  FROM newest GROUP BY token, round_id
+),
+linked AS (
+  SELECT *, lag(round_id) OVER w AS previous, lag(price) OVER w AS previous_price
+  FROM seen WINDOW w AS (PARTITION BY token ORDER BY round_id)
+)
+SELECT token, round_id, price, updated_at, first_seen, last_seen, polls, price - previous_price AS price_change,
+       CASE WHEN round_id // 18446744073709551616 = previous // 18446744073709551616
+            THEN round_id - previous - 1 END AS missed_rounds
+FROM linked"""
+
+CLEAN_TICK_HISTORY_SQL = """
+SELECT "timestamp", upper(trim(token, ' ')) AS token, price, price - 1.0 AS deviation_from_1, min(loaded_at) AS loaded_at
+FROM ticks WHERE isfinite(price) AND price > 0
+GROUP BY "timestamp", upper(trim(token, ' ')), price"""
+
+OUTLIER_BACKTEST_SQL = ZPOP_PREFIX + """,
+secs AS (
+  SELECT token, "timestamp" AS t, bool_or(peg_status = 'critical') AS critical
+  FROM health WHERE price IS NOT NULL GROUP BY token, "timestamp"
+),
+outliers AS (SELECT DISTINCT token, "timestamp" AS t FROM zpop WHERE zscore_status = 'outlier'),
+marked AS (SELECT *, coalesce(lag(critical) OVER (PARTITION BY token ORDER BY t), false) AS before FROM secs),
+depegs AS (SELECT token, t FROM marked WHERE critical AND NOT before),
+alarms AS (SELECT s.token, s.t FROM secs s JOIN outliers o ON s.token = o.token AND s.t = o.t WHERE NOT s.critical),
+pairs AS (
+  SELECT d.token, d.t AS depeg, a.t AS alarm
+  FROM depegs d JOIN alarms a ON a.token = d.token AND a.t BETWEEN d.t - 86400 AND d.t - 1
+),
+leads AS (SELECT token, depeg, depeg - min(alarm) AS lead FROM pairs GROUP BY token, depeg)
+SELECT token,
+       (SELECT count(*) FROM depegs d WHERE d.token = k.token) AS depegs,
+       (SELECT count(*) FROM leads l WHERE l.token = k.token) AS announced_depegs,
+       (SELECT count(*) FROM alarms a WHERE a.token = k.token) AS alarms,
+       (SELECT count(*) FROM alarms a WHERE a.token = k.token)
+         - (SELECT count(DISTINCT alarm) FROM pairs p WHERE p.token = k.token) AS false_alarms,
+       (SELECT avg(lead) FROM leads l WHERE l.token = k.token) AS mean_lead_seconds
+FROM (SELECT DISTINCT token FROM secs) k"""
+
+# The stored ticks and, after them, every valid reading.
+CONTINUOUS_PEG_MONITOR_SQL = "WITH " + SNAPSHOT_CTE + """,
+stored AS (
+  SELECT "timestamp", token, price, loaded_at FROM ticks
+  UNION ALL
+  SELECT "timestamp", token_symbol, price, NULL FROM snap
+),""" + ",".join([HEALTH_CTE.replace("FROM ticks", "FROM stored"), FRAME_CTE, ZSAMP_CTE]) + """
+SELECT "timestamp", token, price, deviation_from_peg, rolling_mean_24h, rolling_stddev_24h, zscore, zscore_status
+FROM zsamp"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Expected-result SQL of every query whose result SQL can state exactly.
 
@@ -605,4 +692,9 @@ def oracle_queries() -> dict[str, str]:
         "format_metrics": FORMAT_METRICS_SQL,
         "hourly_price_bars": HOURLY_PRICE_BARS_SQL,
         "deviation_page": DEVIATION_PAGE_SQL,
+        "zscore_page": ZSCORE_PAGE_SQL,
+        "round_history": ROUND_HISTORY_SQL,
+        "clean_tick_history": CLEAN_TICK_HISTORY_SQL,
+        "outlier_backtest": OUTLIER_BACKTEST_SQL,
+        "continuous_peg_monitor": CONTINUOUS_PEG_MONITOR_SQL,
     }

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pegwatch.functions.decode import decode_rounds as _decode_rounds
+from pegwatch.operators import backtest as B
 from pegwatch.operators import health as H
+from pegwatch.operators import history as HI
 from pegwatch.operators import ingest as I
 from pegwatch.operators import reports as RP
 from pegwatch.operators import rolling as RL
@@ -275,6 +277,21 @@ def store_setup(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.read_zscore_table(spark, table, "sample", version)
 
 
+def backfill_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows a recovery load appends to the stored ticks."""
+    feeds, watchlist = _registry(spark, base_dir)
+    _, store = _store_with_ticks(spark, base_dir, "backfill")
+    result = J.backfill_readings(_rounds(spark, base_dir), feeds, watchlist, store)
+    return ST.read_load(spark, store, result.load_id)
+
+
+def clean_tick_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored ticks rebuilt so that each reading counts once."""
+    work = new_work_dir(spark, "clean-history")
+    J.clean_tick_history(_ticks(spark, base_dir), f"{work}/ticks", f"{work}/quarantine")
+    return ST.read_store(spark, f"{work}/ticks")
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -318,6 +335,24 @@ def stream_zscore_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return SJ.read_zscore_days(spark, f"{work}/zscores")
 
 
+def continuous_peg_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The z-scores of the stored ticks and of all readings that have streamed in after them."""
+    feeds, watchlist = _registry(spark, base_dir)
+    work, store = _store_with_ticks(spark, base_dir, "peg-monitor")
+    query = SJ.continuous_peg_monitor(
+        SJ.rounds_stream(spark, f"{base_dir}/round[s].parquet"),
+        feeds,
+        watchlist,
+        store,
+        f"{work}/zscores",
+        f"{work}/checkpoint",
+        view_name="peg_health_monitor",
+        trigger="availableNow",
+    )
+    query.awaitTermination()
+    return SJ.read_zscore_days(spark, f"{work}/zscores")
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -488,3 +523,19 @@ def hourly_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 def deviation_page(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current status, series and recent updates of the deviation page."""
     return RP.deviation_page(_health(spark, base_dir))
+
+
+def zscore_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score cells, histogram, status counts and recent scores of the z-score page."""
+    return RP.zscore_page(_health(spark, base_dir))
+
+
+def round_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every published round of the watched oracles, with price moves and missed rounds."""
+    feeds, watchlist = _registry(spark, base_dir)
+    return HI.round_history(_rounds(spark, base_dir), feeds, watchlist)
+
+
+def outlier_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per token: depegs that the z-score alarm announced, and alarms that came to nothing."""
+    return B.outlier_backtest(_health(spark, base_dir))

@@ -48,7 +48,7 @@ def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
-def _stored_columns(spark: SparkSession, location: str) -> list[str] | None:
+def stored_columns(spark: SparkSession, location: str) -> list[str] | None:
     """Columns of the Parquet data at a location, or None when there is none."""
     try:
         return spark.read.parquet(location).columns
@@ -64,7 +64,7 @@ def init_store(spark: SparkSession, location: str) -> None:
     A location that already holds ticks, in loads or as a plain table, is left
     exactly as it is; running this twice changes nothing.
     """
-    if _stored_columns(spark, location) is not None:
+    if stored_columns(spark, location) is not None:
         return
     empty = spark.createDataFrame([], TICKS_SCHEMA)
     empty.coalesce(1).write.mode("ignore").parquet(f"{location.rstrip('/')}/{LOAD_COLUMN}=init")
@@ -100,7 +100,7 @@ def write_load(df: DataFrame, location: str, load_id: str) -> None:
     Fails when the location holds a plain table, whose rows a partition beside
     them would hide.
     """
-    stored = _stored_columns(df.sparkSession, location)
+    stored = stored_columns(df.sparkSession, location)
     if stored is not None and LOAD_COLUMN not in stored:
         raise ValueError(f"{location} holds a table without loads; seed a new store from it first")
     rows = check_token_width(df.select(*TICK_COLUMNS)).withColumn(LOAD_COLUMN, F.lit(load_id))
@@ -140,9 +140,12 @@ def seed_store(df: DataFrame, location: str, load_id: str = "seed") -> str:
     return load_id
 
 
-def publish_health_view(spark: SparkSession, location: str, name: str = "peg_health") -> None:
+def publish_health_view(spark: SparkSession, location: str, name: str = "peg_health", shared: bool = False) -> None:
     """Create or replace the named health view over the tick store.
 
+    A ``shared`` view is kept in the session catalog, where other sessions find
+    it (other applications too, if they share the metastore).
+
     The view is SQL text over the store's folder, so each query lists the
     folder again and sees rows appended after the view was created. Columns
     are cast to the declared types.
@@ -150,7 +153,7 @@ def publish_health_view(spark: SparkSession, location: str, name: str = "peg_hea
     path = location.replace("`", "``")
     spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY VIEW `{name}` AS
+        CREATE OR REPLACE {"" if shared else "TEMPORARY"} VIEW `{name}` AS
         SELECT CAST(timestamp AS BIGINT) AS timestamp,
                CAST(token AS STRING) AS token,
                CAST(price AS DOUBLE) AS price,

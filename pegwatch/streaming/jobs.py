@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +33,7 @@ from pegwatch.functions.scalar import batch_time_ntz, ntz_literal
 from pegwatch.operators.health import peg_health
 from pegwatch.operators.ingest import readings_to_ticks
 from pegwatch.operators.rolling import SPAN_SECONDS, zscore_population, zscore_sample
+from pegwatch.operators.summary import store_counts
 from pegwatch.schemas import (
     ROUNDS_SCHEMA,
     TICK_COLUMNS,
@@ -40,7 +41,7 @@ from pegwatch.schemas import (
     ZSCORE_POPULATION_COLUMNS,
     ZSCORE_SAMPLE_COLUMNS,
 )
-from pegwatch.sources.store import init_store, read_load, read_store, write_load
+from pegwatch.sources.store import init_store, publish_health_view, read_load, read_store, stored_columns, write_load
 
 DAY_COLUMN = "day"
 DAY_SECONDS = 86400
@@ -76,6 +77,8 @@ class BatchReport:
     batch_id: int
     rows_loaded: int
     status: str
+    total_rows: int | None = None
+    token_count: int | None = None
 
 
 @dataclass
@@ -101,32 +104,36 @@ def continuous_price_ingest(
     'empty'; the stream keeps running. ``trigger="availableNow"`` gives the
     scheduled run: ingest what has landed, then stop.
     """
-    spark = rounds_stream.sparkSession
-    init_store(spark, store)
-    stamped = rounds_stream.withColumn("_batch_time", batch_time_ntz())
+    init_store(rounds_stream.sparkSession, store)
     reports = log if log is not None else IngestLog()
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        readings = batch.select(*[f.name for f in ROUNDS_SCHEMA.fields], "_batch_time")
-        ticks = readings_to_ticks(readings, feeds, watchlist)
-        # The batch time is one value per micro-batch (kept on replay), so it
-        # is read once and attached as a literal.
-        first = readings.select("_batch_time").limit(1).collect()
-        if not first:
-            reports.batches.append(BatchReport(batch_id, 0, "empty"))
-            return
-        loaded = ticks.withColumn("loaded_at", ntz_literal(first[0]["_batch_time"]))
-        # Rows are counted by an observation on the write itself; an empty
-        # batch writes no folder.
-        obs = Observation(f"batch_{batch_id}")
-        write_load(loaded.observe(obs, F.count(F.lit(1)).alias("rows")), store, _stream_load(batch.sparkSession, batch_id))
-        rows = int(obs.get.get("rows", 0))
+        _, rows = _load_readings(batch, batch_id, feeds, watchlist, store)
         reports.batches.append(BatchReport(batch_id, rows, "success" if rows else "empty"))
 
+    stamped = rounds_stream.withColumn("_batch_time", batch_time_ntz())
     writer = stamped.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
+def _load_readings(batch: DataFrame, batch_id: int, feeds: DataFrame, watchlist: DataFrame, store: str) -> tuple[str, int]:
+    """Append the valid readings of a micro-batch to the store; returns the load id and the rows stored."""
+    load_id = _stream_load(batch.sparkSession, batch_id)
+    readings = batch.select(*[f.name for f in ROUNDS_SCHEMA.fields], "_batch_time")
+    # The batch time is one value per micro-batch (kept on replay), so it
+    # is read once and attached as a literal.
+    first = readings.select("_batch_time").limit(1).collect()
+    if not first:
+        return load_id, 0
+    ticks = readings_to_ticks(readings, feeds, watchlist)
+    loaded = ticks.withColumn("loaded_at", ntz_literal(first[0]["_batch_time"]))
+    # Rows are counted by an observation on the write itself; an empty
+    # batch writes no folder.
+    obs = Observation(f"batch_{batch_id}")
+    write_load(loaded.observe(obs, F.count(F.lit(1)).alias("rows")), store, load_id)
+    return load_id, int(obs.get.get("rows", 0))
+
+
 def stream_health_view(
     ticks_stream: DataFrame, sink: str, checkpoint: str, trigger: str | None = "60 seconds"
 ) -> StreamingQuery:
@@ -197,14 +204,20 @@ def rescore_days(
         (t >= F.lit(context[0] * DAY_SECONDS)) & (t < F.lit((context[-1] + 1) * DAY_SECONDS))
     )
     subset = stored.where(_day().isin(context))
+    _write_days(subset, zscores, F.col(DAY_COLUMN).isin(wanted), span, variant)
+
+
+def _write_days(ticks: DataFrame, zscores: str, keep: Column, span: int, variant: str) -> None:
+    """Score ``ticks`` and replace the day partitions of the rows to ``keep``."""
     model = zscore_sample if variant == "sample" else zscore_population
     columns = ZSCORE_SAMPLE_COLUMNS if variant == "sample" else ZSCORE_POPULATION_COLUMNS
-    scored = model(peg_health(subset), span=span).withColumn(DAY_COLUMN, _day())
-    keep = scored.where(F.col(DAY_COLUMN).isin(wanted)).select(*columns, DAY_COLUMN)
+    scored = model(peg_health(ticks), span=span).withColumn(DAY_COLUMN, _day())
     # Rebalance by day so each task writes few day folders; adaptive
     # execution still splits a heavy day and merges light ones.
     (
-        keep.hint("rebalance", DAY_COLUMN)
+        scored.where(keep)
+        .select(*columns, DAY_COLUMN)
+        .hint("rebalance", DAY_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_COLUMN)
@@ -212,6 +225,18 @@ def rescore_days(
     )
 
 
+def _refresh_after(spark: SparkSession, store: str, load_id: str, zscores: str, span: int, variant: str) -> None:
+    """Rescore every day whose frames a load changed.
+
+    The touched days are read back from the load just written (one pruned
+    column), so a micro-batch is neither cached nor read twice.
+    """
+    stored = read_load(spark, store, load_id)
+    days = [r[DAY_COLUMN] for r in stored.select(_day().alias(DAY_COLUMN)).distinct().collect()]
+    touched = {d + ahead for d in days for ahead in range(_days_within(span) + 1)}
+    rescore_days(spark, store, zscores, sorted(touched), span, variant)
+
+
 def stream_zscore_refresh(
     ticks_stream: DataFrame,
     store: str,
@@ -230,18 +255,52 @@ def stream_zscore_refresh(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         load_id = _stream_load(batch.sparkSession, batch_id)
         write_load(batch.select(*TICK_COLUMNS), store, load_id)
-        # The touched days are read back from the load just written (one
-        # pruned column), so the batch itself is neither cached nor read twice.
-        stored = read_load(spark, store, load_id)
-        days = [r[DAY_COLUMN] for r in stored.select(_day().alias(DAY_COLUMN)).distinct().collect()]
-        if days:
-            touched = {d + ahead for d in days for ahead in range(_days_within(span) + 1)}
-            rescore_days(spark, store, zscores, sorted(touched), span, variant)
+        _refresh_after(spark, store, load_id, zscores, span, variant)
 
     writer = ticks_stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
+def continuous_peg_monitor(
+    rounds_stream: DataFrame,
+    feeds: DataFrame,
+    watchlist: DataFrame,
+    store: str,
+    zscores: str,
+    checkpoint: str,
+    view_name: str = "peg_health",
+    trigger: str | None = "60 seconds",
+    span: int = SPAN_SECONDS,
+    log: IngestLog | None = None,
+) -> StreamingQuery:
+    """From landed readings to fresh health and z-scores, after every micro-batch.
+
+    Valid readings are appended to the store, which a shared health view
+    always reflects, and the sample z-scores of the days they touch are
+    rebuilt. Stored ticks without scores (a first start, a table left behind
+    by another load) are scored before the stream starts. Each report in
+    ``log`` also has the rows and distinct tokens then stored.
+    """
+    spark = rounds_stream.sparkSession
+    init_store(spark, store)
+    publish_health_view(spark, store, view_name, shared=True)
+    stored = read_store(spark, store)
+    if stored_columns(spark, zscores) is None or read_zscore_days(spark, zscores).count() != stored.count():
+        _write_days(stored, zscores, F.lit(True), span, "sample")
+    reports = log if log is not None else IngestLog()
+
+    def monitor(batch: DataFrame, batch_id: int) -> None:
+        load_id, rows = _load_readings(batch, batch_id, feeds, watchlist, store)
+        if rows:
+            _refresh_after(spark, store, load_id, zscores, span, "sample")
+        counts = store_counts(read_store(spark, store)).first()
+        reports.batches.append(BatchReport(batch_id, rows, "success" if rows else "empty", *counts))
+
+    stamped = rounds_stream.withColumn("_batch_time", batch_time_ntz())
+    writer = stamped.writeStream.foreachBatch(monitor).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def read_zscore_days(spark: SparkSession, zscores: str, variant: str = "sample") -> DataFrame:
     """The day-partitioned z-score table kept by ``stream_zscore_refresh``."""
     columns = ZSCORE_SAMPLE_COLUMNS if variant == "sample" else ZSCORE_POPULATION_COLUMNS
