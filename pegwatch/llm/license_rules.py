@@ -99,5 +99,5 @@ SIGNATURES = tuple(
     ]
 )
 
-# A text without any of these holds no signature.
+# A text without any of these holds no signature; a space stands for all that can part two words.
 HINTS = ("licen", "permission", "redistribut", "unencumbered", "altered source", "rights reserved", "cc0", "cc by", "creative commons")

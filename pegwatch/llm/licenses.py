@@ -70,7 +70,7 @@ def scan_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     documents = documents.drop("n_words", "phrases", "detections")
     source = F.col(text)
-    hinted = F.lower(source).rlike("|".join(HINTS))
+    hinted = F.lower(source).rlike("|".join(HINTS).replace(" ", f"[{_BETWEEN}]+"))
     words = F.trim(F.regexp_replace(F.translate(source, _UPPER, _LOWER), f"[{_BETWEEN}]+", " "))
     plain = tuple(Signature(label, phrase, phrase, 0.5) for label, phrase in PHRASES.items())
 
