@@ -24,6 +24,7 @@ SHAPES = {
 # A whole run of these characters with a digit; possessive, so a run is read once.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+"
 RANDOM = "random"
+LEAST_RANDOM = 20  # characters of a string that is judged by its randomness
 SPANS = "array<struct<start:int,rank:int,stop:int,kind:string,value:string>>"
 FALSE_DISMISSALS = 0.05
 
@@ -115,15 +116,26 @@ def _undismissed(candidates: Column) -> Column:
     return F.when(F.size(candidates) > 0, let(F.array_sort(scored), judge)).otherwise(candidates)
 
 
+def _beyond(candidate: Column, known: Column) -> Column:
+    """The part of a candidate beyond known shapes that begin no later, or all of it if that part is too short to judge."""
+    reach = F.array_max(F.transform(F.filter(known, lambda k: k["start"] <= candidate["start"]), lambda k: k["stop"]))
+    left = candidate["stop"] - reach
+    part = F.struct(
+        reach.alias("start"), candidate["rank"].alias("rank"), candidate["stop"].alias("stop"), candidate["kind"].alias("kind"),
+        F.right(candidate["value"], left).alias("value"),
+    )
+    return F.when((reach > candidate["start"]) & (left >= LEAST_RANDOM), part).otherwise(candidate)
+
+
 def _uncovered(spans: Column) -> Column:
-    """Leave out random strings that begin within an earlier span; known shapes all stay."""
+    """Leave out random strings that earlier spans cover to their end; known shapes all stay."""
     empty = F.struct(F.lit(0).alias("reach"), F.array().cast(SPANS).alias("kept"))
 
     def add(state: Column, span: Column) -> Column:
         both = F.struct(
             F.greatest(state["reach"], span["stop"]).alias("reach"), F.concat(state["kept"], F.array(span)).cast(SPANS).alias("kept")
         )
-        return F.when((span["kind"] != RANDOM) | (span["start"] >= state["reach"]), both).otherwise(state)
+        return F.when((span["kind"] != RANDOM) | (span["stop"] > state["reach"]), both).otherwise(state)
 
     return F.when(F.size(spans) > 0, F.aggregate(spans, empty, add, lambda state: state["kept"])).otherwise(spans)
 
@@ -132,9 +144,14 @@ def secret_spans(text: Column) -> Column:
     """Spans by start with ``kind``, ``start`` and ``stop`` in code points, and ``value``. NULL texts hold none."""
     source = F.coalesce(text, F.lit(""))
     known = [_spans(source, kind, rank, *shape) for rank, (kind, shape) in enumerate(SHAPES.items())]
-    others = _spans(source, RANDOM, len(SHAPES), CANDIDATE, 0, 20)
+    others = _spans(source, RANDOM, len(SHAPES), CANDIDATE, 0, LEAST_RANDOM)
     others = F.filter(others, lambda s: s["value"].rlike("[A-Za-z]") & ~s["value"].rlike("^([0-9a-f]{16,}|AKIA[A-Z0-9]{14,})$"))
-    return let(F.array_sort(F.concat(*known, let(others, _undismissed))), _uncovered)
+
+    def joined(known: Column) -> Column:
+        judged = let(F.transform(others, lambda s: _beyond(s, known)), _undismissed)
+        return let(F.array_sort(F.concat(known, judged)), _uncovered)
+
+    return let(F.concat(*known), joined)
 
 
 def scan_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -143,11 +160,29 @@ def scan_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """Put ``mask`` in the place of every secret, wherever its value stands in the text. Rows and columns stay."""
+    """Put ``mask`` in the place of every secret, wherever its value stands in the text. Rows and columns stay.
+
+    Secrets that overlap or touch share one mask.
+    """
+    source = F.col(text)
+
+    def masked(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.struct((s["stop"] - F.length(s["value"])).alias("start"), s["stop"].alias("stop")))
+
+        def add(state: Column, place: Column) -> Column:
+            done = F.greatest(state["at"], F.lit(0))
+            longer = F.concat(state["text"], F.substring(source, done + 1, place["start"] - done), F.lit(mask))
+            return F.struct(
+                F.greatest(state["at"], place["stop"]).alias("at"), F.when(place["start"] > state["at"], longer).otherwise(state["text"]).alias("text")
+            )
+
+        none = F.struct(F.lit(-1).alias("at"), F.lit("").alias("text"))
+        return F.aggregate(F.array_sort(places), none, add, lambda state: F.concat(state["text"], F.substring(source, state["at"] + 1, F.length(source))))
 
     def clean(spans: Column) -> Column:
         longest_first = F.transform(spans, lambda s: F.struct((-F.length(s["value"])).alias("n"), s["value"].alias("value")))
         values = F.array_sort(F.array_distinct(longest_first))
-        return F.aggregate(values, F.col(text), lambda left, secret: F.replace(left, secret["value"], F.lit(mask)))
+        elsewhere = F.aggregate(values, masked(spans), lambda left, secret: F.replace(left, secret["value"], F.lit(mask)))
+        return F.when(F.size(spans) > 0, elsewhere).otherwise(source)
 
-    return documents.withColumn(text, let(secret_spans(F.col(text)), clean))
+    return documents.withColumn(text, let(secret_spans(source), clean))
