@@ -14,12 +14,27 @@ from pyspark.sql import functions as F
 from pegwatch.llm import byte_bpe, languages, mixture, near_duplicates, secret_scan
 from pegwatch.session import new_work_dir
 
+SURE = 0.8  # score from which a predicted language replaces another label
+
 
 def tell_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Fill in missing languages; texts in which none can be told (no letters at all) go."""
-    model = languages.fit_languages(docs)
-    told = docs.withColumn("_told", languages.predicted(F.col("text"), model)["language"]).where(F.col("_told") != languages.NO_LANGUAGE)
-    return told.withColumn("lang", F.coalesce("lang", "_told")).drop("_told")
+    """Fill in missing languages and replace those that a sure prediction contradicts; texts without any letter go.
+
+    Each half of the documents is judged by a model of the other, so no wrong label confirms itself. A language that
+    the model does not know stays.
+    """
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    halves = []
+    for own in (0, 1):
+        model = languages.fit_languages(docs.where(half != own))
+        if not model.families.names:
+            model = languages.fit_languages(docs)
+        known = [name for machines in model.languages for name in machines.names]
+        told = docs.where(half == own).withColumn("_told", languages.predicted(F.col("text"), model))
+        wrong = F.col("lang").isNull() | F.col("lang").isin(known) & (F.col("_told.score") >= SURE)
+        told = told.where(F.col("_told.language") != languages.NO_LANGUAGE)
+        halves.append(told.withColumn("lang", F.when(wrong, F.col("_told.language")).otherwise(F.col("lang"))).drop("_told"))
+    return halves[0].union(halves[1])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
