@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pegwatch.llm import byte_bpe, edit_counts, languages, licenses, mixture, near_duplicates, quality, repeats, secret_scan, vector_search
+from pegwatch.llm import (
+    alignment, byte_bpe, edit_counts, languages, licenses, mixture, near_duplicates, quality, repeats, secret_scan, simhash, vector_search,
+)
 
 
 def _tokenizer(name: str) -> str:
@@ -115,3 +117,18 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word, line and tokenizer measures of each document, and whether it is fit for training."""
     return quality.judge_quality(_documents(spark, base_dir), _tokenizer("piece_bpe_32k.model"))
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers meet in each document, and how common their pairs are in the corpus."""
+    documents = _documents(spark, base_dir).select("doc_id", "text")
+    aligned = alignment.align_documents(documents, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.support_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document, and the group of documents that it is linked to."""
+    return simhash.fingerprint_components(_documents(spark, base_dir))
