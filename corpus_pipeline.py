@@ -21,7 +21,7 @@ def tell_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     """Fill in missing languages and replace those that a sure prediction contradicts; texts without any letter go.
 
     Each half of the documents is judged by a model of the other, so no wrong label confirms itself. A language that
-    the model does not know stays.
+    the model does not know stays. Without any labelled text there is no model, and texts keep the language they have.
     """
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
     halves = []
@@ -29,6 +29,8 @@ def tell_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
         model = languages.fit_languages(docs.where(half != own))
         if not model.families.names:
             model = languages.fit_languages(docs)
+        if not model.families.names:
+            return docs.where(F.col("text").rlike(r"\p{L}"))
         known = [name for machines in model.languages for name in machines.names]
         told = docs.where(half == own).withColumn("_told", languages.predicted(F.col("text"), model))
         wrong = F.col("lang").isNull() | F.col("lang").isin(known) & (F.col("_told.score") >= SURE)

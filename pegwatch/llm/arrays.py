@@ -8,14 +8,13 @@ Python loop per character or per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 1 << 20  # text worked on at once; a longer document forms a block of its own
+BLOCK_BYTES = 1 << 18  # text worked on at once; a longer document forms a block of its own
 
 _SPACE_BYTES = np.zeros(256, dtype=bool)
 _SPACE_BYTES[[0x20, *range(0x09, 0x0E)]] = True
@@ -74,14 +73,19 @@ def word_bounds(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.searchsorted(starts, block.starts)
 
 
-@lru_cache(maxsize=8)
+_KNOWN_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    found = []
-    for factor in (base, pow(base, -1, 2**64)):
-        steps = np.full(size, factor, np.uint64)
-        steps[0] = 1
-        found.append(np.cumprod(steps))
-    return tuple(found)
+    """At least ``size`` powers of a base and of its inverse; one table per base, as long as the longest block needed."""
+    if base not in _KNOWN_POWERS or len(_KNOWN_POWERS[base][0]) < size:
+        found = []
+        for factor in (base, pow(base, -1, 2**64)):
+            steps = np.full(size, factor, np.uint64)
+            steps[0] = 1
+            found.append(np.cumprod(steps))
+        _KNOWN_POWERS[base] = tuple(found)
+    return _KNOWN_POWERS[base]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

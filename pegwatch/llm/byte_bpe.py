@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pegwatch.llm.arrays import TextBlock, bound_batches, code_points, packed, text_blocks, unpacked
 from pegwatch.llm.pretokens import piece_starts
 
-CACHED_PIECES = 250_000  # pieces whose ids a worker remembers; a full cache starts anew
+CACHED_BYTES = 4 << 20  # of pieces and ids that a worker remembers, besides the objects that hold them; then it starts anew
 
 
 class PieceIds(dict):
@@ -28,13 +28,16 @@ class PieceIds(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         # The library joins byte pairs by rank; its own split is off, as every text it gets is one piece.
+        self.bytes = 0
         self.merge = tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, piece: bytes) -> bytes:
         ids = np.array(self.merge(piece.decode()), "<u4").tobytes()
         if len(piece) <= 100:
-            if len(self) >= CACHED_PIECES:
+            if self.bytes >= CACHED_BYTES:
                 self.clear()
+                self.bytes = 0
+            self.bytes += len(piece) + len(ids)
             self[piece] = ids
         return ids
 

@@ -66,7 +66,9 @@ def _features(texts: pa.Array):
     for block in text_blocks(texts):
         points, _, documents = code_points(block)
         letters = np.concatenate([_letters()[points], [0, 0]]).astype(np.uint32)
-        a, b, c = letters[:-2], letters[1:-1], letters[2:]
+        a, b, c = letters[:-2], letters[1:-1].copy(), letters[2:].copy()
+        last = documents[1:][np.diff(documents) > 0] - 1
+        b[last] = c[last] = c[last[last > 0] - 1] = 0  # nothing follows a text's last letter
         grams = ((a * np.uint32(0x9E3779B1) + b * np.uint32(0x85EBCA6B) + c * np.uint32(0xC2B2AE35)) >> np.uint32(20)).astype(np.int64)
         grams[(a | b | c) == 0] = BUCKETS  # nothing but other signs
         sizes = np.diff(documents)

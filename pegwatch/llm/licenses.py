@@ -22,7 +22,7 @@ def _numbered(words: Column) -> Column:
 
 def _pattern(words: str) -> str:
     # Optional words carry their space inside the group, so each space leads to the next word's number.
-    return r"(?<![^ ])\d+:(?:" + words.replace(" ", r" \d+:") + r")(?= |$)"
+    return r"(?<![^ ])\d+:(?:" + words.replace(" ", r" \d+:") + r")(?= |\z)"
 
 
 def _places(rules: tuple[Signature, ...], words: Column, numbered: Column) -> Column:
@@ -33,7 +33,7 @@ def _places(rules: tuple[Signature, ...], words: Column, numbered: Column) -> Co
                      F.lit(_pattern(r.pattern)).alias("pattern"), F.lit(r.score).alias("score"))
             for i, r in enumerate(rules)
         ]
-    )
+    )
 
     def place(match: Column, rule: Column) -> Column:
         start = F.substring_index(match, ":", 1).cast("bigint")
@@ -84,7 +84,7 @@ def scan_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
                 ).cast(PLACES).alias("phrases"),
                 _uncontained(_places(SIGNATURES, words, numbered)).alias("detections"),
             ),
-        )
+        )
 
     scanned = documents.withColumns(
         {"n_words": count_matches(source, r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "_found": F.when(hinted, let(words, scan))}

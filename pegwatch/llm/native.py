@@ -16,3 +16,17 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def count_matches(text: Column, pattern: str) -> Column:
     """Number of matches as long; NULL counts as the empty text."""
     return F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0)).cast("long")
+
+
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each entry of an array joined with all before it, such as running sums or maxima.
+
+    Every step doubles how far entries reach back, so the work grows little faster than the array.
+    """
+    steps = F.array(*[F.lit(1 << n) for n in range(30)])
+
+    def double(known: Column, step: Column) -> Column:
+        further = F.transform(known, lambda own, i: F.when(i >= step, join(own, known[i - step])).otherwise(own))
+        return F.when(F.size(known) > step, further).otherwise(known)
+
+    return F.aggregate(steps, values, double)

@@ -181,39 +181,56 @@ def _leads(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
         lead = new
 
 
-def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``key``, ``class_id`` (the smallest key of its group), ``n_links`` and ``n_copies``.
+def _text_classes(documents: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``key`` and ``content``, and for each content its class.
 
-    ``n_links`` counts the different texts that are similar to the document's, ``n_copies`` the rows with the same
-    words, itself included. Keys are integers. Texts that are NULL or have no words are alone, and rows with a NULL
-    key get a NULL class. Rows that share a key are judged as one group.
+    The class of a text is ``class_id`` with ``lead``, the smallest key in the class and one content under that key.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     bound_batches(documents.sparkSession)
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     signed = rows.select("key", _signed(F.col("text"), prefix_depth()).alias("s")).select("key", "s.*").checkpoint()
     usable = signed.where("content is not null and key is not null")
-    texts = usable.groupBy("content").agg(F.min("key").alias("node"), F.count("*").alias("n_copies"), F.first("trees").alias("trees"))
-    prefixes = texts.select("node", F.posexplode("trees").alias("tree", "prefix"))
+    texts = usable.groupBy("content").agg(F.min("key").alias("first_key"), F.count("*").alias("n_copies"), F.first("trees").alias("trees"))
+    prefixes = texts.select(F.col("content").alias("node"), F.posexplode("trees").alias("tree", "prefix"))
     shared = prefixes.groupBy("tree", "prefix").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = components(prefixes.join(shared, ["tree", "prefix"]).select(F.col("node").alias("a"), "b").where("a <> b"))
     sizes = groups.groupBy("root").agg(F.count("*").alias("n"))
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<content:bigint,shingles:binary>")
     def shingles(texts: pa.Array) -> pa.Array:
-        parts = []
+        parts, kinds = [], [("content", pa.int64()), ("shingles", pa.binary())]
         for block in text_blocks(texts):
-            values, bounds, _ = _shingles(block)
+            values, bounds, contents = _shingles(block)
             sets = [np.unique(values[a:b]) for a, b in zip(bounds, bounds[1:])]
-            parts.append(packed(np.concatenate(sets), np.cumsum([0, *map(len, sets)])))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
-
-    candidates = rows.join(groups.join(sizes, "root"), F.col("key") == F.col("node")).dropDuplicates(["node"])
-    links = _links(candidates.select("node", "root", "n", shingles("text").alias("shingles"))).checkpoint()
+            columns = [pa.array(contents.view(np.int64)), packed(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))]
+            parts.append(pa.StructArray.from_arrays(columns, ["content", "shingles"]))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(kinds))
+
+    # A key may stand for several texts, so the one that is meant is known by its content.
+    wanted = groups.join(sizes, "root").join(texts.select(F.col("content").alias("node"), "first_key"), "node")
+    candidates = rows.join(wanted, F.col("key") == F.col("first_key")).select("node", "root", "n", shingles("text").alias("found"))
+    candidates = candidates.where(F.col("found.content") == F.col("node")).dropDuplicates(["node"])
+    links = _links(candidates.select("node", "root", "n", F.col("found.shingles").alias("shingles"))).checkpoint()
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
-    named = texts.drop("trees").join(counts, "node", "left").join(classes.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
-    named = named.select("content", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "node").alias("class_id"))
+    named = texts.drop("trees").join(counts, F.col("content") == F.col("node"), "left").drop("node")
+    named = named.join(classes, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
+    leads = named.groupBy("root").agg(F.min(F.struct("first_key", "content")).alias("lead"))
+    named = named.join(leads, "root").select(
+        "content", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.col("lead.first_key").alias("class_id"), F.col("lead.content").alias("lead")
+    )
+    return signed.select("key", "content"), named
+
+
+def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``key``, ``class_id`` (the smallest key of its group), ``n_links`` and ``n_copies``.
+
+    ``n_links`` counts the different texts that are similar to the document's, ``n_copies`` the rows with the same
+    words, itself included. Keys are integers. Texts that are NULL or have no words are alone, and rows with a NULL
+    key get a NULL class. Different texts under one key are documents of their own.
+    """
+    signed, named = _text_classes(documents, key, text)
     return signed.join(named, "content", "left").select(
         F.col("key").alias(key),
         F.when(F.col("key").isNotNull(), F.coalesce("class_id", "key")).alias("class_id"),
@@ -222,8 +239,27 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     )
 
 
+def _content(text: Column) -> Column:
+    """Hash of a text's words, 0 if it has none."""
+
+    @F.arrow_udf("bigint")
+    def content(texts: pa.Array) -> pa.Array:
+        found = [np.where(np.diff(bounds) > 0, contents, 0) for _, bounds, contents in map(_shingles, text_blocks(texts))]
+        return pa.array(np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64))
+
+    return content(text)
+
+
 def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Leave one document of each class, the one with the smallest key; of rows that repeat key and text, one."""
-    classes = near_duplicate_classes(documents, key, text)
-    others = classes.where(F.col("class_id") != F.col(key)).select(F.col(key).alias("_other"))
-    return documents.join(others, F.col(key) == F.col("_other"), "left_anti").dropDuplicates([key, text])
+    """Leave one document of each class, one with its smallest key; of rows that repeat key and text, one.
+
+    Texts without words and rows without a key stay.
+    """
+    _, named = _text_classes(documents, key, text)
+    grouped = named.where("n_copies > 1 or n_links > 0").select(F.col("content").alias("_content"), "class_id", "lead")
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    told = documents.select(row.alias("_row"), _content(F.col(text)).alias("_own"))
+    told = told.join(grouped, F.col("_own") == F.col("_content"), "left")
+    chosen = (F.col("_own") == F.col("lead")) & (F.col(f"_row.{key}") == F.col("class_id"))
+    alone = F.col("_content").isNull() | F.col(f"_row.{key}").isNull()
+    return told.where(alone | chosen).select("_row.*").dropDuplicates([key, text])

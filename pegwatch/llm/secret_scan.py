@@ -10,10 +10,12 @@ random strings among those dismissed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pegwatch.llm.native import let
+from pegwatch.llm.native import let, running
 
 # kind: (pattern, group that holds the secret, its least length), in the order in which equal starts are listed
 SHAPES = {
@@ -21,8 +23,8 @@ SHAPES = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
-# A whole run of these characters with a digit; possessive, so a run is read once.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+"
+# A whole run of these characters; possessive, so a run is read once.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 RANDOM = "random"
 LEAST_RANDOM = 20  # characters of a string that is judged by its randomness
 SPANS = "array<struct<start:int,rank:int,stop:int,kind:string,value:string>>"
@@ -35,6 +37,7 @@ ALPHABETS = {
     r"^[A-Z2-7]+$": CAPITALS + "234567",
     r"^[0-9A-Z]+$": DIGITS + CAPITALS,
     r"^[0-9a-z]+$": DIGITS + SMALL,
+    r"^[A-Za-z]+$": CAPITALS + SMALL,
     r"^[0-9A-Za-z]+$": DIGITS + CAPITALS + SMALL,
     r"^": DIGITS + CAPITALS + SMALL + "+/_-",
 }
@@ -42,23 +45,16 @@ ALPHABETS = {
 
 def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """Leftmost matches whose secret is long enough, with places in code points."""
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["before"])
-        stop = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), F.lit(kind).alias("kind"), part["value"].alias("value")
-        )
-        longer = F.concat(state["spans"], F.array(span)).cast(SPANS)
-        spans = F.when(F.length(part["value"]) >= least, longer).otherwise(state["spans"])
-        return F.struct(stop.alias("at"), spans.alias("spans"))
 
     def placed(matches: Column) -> Column:
-        parts = F.arrays_zip(
-            F.split(text, pattern, -1).alias("before"), matches.alias("match"), F.regexp_extract_all(text, F.lit(pattern), group).alias("value")
-        )
-        return F.when(F.size(matches) > 0, F.aggregate(parts, empty, add, lambda state: state["spans"]))
+        before = F.transform(F.split(text, pattern, -1), lambda part: F.length(part))
+        sizes = F.transform(F.arrays_zip(before.alias("before"), matches.alias("match")), lambda part: part["before"] + F.coalesce(F.length(part["match"]), F.lit(0)))
+        parts = F.arrays_zip(matches.alias("match"), F.regexp_extract_all(text, F.lit(pattern), group).alias("value"), running(sizes, lambda a, b: a + b).alias("stop"))
+        spans = F.transform(F.filter(parts, lambda part: F.length(part["value"]) >= least), lambda part: F.struct(
+            (part["stop"] - F.length(part["match"])).alias("start"), F.lit(rank).alias("rank"), part["stop"].alias("stop"),
+            F.lit(kind).alias("kind"), part["value"].alias("value"),
+        ))
+        return F.when(F.size(matches) > 0, spans.cast(SPANS))
 
     found = let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
     return F.coalesce(found, F.array().cast(SPANS))
@@ -89,11 +85,14 @@ def randomness(value: Column) -> Column:
         runs = 1 + F.size(F.filter(pairs, lambda p: (p["a"] >= k / 2) != (p["b"] >= k / 2))).cast("double")
         mean_runs = 2 * high * (n - high) / n + 1
         spread = F.greatest((mean_runs - 1) * (mean_runs - 2) / (n - 1), F.lit(1e-9))
-        mean = total(F.transform(codes, lambda c: c.cast("double"))) / n
-        variance = F.greatest(total(F.transform(codes, lambda c: F.pow(c - mean, 2.0))), F.lit(1e-9))
-        serial = total(F.transform(pairs, lambda p: (p["a"] - mean) * (p["b"] - mean))) / variance * F.sqrt(n)
-        chances = [_tail(uneven), 2 * _tail(F.abs(runs - mean_runs) / F.sqrt(spread)), 2 * _tail(F.abs(serial))]
-        return F.least(F.lit(1.0), 3 * F.least(*chances))
+
+        def chance(mean: Column) -> Column:
+            variance = F.greatest(total(F.transform(codes, lambda c: F.pow(c - mean, 2.0))), F.lit(1e-9))
+            serial = total(F.transform(pairs, lambda p: (p["a"] - mean) * (p["b"] - mean))) / variance * F.sqrt(n)
+            chances = [_tail(uneven), 2 * _tail(F.abs(runs - mean_runs) / F.sqrt(spread)), 2 * _tail(F.abs(serial))]
+            return F.least(F.lit(1.0), 3 * F.least(*chances))
+
+        return let(total(F.transform(codes, lambda c: c.cast("double"))) / n, chance)
 
     return let(
         alphabet, lambda signs: let(F.transform(F.split(value, "(?!^)"), lambda c: F.instr(signs, c) - 1), lambda codes: battery(signs, codes))
@@ -109,46 +108,59 @@ def _undismissed(candidates: Column) -> Column:
     def judge(scored: Column) -> Column:
         m = F.size(scored)
         mean = F.aggregate(scored, F.lit(0.0), lambda a, s: a + F.length(s["span"]["value"])) / m
-        passing = F.transform(scored, lambda s, i: F.when(s["weighed"] * mean <= (i + 1) * FALSE_DISMISSALS / m, s["weighed"]))
+        passing = let(mean, lambda mean: F.transform(scored, lambda s, i: F.when(s["weighed"] * mean <= (i + 1) * FALSE_DISMISSALS / m, s["weighed"])))
         limit = F.coalesce(F.array_max(passing), F.lit(-1.0))
         return let(limit, lambda limit: F.transform(F.filter(scored, lambda s: s["weighed"] > limit), lambda s: s["span"]))
 
     return F.when(F.size(candidates) > 0, let(F.array_sort(scored), judge)).otherwise(candidates)
 
 
-def _beyond(candidate: Column, known: Column) -> Column:
-    """The part of a candidate beyond known shapes that begin no later, or all of it if that part is too short to judge."""
-    reach = F.array_max(F.transform(F.filter(known, lambda k: k["start"] <= candidate["start"]), lambda k: k["stop"]))
-    left = candidate["stop"] - reach
-    part = F.struct(
-        reach.alias("start"), candidate["rank"].alias("rank"), candidate["stop"].alias("stop"), candidate["kind"].alias("kind"),
-        F.right(candidate["value"], left).alias("value"),
-    )
-    return F.when((reach > candidate["start"]) & (left >= LEAST_RANDOM), part).otherwise(candidate)
+def _reaches(spans: Column, counted: Callable[[Column], Column]) -> Column:
+    """For each of the sorted spans, how far the counted ones up to it reach."""
+    return running(F.transform(spans, lambda s: F.when(counted(s), s["stop"]).otherwise(0)), lambda a, b: F.greatest(a, b))
+
+
+def _beyond(spans: Column) -> Column:
+    """The random strings among sorted spans: the part beyond known shapes that begin no later, or all if that is too short."""
+
+    def part(span: Column, reach: Column) -> Column:
+        left = span["stop"] - reach
+        rest = F.struct(
+            reach.alias("start"), span["rank"].alias("rank"), span["stop"].alias("stop"), span["kind"].alias("kind"),
+            F.right(span["value"], left).alias("value"),
+        )
+        return F.when((reach > span["start"]) & (left >= LEAST_RANDOM), rest).otherwise(span)
+
+    def judged(reaches: Column) -> Column:
+        return F.filter(F.transform(spans, lambda s, i: part(s, reaches[i])), lambda s: s["kind"] == RANDOM)
+
+    return let(_reaches(spans, lambda s: s["kind"] != RANDOM), judged)
 
 
 def _uncovered(spans: Column) -> Column:
     """Leave out random strings that earlier spans cover to their end; known shapes all stay."""
-    empty = F.struct(F.lit(0).alias("reach"), F.array().cast(SPANS).alias("kept"))
 
-    def add(state: Column, span: Column) -> Column:
-        both = F.struct(
-            F.greatest(state["reach"], span["stop"]).alias("reach"), F.concat(state["kept"], F.array(span)).cast(SPANS).alias("kept")
-        )
-        return F.when((span["kind"] != RANDOM) | (span["stop"] > state["reach"]), both).otherwise(state)
+    def kept(reaches: Column) -> Column:
+        return F.filter(spans, lambda s, i: (s["kind"] != RANDOM) | (i == 0) | (s["stop"] > reaches[F.greatest(i - 1, F.lit(0))]))
+
+    return let(_reaches(spans, lambda s: F.lit(True)), kept)
+
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, empty, add, lambda state: state["kept"])).otherwise(spans)
+def _plausible(value: Column) -> Column:
+    """Letters with digits, or capitals and small letters in a mix that names do not have."""
+    capitals = F.length(F.regexp_replace(value, "[^A-Z]", "")) / F.length(value)
+    known = value.rlike("^([0-9a-f]{16,}|AKIA[A-Z0-9]{14,})$")
+    return value.rlike("[A-Za-z]") & ~known & (value.rlike("[0-9]") | value.rlike("^[A-Za-z]+$") & capitals.between(0.25, 0.75))
 
 
 def secret_spans(text: Column) -> Column:
     """Spans by start with ``kind``, ``start`` and ``stop`` in code points, and ``value``. NULL texts hold none."""
     source = F.coalesce(text, F.lit(""))
     known = [_spans(source, kind, rank, *shape) for rank, (kind, shape) in enumerate(SHAPES.items())]
-    others = _spans(source, RANDOM, len(SHAPES), CANDIDATE, 0, LEAST_RANDOM)
-    others = F.filter(others, lambda s: s["value"].rlike("[A-Za-z]") & ~s["value"].rlike("^([0-9a-f]{16,}|AKIA[A-Z0-9]{14,})$"))
+    others = F.filter(_spans(source, RANDOM, len(SHAPES), CANDIDATE, 0, LEAST_RANDOM), lambda s: _plausible(s["value"]))
 
     def joined(known: Column) -> Column:
-        judged = let(F.transform(others, lambda s: _beyond(s, known)), _undismissed)
+        judged = let(let(F.array_sort(F.concat(known, others)), _beyond), _undismissed)
         return let(F.array_sort(F.concat(known, judged)), _uncovered)
 
     return let(F.concat(*known), joined)

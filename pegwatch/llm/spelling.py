@@ -162,7 +162,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     roles = F.flatten(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.array(
         F.struct(F.lit(False).alias("searched"), F.col("part").alias("i"), k.alias("j")),
         F.struct(F.lit(True).alias("searched"), k.alias("i"), F.col("part").alias("j")),
-    )))
+    )))
     dealt = placed.join(sizes, ["reverse", "shared"]).withColumn("part", F.pmod(F.xxhash64("word"), "parts").cast("int"))
     dealt = dealt.withColumn("role", F.explode(roles)).select("reverse", "shared", "parts", "word", "n", "role.*")
     alone = F.xxhash64("reverse", "shared", "i", "j")

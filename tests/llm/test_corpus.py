@@ -124,6 +124,12 @@ def test_held_out_languages_are_told(spark, data_dir):
     model = languages.fit_languages(documents.where(~held_out))
     right = documents.where(held_out).select((languages.predicted(F.col("text"), model)["language"] == F.col("lang")).cast("int").alias("x"))
     assert right.agg(F.avg("x")).first()[0] > 0.98
+    few = documents.select(F.substring("text", 1, 12).alias("text")).where("text <> ''").limit(200).coalesce(1)
+    told = few.select("text", languages.predicted(F.col("text"), model).alias("p"))
+    together = {r.text: r.p for r in told.collect()}
+    alone = {r.text: r.p for r in few.repartition(97).select("text", languages.predicted(F.col("text"), model).alias("p")).collect()}
+    assert together.keys() == alone.keys()
+    assert all(p.language == alone[t].language and abs(p.score - alone[t].score) < 1e-4 for t, p in together.items())
     odd = spark.createDataFrame([(None,), ("",), ("12 !? 34",), ("Z" * 9,)], "text string")
     out = odd.select(languages.predicted(F.col("text"), model).alias("p")).collect()
     assert [r.p.language for r in out[:3]] == ["und"] * 3 and out[3].p.language != "und" and all(0 <= r.p.score <= 1 for r in out)
