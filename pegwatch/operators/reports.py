@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pegwatch.functions.scalar import format_fixed, format_time, status_label, to_datetime
 from pegwatch.operators.health import exclude_tokens, for_token
 from pegwatch.operators.ordering import newest_first, newest_key, number_rows, oldest_first, top_n
+from pegwatch.operators.sizing import broadcast_if_small
 from pegwatch.session import ensure_checkpoint_dir
 
 DEFAULT_EXCLUDED = ("DAI",)
@@ -325,18 +326,44 @@ def format_times(ticks: DataFrame) -> DataFrame:
     return ticks.select("timestamp").distinct().select("timestamp", format_time("timestamp").alias("time_text"))
 
 
-def current_cards(health: DataFrame, zscores: DataFrame) -> DataFrame:
+def newest_scores(health: DataFrame) -> DataFrame:
+    """The newest scored row of every token in the population model, without scoring the history.
+
+    The frame of a token's newest tick is its last 24 hours, so one aggregate over these gives the row. Only tokens
+    whose newest tick is alone in its frame, and thus not scored, are scored as a whole.
+    """
+    from pegwatch.operators.rolling import SPAN_SECONDS, stddev_pop_expr, zscore, zscore_population, zscore_status
+
+    columns = ["zscore", "rolling_mean_24h", "rolling_stddev_24h", "zscore_status"]
+    last = health.groupBy(F.col("token").alias("_token")).agg(F.max("timestamp").alias("_last"))
+    same = F.col("token").eqNullSafe(F.col("_token")) & (F.col("timestamp") >= F.col("_last") - F.lit(SPAN_SECONDS))
+    d = F.col("deviation_from_peg")
+    frames = health.join(broadcast_if_small(last), same).groupBy("token").agg(
+        F.count("*").alias("_rows"),
+        F.count(d).alias("_n"),
+        F.avg(d).alias("rolling_mean_24h"),
+        F.when(F.min(d) == F.max(d), F.lit(0.0)).otherwise(F.var_pop(d) * F.count(d)).alias("_m2"),
+        F.max(F.when(F.col("timestamp") == F.col("_last"), d)).alias("deviation_from_peg"),
+    )
+    scored = zscore_status(zscore(frames.withColumn("rolling_stddev_24h", stddev_pop_expr())))
+    alone = scored.where("_rows < 2").select(F.col("token").alias("_token"))
+    rest = zscore_population(health.join(alone, F.col("token").eqNullSafe(F.col("_token")), "left_semi"))
+    return scored.where("_rows >= 2").select("token", *columns).union(newest_per_token(rest, columns))
+
+
+def current_cards(health: DataFrame, zscores: DataFrame | None = None) -> DataFrame:
     """Newest health row and newest scored row of every token, side by side.
 
     Both sides are one row per token; a token without scored rows keeps NULL
-    z-score values.
+    z-score values. Without ``zscores``, only each token's newest tick is scored.
     """
     h = newest_per_token(health, ["timestamp", "price", "deviation_from_peg", "deviation_from_peg_pct", "peg_status"])
-    z = newest_per_token(zscores, ["zscore", "rolling_mean_24h", "rolling_stddev_24h", "zscore_status"])
+    columns = ["zscore", "rolling_mean_24h", "rolling_stddev_24h", "zscore_status"]
+    z = newest_scores(health) if zscores is None else newest_per_token(zscores, columns)
     return h.join(z, "token", "left")
 
 
-def format_metrics(health: DataFrame, zscores: DataFrame) -> DataFrame:
+def format_metrics(health: DataFrame, zscores: DataFrame | None = None) -> DataFrame:
     """Display strings of each token's current metrics."""
     cards = current_cards(health, zscores)
     return cards.select(
@@ -350,7 +377,7 @@ def format_metrics(health: DataFrame, zscores: DataFrame) -> DataFrame:
     )
 
 
-def status_labels(health: DataFrame, zscores: DataFrame) -> DataFrame:
+def status_labels(health: DataFrame, zscores: DataFrame | None = None) -> DataFrame:
     """Title-cased peg and z-score status of each token's newest rows;
     'Unknown' when a token has no scored row."""
     cards = current_cards(health, zscores)
@@ -490,8 +517,6 @@ def depeg_episodes(health: DataFrame, day_seconds: int = 86400) -> DataFrame:
     neither a busy token nor a long history lands in one task. Episodes are
     then one grouped aggregate.
     """
-    from pegwatch.operators.sizing import broadcast_if_small
-
     crit = F.col("peg_status") == F.lit("critical")
     secs = health.where(F.col("price").isNotNull()).groupBy("token", "timestamp").agg(
         F.max(crit).alias("_crit"),

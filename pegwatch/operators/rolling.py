@@ -65,7 +65,8 @@ def _frame_stats_plain(
     )
 
 
-def _per_second(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def second_sums(df: DataFrame, key: str = "token", time: str = "timestamp", value: str = "deviation_from_peg") -> DataFrame:
+    """Mergeable sums per (token, second): rows, values, their mean, squares about it, smallest and largest."""
     v = F.col(value)
     return df.groupBy(key, time).agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -77,21 +78,49 @@ def _per_second(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
     )
 
 
+def merged_sums(sums: DataFrame, key: str = "token", time: str = "timestamp") -> DataFrame:
+    """One row per (token, second) from the ``second_sums`` of several loads.
+
+    Means and squares are merged pair by pair and never subtracted, as large values would then hide small ones.
+    """
+    parts = F.array_sort(F.collect_list(F.when(F.col("_cnt") > 0, F.struct("_cnt", "_mu", "_sq"))))
+
+    def merge(a: Column, b: Column) -> Column:
+        n, apart = a["_cnt"] + b["_cnt"], b["_mu"] - a["_mu"]
+        return F.struct(
+            n.alias("_cnt"),
+            (a["_mu"] + apart * b["_cnt"] / n).alias("_mu"),
+            (a["_sq"] + b["_sq"] + apart * apart * a["_cnt"] * b["_cnt"] / n).alias("_sq"),
+        )
+
+    merged = sums.groupBy(key, time).agg(
+        F.sum("_rows").alias("_rows"), parts.alias("_parts"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")
+    )
+    rest = F.slice("_parts", F.lit(2), F.greatest(F.size("_parts") - 1, F.lit(0)))
+    total = F.when(F.size("_parts") > 0, F.aggregate(rest, F.col("_parts")[0], merge))
+    return merged.withColumn("_total", total).select(
+        key, time, "_rows", F.coalesce("_total._cnt", F.lit(0)).alias("_cnt"), "_total._mu", "_total._sq", "_lo", "_hi"
+    )
+
+
 def second_stats(
     df: DataFrame,
     value: str = "deviation_from_peg",
     key: str = "token",
     time: str = "timestamp",
     span: int = SPAN_SECONDS,
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     """Frame statistics per (token, second), before they are joined back.
 
+    ``sums`` gives the ``second_sums`` of the ticks, if they are known.
+
     Columns: ``key``, ``time``, ``observations_24h``, ``_n``,
     ``rolling_mean_24h``, ``_m2`` and the second's own smallest and largest
     value ``_lo`` / ``_hi``. At most one row per token and second of history.
     """
     t = F.col(time)
-    seconds = _per_second(df, key, time, value)
+    seconds = second_sums(df, key, time, value) if sums is None else sums
 
     # ``_at`` is the second itself in its own block; as context in the next
     # block it is the last second whose frame still holds it.
@@ -314,13 +343,15 @@ def zscore_population(
     return min_observations(scored, min_observations_24h).select(*ZSCORE_POPULATION_COLUMNS)
 
 
-def zscore_sample(ticks: DataFrame, span: int = SPAN_SECONDS, method: str = "prefix") -> DataFrame:
+def zscore_sample(
+    ticks: DataFrame, span: int = SPAN_SECONDS, method: str = "prefix", stats: DataFrame | None = None
+) -> DataFrame:
     """Sample z-score model used by the loaders.
 
     z = (deviation - mean) / stddev_samp when the stddev is positive (NULL for a
     NULL deviation), else 0. Every tick is kept, whatever its frame size.
     """
-    s = frame_stats(_with_deviation(ticks), span=span, method=method)
+    s = frame_stats(_with_deviation(ticks), span=span, method=method, stats=stats)
     scored = zscore_status(zscore(s.withColumn("rolling_stddev_24h", stddev_samp_expr()), fallback=0.0))
     return scored.select(*ZSCORE_SAMPLE_COLUMNS)
 

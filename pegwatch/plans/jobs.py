@@ -10,9 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
 from pegwatch.functions.decode import decode_rounds
 from pegwatch.operators.health import peg_health
@@ -25,10 +23,19 @@ from pegwatch.operators.ingest import (
     sort_snapshot,
 )
 from pegwatch.operators.rolling import SPAN_SECONDS, zscore_population, zscore_sample
-from pegwatch.operators.summary import snapshot_summary, store_counts
-from pegwatch.schemas import SNAPSHOTS_SCHEMA, TICKS_SCHEMA, ZSCORE_POPULATION_COLUMNS, ZSCORE_SAMPLE_COLUMNS
+from pegwatch.operators.summary import snapshot_summary
+from pegwatch.schemas import (
+    SNAPSHOTS_SCHEMA,
+    TICKS_SCHEMA,
+    ZSCORE_POPULATION_COLUMNS,
+    ZSCORE_POPULATION_SCHEMA,
+    ZSCORE_SAMPLE_COLUMNS,
+    ZSCORE_SAMPLE_SCHEMA,
+)
+from pegwatch.sources import loads
 from pegwatch.sources.store import (
     append_ticks,
+    holds_ticks,
     init_store,
     new_load_id,
     publish_health_view,
@@ -36,40 +43,11 @@ from pegwatch.sources.store import (
     read_store,
     read_table_version,
     seed_store,
-    stored_columns,
     utc_now,
     write_csv_run,
     write_table_version,
 )
 
-ZSCORE_POPULATION_SCHEMA = T.StructType(
-    [
-        T.StructField("token", T.StringType()),
-        T.StructField("timestamp", T.LongType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("deviation_from_peg", T.DoubleType()),
-        T.StructField("rolling_mean_24h", T.DoubleType()),
-        T.StructField("rolling_stddev_24h", T.DoubleType()),
-        T.StructField("observations_24h", T.LongType()),
-        T.StructField("zscore", T.DoubleType()),
-        T.StructField("zscore_status", T.StringType()),
-    ]
-)
-
-ZSCORE_SAMPLE_SCHEMA = T.StructType(
-    [
-        T.StructField("timestamp", T.LongType()),
-        T.StructField("token", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("deviation_from_peg", T.DoubleType()),
-        T.StructField("rolling_mean_24h", T.DoubleType()),
-        T.StructField("rolling_stddev_24h", T.DoubleType()),
-        T.StructField("zscore", T.DoubleType()),
-        T.StructField("zscore_status", T.StringType()),
-    ]
-)
-
-
 @dataclass
 class LoadResult:
     """Outcome of one load into the tick store."""
@@ -85,15 +63,12 @@ def load_ticks(
 ) -> LoadResult:
     """Append tick rows to the store and count them while writing.
 
-    The count comes from an ``Observation`` on the write itself, so the rows
-    are read once.
+    The count comes from what the store notes about the finished load, so the
+    rows are read once.
     """
     when = loaded_at or utc_now()
-    lid = new_load_id(prefix)
-    obs = Observation(f"load_{lid.replace('-', '_')}")
-    observed = ticks.observe(obs, F.count(F.lit(1)).alias("rows"))
-    append_ticks(observed, store, loaded_at=when, load_id=lid)
-    rows = int(obs.get.get("rows", 0))
+    lid = append_ticks(ticks, store, loaded_at=when, load_id=new_load_id(prefix))
+    rows = loads.rows_loaded(ticks.sparkSession, store.rstrip("/"), lid) or 0
     return LoadResult(lid, rows, "success" if rows > 0 else "empty", when)
 
 
@@ -106,8 +81,8 @@ def daily_price_ingest(
 ) -> LoadResult:
     """One scheduled ingest run: resolve, validate and append every landed
     reading of a watched token. Fails without writing when no reading is
-    valid: an empty load writes no partition, and the row count observed
-    during the write decides the failure, so the readings are read once."""
+    valid: an empty load adds no row, and the count of what it stored decides
+    the failure, so the readings are read once."""
     init_store(rounds.sparkSession, store)
     return _load_or_fail(readings_to_ticks(rounds, feeds, watchlist), store, loaded_at, "daily")
 
@@ -166,7 +141,7 @@ def clean_tick_history(ticks: DataFrame, store: str, quarantine: str) -> CleanRe
     The store read from stays as it is; readers switch to the new one once
     this returns. Counts are read from the written tables."""
     spark = ticks.sparkSession
-    if stored_columns(spark, store) is not None:
+    if holds_ticks(spark, store):
         raise ValueError(f"{store} already holds a table; name a new folder for the cleaned history")
     init_store(spark, store)
     seed_store(clean_ticks(ticks), store, load_id="clean")
@@ -216,8 +191,7 @@ def snapshot_load_and_refresh(
     publish_health_view(spark, store, view_name)
     stored = read_store(spark, store)
     version = materialize_zscore(zscore_sample(peg_health(stored), span=span), zscore_location)
-    counts = store_counts(stored).first()
-    return RefreshResult(load, version, int(counts["total_rows"]), int(counts["token_count"]))
+    return RefreshResult(load, version, *loads.load_counts(spark, store.rstrip("/")))
 
 
 def peg_models_build(

@@ -625,6 +625,16 @@ stored AS (
 SELECT "timestamp", token, price, deviation_from_peg, rolling_mean_24h, rolling_stddev_24h, zscore, zscore_status
 FROM zsamp"""
 
+COMPACT_TICK_STORE_SQL = """
+SELECT "timestamp", token, price, deviation_from_1, loaded_at,
+       CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day
+FROM ticks"""
+
+DAILY_SCORE_ROLLUP_SQL = ZPOP_PREFIX + """
+SELECT token, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day, zscore_status,
+       CAST(floor(4 * round(zscore, 9)) AS INTEGER) AS score_bin, count(*) AS ticks, avg(zscore) AS mean_zscore
+FROM zpop GROUP BY ALL"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Expected-result SQL of every query whose result SQL can state exactly.
@@ -697,4 +707,6 @@ def oracle_queries() -> dict[str, str]:
         "clean_tick_history": CLEAN_TICK_HISTORY_SQL,
         "outlier_backtest": OUTLIER_BACKTEST_SQL,
         "continuous_peg_monitor": CONTINUOUS_PEG_MONITOR_SQL,
+        "compact_tick_store": COMPACT_TICK_STORE_SQL,
+        "daily_score_rollup": DAILY_SCORE_ROLLUP_SQL,
     }

@@ -10,8 +10,10 @@ read back. These are the entry points a scheduler or a notebook calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pegwatch.functions.decode import decode_rounds as _decode_rounds
+from pegwatch.functions.scalar import to_datetime
 from pegwatch.operators import backtest as B
 from pegwatch.operators import health as H
 from pegwatch.operators import history as HI
@@ -20,8 +22,10 @@ from pegwatch.operators import reports as RP
 from pegwatch.operators import rolling as RL
 from pegwatch.operators import summary as S
 from pegwatch.plans import jobs as J
-from pegwatch.schemas import SNAPSHOTS_SCHEMA
+from pegwatch.plans import scores as SC
+from pegwatch.schemas import SNAPSHOTS_SCHEMA, TICKS_SCHEMA
 from pegwatch.session import ensure_checkpoint_dir, new_work_dir
+from pegwatch.sources import loads as LD
 from pegwatch.sources import readers as RD
 from pegwatch.sources import store as ST
 from pegwatch.streaming import jobs as SJ
@@ -292,6 +296,37 @@ def clean_tick_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.read_store(spark, f"{work}/ticks")
 
 
+def _by_month_loaded(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The stored ticks as the loads of each month, by the time they were stored (their own where it is missing)."""
+    ticks = _ticks(spark, base_dir)
+    month = F.date_format(F.coalesce("loaded_at", to_datetime("timestamp")), "yyyy-MM")
+    months = sorted(r[0] for r in ticks.select(month).distinct().collect())
+    return {f"load-{m}": ticks.where(month == F.lit(m)) for m in months}
+
+
+def compact_tick_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored ticks with their days, after the files of closed days were merged, before and after a late load."""
+    store = f"{new_work_dir(spark, 'compaction')}/ticks"
+    *earlier, (late, rows) = _by_month_loaded(spark, base_dir).items()
+    for load_id, ticks in earlier:
+        ST.seed_store(ticks, store, load_id)
+    ST.init_store(spark, store)
+    ST.compact_store(spark, store)
+    ST.seed_store(rows, store, late)
+    ST.compact_store(spark, store)
+    return LD.read_loads(spark, store, TICKS_SCHEMA).drop(LD.LOAD)
+
+
+def daily_score_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Z-scores counted by token, day, status and bin, kept up to date while the ticks arrive in several loads."""
+    work = new_work_dir(spark, "score-rollup")
+    for load_id, ticks in _by_month_loaded(spark, base_dir).items():
+        ST.seed_store(ticks, f"{work}/ticks", load_id)
+        days = SC.refresh_scores(spark, f"{work}/ticks", f"{work}/zscores", load_id, variant="population")
+        SC.refresh_rollup(spark, f"{work}/zscores", f"{work}/rollup", load_id, days)
+    return SC.read_rollup(spark, f"{work}/rollup")
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -489,14 +524,12 @@ def format_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def format_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Display strings of each token's current metrics."""
-    health = _health(spark, base_dir)
-    return RP.format_metrics(health, RL.zscore_population(health))
+    return RP.format_metrics(_health(spark, base_dir))
 
 
 def status_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title-cased current peg and z-score status per token."""
-    health = _health(spark, base_dir)
-    return RP.status_labels(health, RL.zscore_population(health))
+    return RP.status_labels(_health(spark, base_dir))
 
 
 def daily_peg_summary(spark: SparkSession, base_dir: str) -> DataFrame:

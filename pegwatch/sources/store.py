@@ -1,21 +1,15 @@
 """The tick store and the tables derived from it.
 
-Layout
-------
-The tick store is a Parquet folder partitioned by ``load_id``: every load
-(a scheduled run, one micro-batch of a stream) writes its own partition.
-Appends use dynamic partition overwrite keyed by that id, so a replayed
-micro-batch replaces its own earlier attempt instead of adding copies, and no
-other load is touched. Rows are never deduplicated or rewritten.
-
-``init_store`` writes an empty Parquet file with the declared schema into a
-first, empty load, so a never-loaded store already has a schema and derived
-views can be queried before any load.
-
-Tables that are replaced as a whole (the z-score table, CSV snapshots) are
-written as a new ``version=...`` / ``run=...`` partition next to the earlier
-ones and read back by picking the newest. Replacing therefore never deletes
-earlier output, and a reader never sees a half-written table.
+The tick store is a table of loads (``sources.loads``): every load (a scheduled run,
+one micro-batch of a stream) has its own folder, parted by UTC day. Rows are never
+deduplicated or changed. A load that has finished is never written again, so a
+replayed micro-batch adds no copies. ``compact_store`` merges the files of closed days.
+
+Tables that are replaced as a whole (the z-score table) are written as a new
+``version=...`` folder and then named in ``finished``; readers take the newest version
+named there, so they never see a half-written table. A CSV snapshot is written aside
+as ``runs/run=...`` first and then copied over ``latest``, the one folder that plain
+CSV readers need.
 """
 
 from __future__ import annotations
@@ -23,16 +17,16 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pegwatch.functions.scalar import ntz_literal
+from pegwatch.operators.health import HEALTHY_BAND, PEG, WARNING_BAND
 from pegwatch.schemas import TICK_COLUMNS, TICKS_SCHEMA
+from pegwatch.sources import loads
 from pegwatch.sources.readers import read_table
 
-LOAD_COLUMN = "load_id"
 # Longest token symbol the store accepts.
 TOKEN_MAX_CHARS = 10
 
@@ -48,14 +42,14 @@ def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
-def stored_columns(spark: SparkSession, location: str) -> list[str] | None:
-    """Columns of the Parquet data at a location, or None when there is none."""
-    try:
-        return spark.read.parquet(location).columns
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+def _is_store(spark: SparkSession, location: str) -> bool:
+    # The first load tells, so the others need not be listed.
+    return loads.stored_columns(spark, f"{location}/loads/{loads.LOAD}=init") is not None
+
+
+def holds_ticks(spark: SparkSession, location: str) -> bool:
+    """Whether a location holds a store or a plain table."""
+    return _is_store(spark, location) or loads.stored_columns(spark, location) is not None
 
 
 def init_store(spark: SparkSession, location: str) -> None:
@@ -64,22 +58,46 @@ def init_store(spark: SparkSession, location: str) -> None:
     A location that already holds ticks, in loads or as a plain table, is left
     exactly as it is; running this twice changes nothing.
     """
-    if stored_columns(spark, location) is not None:
+    location = location.rstrip("/")
+    if holds_ticks(spark, location):
         return
-    empty = spark.createDataFrame([], TICKS_SCHEMA)
-    empty.coalesce(1).write.mode("ignore").parquet(f"{location.rstrip('/')}/{LOAD_COLUMN}=init")
+    # A file without rows, so that views over the store know its columns.
+    empty = spark.createDataFrame([], TICKS_SCHEMA).coalesce(1)
+    empty.write.mode("ignore").parquet(f"{location}/data/{loads.LOAD}=init/{loads.DAY}=1970-01-01")
+    spark.createDataFrame([], loads.ABOUT_SCHEMA).coalesce(1).write.mode("ignore").parquet(f"{location}/loads/{loads.LOAD}=init")
 
 
-def read_store(spark: SparkSession, location: str) -> DataFrame:
-    """Every stored tick in the fixed five-column layout."""
-    return read_table(spark, location, TICKS_SCHEMA).select(*TICK_COLUMNS)
+def read_store(spark: SparkSession, location: str, start: int | None = None, end: int | None = None) -> DataFrame:
+    """Stored ticks in the fixed five-column layout, all or those from second ``start`` to second ``end``.
+
+    With both bounds, only the files of these days are listed and read.
+    """
+    location, t = location.rstrip("/"), F.col("timestamp")
+    if not _is_store(spark, location):
+        rows = read_table(spark, location, TICKS_SCHEMA)
+    else:
+        days = None
+        if start is not None and end is not None:
+            first = loads.day_at(start)
+            days = [first + _dt.timedelta(days=n) for n in range((loads.day_at(end) - first).days + 1)]
+        rows = loads.read_loads(spark, location, TICKS_SCHEMA, days)
+    bounds = [t >= F.lit(start)] * (start is not None) + [t <= F.lit(end)] * (end is not None)
+    for bound in bounds:
+        rows = rows.where(bound)
+    return rows.select(*TICK_COLUMNS)
 
 
 def read_load(spark: SparkSession, location: str, load_id: str) -> DataFrame:
-    """The rows stored by one load (partition pruning on ``load_id``)."""
-    schema = T.StructType(TICKS_SCHEMA.fields + [T.StructField(LOAD_COLUMN, T.StringType())])
-    df = spark.read.schema(schema).parquet(location)
-    return df.where(F.col(LOAD_COLUMN) == F.lit(load_id)).select(*TICK_COLUMNS)
+    """The rows stored by one load."""
+    return loads.read_loads(spark, location.rstrip("/"), TICKS_SCHEMA, load_id=load_id).select(*TICK_COLUMNS)
+
+
+def compact_store(spark: SparkSession, location: str) -> DataFrame:
+    """Merge the files that loads left in every closed day; ticks stay as they are.
+
+    Returns the merged days with their ticks and files before and after. Later loads may still add to any day.
+    """
+    return loads.merge_days(spark, location.rstrip("/"), TICKS_SCHEMA, new_load_id("merge"), ["token", "timestamp"])
 
 
 def check_token_width(df: DataFrame, column: str = "token") -> DataFrame:
@@ -94,22 +112,19 @@ def check_token_width(df: DataFrame, column: str = "token") -> DataFrame:
     )
 
 
-def write_load(df: DataFrame, location: str, load_id: str) -> None:
-    """Write one load's rows as its own partition, replacing only that load.
+def write_load(df: DataFrame, location: str, load_id: str) -> int:
+    """Write one load's rows and return their number; a load that has finished stays as it is.
 
-    Fails when the location holds a plain table, whose rows a partition beside
-    them would hide.
+    Fails when the location holds a plain table, whose rows loads beside them
+    would hide.
     """
-    stored = stored_columns(df.sparkSession, location)
-    if stored is not None and LOAD_COLUMN not in stored:
-        raise ValueError(f"{location} holds a table without loads; seed a new store from it first")
-    rows = check_token_width(df.select(*TICK_COLUMNS)).withColumn(LOAD_COLUMN, F.lit(load_id))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_COLUMN)
-        .parquet(location)
-    )
+    spark, location = df.sparkSession, location.rstrip("/")
+    if not _is_store(spark, location):
+        if loads.stored_columns(spark, location) is not None:
+            raise ValueError(f"{location} holds a table without loads; seed a new store from it first")
+        init_store(spark, location)
+    rows = check_token_width(df.select(*TICK_COLUMNS)).withColumn(loads.DAY, loads.day_of())
+    return loads.write_load(rows, location, load_id)
 
 
 def stamp_load(df: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
@@ -146,76 +161,71 @@ def publish_health_view(spark: SparkSession, location: str, name: str = "peg_hea
     A ``shared`` view is kept in the session catalog, where other sessions find
     it (other applications too, if they share the metastore).
 
-    The view is SQL text over the store's folder, so each query lists the
-    folder again and sees rows appended after the view was created. Columns
-    are cast to the declared types.
+    The view is SQL text over the store's folders, so each query lists them
+    again and sees loads that finished after the view was created. Columns are
+    cast to the declared types.
     """
-    path = location.replace("`", "``")
+    root = location.rstrip("/").replace("`", "``")
+    source = f"parquet.`{root}`"
+    if _is_store(spark, location.rstrip("/")):
+        about = f"parquet.`{root}/loads`"
+        source = f"""parquet.`{root}/data` AS t
+            LEFT SEMI JOIN {about} AS finished ON t.load_id = finished.load_id AND t.day <=> finished.day
+            LEFT ANTI JOIN (SELECT day, explode(replaces) AS load_id FROM {about}) AS merged
+            ON t.load_id = merged.load_id AND t.day <=> merged.day"""
+    apart = f"(CAST(price AS DOUBLE) - {PEG!r}D)"
     spark.sql(
         f"""
         CREATE OR REPLACE {"" if shared else "TEMPORARY"} VIEW `{name}` AS
         SELECT CAST(timestamp AS BIGINT) AS timestamp,
                CAST(token AS STRING) AS token,
                CAST(price AS DOUBLE) AS price,
-               CAST(price AS DOUBLE) - 1.0 AS deviation_from_peg,
-               abs(CAST(price AS DOUBLE) - 1.0) AS abs_deviation_from_peg,
-               (CAST(price AS DOUBLE) - 1.0) * 100.0 AS deviation_from_peg_pct,
-               CASE WHEN abs(CAST(price AS DOUBLE) - 1.0) <= 0.001 THEN 'healthy'
-                    WHEN abs(CAST(price AS DOUBLE) - 1.0) <= 0.005 THEN 'warning'
+               {apart} AS deviation_from_peg,
+               abs({apart}) AS abs_deviation_from_peg,
+               {apart} * 100.0D AS deviation_from_peg_pct,
+               CASE WHEN abs({apart}) <= {HEALTHY_BAND!r}D THEN 'healthy'
+                    WHEN abs({apart}) <= {WARNING_BAND!r}D THEN 'warning'
                     ELSE 'critical' END AS peg_status,
                CAST(loaded_at AS TIMESTAMP_NTZ) AS loaded_at
-        FROM parquet.`{path}`
+        FROM {source}
         """
     )
 
 
-def _newest_partition(spark: SparkSession, location: str, column: str) -> str | None:
-    """Newest value of a partition column, from the file listing alone."""
-    listing = spark.read.format("binaryFile").load(location).select(column)
-    row = listing.agg(F.max(column).alias("newest")).first()
-    return None if row is None else row["newest"]
-
-
 def new_version() -> str:
     """A time-ordered version name for a table written as a whole."""
     return new_load_id("v")
 
 
-def write_table_version(df: DataFrame, location: str, column: str = "version") -> str:
-    """Write ``df`` as a new version of the table at ``location``."""
-    version = new_version()
-    df.write.mode("errorifexists").parquet(f"{location.rstrip('/')}/{column}={version}")
+def write_table_version(df: DataFrame, location: str) -> str:
+    """Write ``df`` as a new version of the table at ``location``; readers see it once it is complete."""
+    version, root = new_version(), location.rstrip("/")
+    df.write.mode("errorifexists").parquet(f"{root}/version={version}")
+    named = df.sparkSession.createDataFrame([(version,)], "version STRING")
+    named.coalesce(1).write.mode("append").parquet(f"{root}/finished")
     return version
 
 
-def read_table_version(
-    spark: SparkSession, location: str, schema: T.StructType, version: str | None = None,
-    column: str = "version",
-) -> DataFrame:
-    """Read one version of a table (the newest by default)."""
-    chosen = version or _newest_partition(spark, location, column)
-    full = T.StructType(schema.fields + [T.StructField(column, T.StringType())])
-    df = spark.read.schema(full).parquet(location)
-    return df.where(F.col(column) == F.lit(chosen)).select(*[f.name for f in schema.fields])
+def read_table_version(spark: SparkSession, location: str, schema: T.StructType, version: str | None = None) -> DataFrame:
+    """Read one version of a table (the newest finished one by default)."""
+    root = location.rstrip("/")
+    chosen = version or spark.read.schema("version STRING").parquet(f"{root}/finished").agg(F.max("version")).first()[0]
+    return spark.read.schema(schema).parquet(f"{root}/version={chosen}")
 
 
 def write_csv_run(df: DataFrame, folder: str) -> str:
-    """Write ``df`` as CSV with a header and no index column, as a new run of
-    ``folder``. The newest run replaces earlier ones for readers."""
-    run = new_version()
-    (
-        df.write.mode("errorifexists")
-        .option("header", "true")
-        .csv(f"{folder.rstrip('/')}/run={run}")
-    )
+    """Write ``df`` as CSV with a header and no index column.
+
+    It is written aside as a run of its own, and then takes the place of what ``latest`` held. If copying it there
+    fails, the run is still whole.
+    """
+    run, root = new_version(), folder.rstrip("/")
+    df.write.mode("errorifexists").option("header", "true").csv(f"{root}/runs/run={run}")
+    read_csv_run(df.sparkSession, root, df.schema, run).write.mode("overwrite").option("header", "true").csv(f"{root}/latest")
     return run
 
 
-def read_csv_run(
-    spark: SparkSession, folder: str, schema: T.StructType, run: str | None = None
-) -> DataFrame:
-    """Read one run of a CSV folder (the newest by default) with its header."""
-    chosen = run or _newest_partition(spark, folder, "run")
-    full = T.StructType(schema.fields + [T.StructField("run", T.StringType())])
-    df = spark.read.schema(full).option("header", "true").csv(folder)
-    return df.where(F.col("run") == F.lit(chosen)).select(*[f.name for f in schema.fields])
+def read_csv_run(spark: SparkSession, folder: str, schema: T.StructType, run: str | None = None) -> DataFrame:
+    """Read the latest snapshot of a CSV folder, or the given run, with its header."""
+    path = f"{folder.rstrip('/')}/" + (f"runs/run={run}" if run else "latest")
+    return spark.read.schema(schema).option("header", "true").csv(path)

@@ -7,24 +7,23 @@ as well as one that is a folder of part files.
 Exactly-once without deleting anything that is not the job's own output:
 
 * Ingest and refresh run in ``foreachBatch``. A micro-batch is written to
-  the tick store as its own load, keyed by the query and batch id, with dynamic
-  partition overwrite, so a replayed batch replaces its own earlier attempt and
-  streams that share a store keep apart.
+  the tick store as its own load, keyed by the query and batch id, so a replayed
+  batch finds its load finished and streams that share a store keep apart.
+  Writing a load lists none of the others.
 * The live health stream uses the file sink, whose commit log makes readers
   see each batch once.
 * Rolling windows are not allowed on a stream, and a late tick changes the
-  scores of the next 24 hours. The refresh therefore rescores, after every
-  batch, each day the batch touched and the day after it, reading the day
-  before as context, and replaces just those day partitions of the z-score
-  table. The table then equals a full rebuild over all stored ticks. No
-  watermark is used: late rows are never dropped.
+  scores of the next 24 hours. The refresh therefore scores, after every batch,
+  the seconds whose frames the batch changed, from stored sums per second
+  (``plans.scores``). The table then equals a full rebuild over all stored
+  ticks. No watermark is used: late rows are never dropped.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -32,19 +31,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pegwatch.functions.scalar import batch_time_ntz, ntz_literal
 from pegwatch.operators.health import peg_health
 from pegwatch.operators.ingest import readings_to_ticks
-from pegwatch.operators.rolling import SPAN_SECONDS, zscore_population, zscore_sample
-from pegwatch.operators.summary import store_counts
+from pegwatch.operators.rolling import SPAN_SECONDS
+from pegwatch.plans.scores import read_scores, refresh_scores, unscored_loads
 from pegwatch.schemas import (
     ROUNDS_SCHEMA,
     TICK_COLUMNS,
     TICKS_SCHEMA,
-    ZSCORE_POPULATION_COLUMNS,
-    ZSCORE_SAMPLE_COLUMNS,
 )
-from pegwatch.sources.store import init_store, publish_health_view, read_load, read_store, stored_columns, write_load
-
-DAY_COLUMN = "day"
-DAY_SECONDS = 86400
+from pegwatch.sources import loads
+from pegwatch.sources.store import init_store, publish_health_view, read_store, write_load
 
 
 def read_stream(
@@ -127,11 +122,7 @@ def _load_readings(batch: DataFrame, batch_id: int, feeds: DataFrame, watchlist:
         return load_id, 0
     ticks = readings_to_ticks(readings, feeds, watchlist)
     loaded = ticks.withColumn("loaded_at", ntz_literal(first[0]["_batch_time"]))
-    # Rows are counted by an observation on the write itself; an empty
-    # batch writes no folder.
-    obs = Observation(f"batch_{batch_id}")
-    write_load(loaded.observe(obs, F.count(F.lit(1)).alias("rows")), store, load_id)
-    return load_id, int(obs.get.get("rows", 0))
+    return load_id, write_load(loaded, store, load_id)
 
 
 def stream_health_view(
@@ -163,80 +154,11 @@ def read_health_sink(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(schema).parquet(sink).select(*HEALTH_COLUMNS)
 
 
-def _day_schema(variant: str) -> T.StructType:
-    from pegwatch.plans.jobs import ZSCORE_POPULATION_SCHEMA, ZSCORE_SAMPLE_SCHEMA
-
-    base = ZSCORE_SAMPLE_SCHEMA if variant == "sample" else ZSCORE_POPULATION_SCHEMA
-    return T.StructType(base.fields + [T.StructField(DAY_COLUMN, T.LongType())])
-
-
 def _stream_load(spark: SparkSession, batch_id: int) -> str:
     """Load id of a micro-batch; the query id stays the same when a stream restarts from its checkpoint."""
     return f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:012d}"
 
 
-def _day(col: str = "timestamp"):
-    return F.floor(F.col(col) / F.lit(DAY_SECONDS)).cast("bigint")
-
-
-def _days_within(span: int) -> int:
-    """How many days back a frame can reach."""
-    return -(-span // DAY_SECONDS)
-
-
-def rescore_days(
-    spark: SparkSession,
-    store: str,
-    zscores: str,
-    days: list[int],
-    span: int = SPAN_SECONDS,
-    variant: str = "sample",
-) -> None:
-    """Rebuild the z-scores (``variant`` 'sample' or 'population') of the
-    given days from the store and replace exactly those day partitions of
-    the z-score table."""
-    if not days:
-        return
-    wanted = sorted(set(days))
-    context = sorted({d - back for d in wanted for back in range(_days_within(span) + 1)})
-    t = F.col("timestamp")
-    stored = read_store(spark, store).where(
-        (t >= F.lit(context[0] * DAY_SECONDS)) & (t < F.lit((context[-1] + 1) * DAY_SECONDS))
-    )
-    subset = stored.where(_day().isin(context))
-    _write_days(subset, zscores, F.col(DAY_COLUMN).isin(wanted), span, variant)
-
-
-def _write_days(ticks: DataFrame, zscores: str, keep: Column, span: int, variant: str) -> None:
-    """Score ``ticks`` and replace the day partitions of the rows to ``keep``."""
-    model = zscore_sample if variant == "sample" else zscore_population
-    columns = ZSCORE_SAMPLE_COLUMNS if variant == "sample" else ZSCORE_POPULATION_COLUMNS
-    scored = model(peg_health(ticks), span=span).withColumn(DAY_COLUMN, _day())
-    # Rebalance by day so each task writes few day folders; adaptive
-    # execution still splits a heavy day and merges light ones.
-    (
-        scored.where(keep)
-        .select(*columns, DAY_COLUMN)
-        .hint("rebalance", DAY_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY_COLUMN)
-        .parquet(zscores)
-    )
-
-
-def _refresh_after(spark: SparkSession, store: str, load_id: str, zscores: str, span: int, variant: str) -> None:
-    """Rescore every day whose frames a load changed.
-
-    The touched days are read back from the load just written (one pruned
-    column), so a micro-batch is neither cached nor read twice.
-    """
-    stored = read_load(spark, store, load_id)
-    days = [r[DAY_COLUMN] for r in stored.select(_day().alias(DAY_COLUMN)).distinct().collect()]
-    touched = {d + ahead for d in days for ahead in range(_days_within(span) + 1)}
-    rescore_days(spark, store, zscores, sorted(touched), span, variant)
-
-
 def stream_zscore_refresh(
     ticks_stream: DataFrame,
     store: str,
@@ -246,21 +168,29 @@ def stream_zscore_refresh(
     span: int = SPAN_SECONDS,
     variant: str = "sample",
 ) -> StreamingQuery:
-    """Append each micro-batch of ticks to the store, then rescore every day
+    """Append each micro-batch of ticks to the store, then score the seconds
     whose 24-hour frames it changed, with the sample (default) or the
-    population model."""
+    population model. Ticks that were stored before the first start are
+    scored then."""
     spark = ticks_stream.sparkSession
     init_store(spark, store)
+    _score_stored(spark, store, zscores, span, variant)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         load_id = _stream_load(batch.sparkSession, batch_id)
         write_load(batch.select(*TICK_COLUMNS), store, load_id)
-        _refresh_after(spark, store, load_id, zscores, span, variant)
+        refresh_scores(spark, store, zscores, load_id, span, variant)
 
     writer = ticks_stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
+def _score_stored(spark: SparkSession, store: str, zscores: str, span: int, variant: str) -> None:
+    """Score the loads that the z-score table lacks."""
+    for load_id in unscored_loads(spark, store, zscores):
+        refresh_scores(spark, store, zscores, load_id, span, variant)
+
+
 def continuous_peg_monitor(
     rounds_stream: DataFrame,
     feeds: DataFrame,
@@ -284,16 +214,14 @@ def continuous_peg_monitor(
     spark = rounds_stream.sparkSession
     init_store(spark, store)
     publish_health_view(spark, store, view_name, shared=True)
-    stored = read_store(spark, store)
-    if stored_columns(spark, zscores) is None or read_zscore_days(spark, zscores).count() != stored.count():
-        _write_days(stored, zscores, F.lit(True), span, "sample")
+    _score_stored(spark, store, zscores, span, "sample")
     reports = log if log is not None else IngestLog()
 
     def monitor(batch: DataFrame, batch_id: int) -> None:
         load_id, rows = _load_readings(batch, batch_id, feeds, watchlist, store)
         if rows:
-            _refresh_after(spark, store, load_id, zscores, span, "sample")
-        counts = store_counts(read_store(spark, store)).first()
+            refresh_scores(spark, store, zscores, load_id, span)
+        counts = loads.load_counts(spark, store.rstrip("/"))
         reports.batches.append(BatchReport(batch_id, rows, "success" if rows else "empty", *counts))
 
     stamped = rounds_stream.withColumn("_batch_time", batch_time_ntz())
@@ -302,9 +230,8 @@ def continuous_peg_monitor(
 
 
 def read_zscore_days(spark: SparkSession, zscores: str, variant: str = "sample") -> DataFrame:
-    """The day-partitioned z-score table kept by ``stream_zscore_refresh``."""
-    columns = ZSCORE_SAMPLE_COLUMNS if variant == "sample" else ZSCORE_POPULATION_COLUMNS
-    return spark.read.schema(_day_schema(variant)).parquet(zscores).select(*columns)
+    """The z-score table kept by ``stream_zscore_refresh``."""
+    return read_scores(spark, zscores, variant)
 
 
 def ticks_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **kw) -> DataFrame:

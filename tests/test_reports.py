@@ -139,15 +139,16 @@ def test_depeg_episodes_span_days_and_polling_gaps(spark):
         ("USDC", day + 5, 0.89),
         ("USDC", 3 * day, 0.95),           # polling gap of two days does not end it
         ("USDC", 3 * day + 1, 1.0),        # healthy: ends the episode
-        ("USDC", 3 * day + 2, None),       # NULL price is critical: a new episode
-        ("USDC", 3 * day + 2, 1.0),        # same second, any critical tick counts
+        ("USDC", 3 * day + 2, None),       # a missing price tells nothing
+        ("USDC", 3 * day + 3, 0.99),       # a new episode
+        ("USDC", 3 * day + 3, 1.0),        # same second, any critical tick counts
         ("USDT", 7, 1.02),
     ]
     got = sorted(tuple(r) for r in RP.depeg_episodes(peg_health(ticks_df(spark, rows))).collect())
     base = T0
     assert [(g[0], g[1] - base, g[2] - base, g[3], g[4], g[5]) for g in got] == [
         ("USDC", day - 10, 3 * day, 2 * day + 10, 3, 3),
-        ("USDC", 3 * day + 2, 3 * day + 2, 0, 1, 2),
+        ("USDC", 3 * day + 3, 3 * day + 3, 0, 1, 2),
         ("USDT", 7, 7, 0, 1, 1),
     ]
     assert got[0][6] == 0.89 and got[0][7] == 0.95
