@@ -19,6 +19,7 @@ from pegwatch.operators.health import peg_health
 from pegwatch.operators.rolling import SPAN_SECONDS, merged_sums, second_stats, second_sums, zscore_population, zscore_sample
 from pegwatch.operators.sizing import broadcast_if_small
 from pegwatch.schemas import TICKS_SCHEMA, ZSCORE_POPULATION_SCHEMA, ZSCORE_SAMPLE_SCHEMA
+from pegwatch.session import ensure_checkpoint_dir
 from pegwatch.sources import loads
 from pegwatch.sources.store import read_load
 
@@ -63,12 +64,15 @@ def refresh_scores(
     Loads are taken one after the other. Taking one again changes nothing.
     """
     store, table, sums = store.rstrip("/"), f"{scores.rstrip('/')}/scores", f"{scores.rstrip('/')}/sums"
+    ensure_checkpoint_dir(spark)
     model, schema = MODELS[variant]
     ticks = peg_health(read_load(spark, store, load_id))
-    loads.write_load(second_sums(ticks).withColumn(loads.DAY, loads.day_of()), sums, load_id)
+    # Rebalancing by day leaves few files for each; adaptive execution still splits a heavy one.
+    loads.write_load(second_sums(ticks).withColumn(loads.DAY, loads.day_of()).hint("rebalance", loads.DAY), sums, load_id)
     own = loads.read_loads(spark, sums, SUMS_SCHEMA, load_id=load_id)
     # Within one day, the changed seconds of a token reach from its first new tick to one span after its last.
     spans = own.groupBy("token", loads.DAY).agg(F.min("timestamp").alias("since"), (F.max("timestamp") + F.lit(span)).alias("until"))
+    spans = spans.checkpoint()
     reach = [tuple(r) for r in spans.groupBy(loads.DAY).agg(F.min("since"), F.max("until")).select("min(since)", "max(until)").collect()]
     if loads.rows_loaded(spark, table, load_id) is not None:
         return sorted(d for d in _days(reach) if d in {r[loads.DAY] for r in loads.current_loads(spark, table)})
@@ -84,7 +88,7 @@ def refresh_scores(
     if revised:
         kept = _within(loads.read_loads(spark, table, schema, revised), spans, "left_anti").drop(loads.LOAD)
         scored = scored.unionByName(kept)
-    loads.replace_days(scored, table, load_id, revised)
+    loads.replace_days(scored.hint("rebalance", loads.DAY), table, load_id, revised)
     return sorted(r[loads.DAY] for r in loads.current_loads(spark, table) if r[loads.LOAD] == load_id)
 
 

@@ -12,6 +12,7 @@ them any more.
 from __future__ import annotations
 
 import datetime as _dt
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -59,13 +60,16 @@ def about(spark: SparkSession, location: str, load_id: str | None = None) -> Dat
     return spark.read.schema(f"{ABOUT_SCHEMA}, {LOAD} STRING").option("basePath", f"{location}/loads").parquet(path)
 
 
-def current_loads(spark: SparkSession, location: str) -> list[Row]:
-    """What is known about each load and day that no later load replaced."""
-    found = about(spark, location).collect()
+def _current(found: list[Row]) -> list[Row]:
     replaced = {(r[DAY], load) for r in found for load in r["replaces"]}
     return [r for r in found if (r[DAY], r[LOAD]) not in replaced]
 
 
+def current_loads(spark: SparkSession, location: str) -> list[Row]:
+    """What is known about each load and day that no later load replaced."""
+    return _current(about(spark, location).collect())
+
+
 def load_counts(spark: SparkSession, location: str) -> tuple[int, int]:
     """Stored rows and distinct tokens, without reading any row."""
     current = current_loads(spark, location)
@@ -95,9 +99,13 @@ def read_loads(
     """
     if load_id:
         return _scan(spark, location, schema, [f"{location}/data/{LOAD}={load_id}"] if rows_loaded(spark, location, load_id) else [])
+    found = [r for r in about(spark, location).collect() if r["ticks"] or r["replaces"]]
     wanted = None if days is None else set(days)
-    current = [r for r in current_loads(spark, location) if r["ticks"] and (wanted is None or r[DAY] in wanted)]
-    return _scan(spark, location, schema, [f"{location}/data/{LOAD}={r[LOAD]}/{DAY}={r[DAY] or NO_DAY}" for r in current])
+    current = [r for r in _current(found) if r["ticks"] and (wanted is None or r[DAY] in wanted)]
+    own, used = (Counter(r[LOAD] for r in rows if r["ticks"]) for rows in (found, current))
+    # A load that is wanted whole is one folder to list.
+    folders = {f"{location}/data/{LOAD}={r[LOAD]}" + ("" if own[r[LOAD]] == used[r[LOAD]] else f"/{DAY}={r[DAY] or NO_DAY}") for r in current}
+    return _scan(spark, location, schema, sorted(folders))
 
 
 def write_load(rows: DataFrame, location: str, load_id: str, replaces: dict[_dt.date, list[str]] | None = None) -> int:

@@ -58,7 +58,7 @@ def test_a_merge_that_changes_rows_is_not_published(spark, scratch, monkeypatch)
 
     def scan(spark, location, schema, folders):
         found = real(spark, location, schema, folders)
-        return found.withColumn("price", F.lit(1.0)) if "merge" in folders[0] else found
+        return found.withColumn("price", F.lit(1.0)) if "load_id=merge" in folders[0] else found
 
     monkeypatch.setattr(LD, "_scan", scan)
     with pytest.raises(RuntimeError, match="stayed as it was"):
