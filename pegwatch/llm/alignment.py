@@ -25,7 +25,8 @@ from pegwatch.operators.sizing import broadcast_if_small
 from pegwatch.session import new_work_dir
 
 BLOCK_BYTES = 1 << 18
-CACHED_WORDS = 250_000  # words whose ids a worker remembers; a full cache starts anew
+CACHED_WORDS = 600_000  # words whose ids a worker remembers; a full cache starts anew
+CACHED_BYTES = 12 << 20  # the same for the pieces of the byte-level vocabulary
 BROADCAST_PAIRS = 1_000_000  # id pairs sent to all executors at most; a longer list is shuffled
 RESULT = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups:string,pairs:array<bigint>,times:array<int>>"
 
@@ -54,7 +55,7 @@ class ByteLevel(_Tokens):
         for token, i in ranks.items():
             tokens[i] = token
         super().__init__(tokens)
-        self.pieces = PieceIds({token: i for token, i in ranks.items() if not token.startswith(b"<|")})
+        self.pieces = PieceIds({token: i for token, i in ranks.items() if not token.startswith(b"<|")}, CACHED_BYTES)
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the bounds of each text."""
