@@ -25,16 +25,16 @@ CACHED_BYTES = 4 << 20  # of pieces and ids that a worker remembers, besides the
 class PieceIds(dict):
     """Packed token ids by piece, merged when first asked for."""
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = CACHED_BYTES):
+    def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         # The library joins byte pairs by rank; its own split is off, as every text it gets is one piece.
-        self.bytes, self.limit = 0, limit
+        self.bytes = 0
         self.merge = tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, piece: bytes) -> bytes:
         ids = np.array(self.merge(piece.decode()), "<u4").tobytes()
         if len(piece) <= 100:
-            if self.bytes >= self.limit:
+            if self.bytes >= CACHED_BYTES:
                 self.clear()
                 self.bytes = 0
             self.bytes += len(piece) + len(ids)
