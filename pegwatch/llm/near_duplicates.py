@@ -1,9 +1,13 @@
 """Group documents whose word 5-grams overlap: all pairs with a Jaccard similarity of 0.8 or more.
 
 Copies with the same words collapse first. A forest of prefix tries over MinHash
-signatures then finds candidates, groups of candidates are compared exactly in
-blocks, and links join documents into classes. No step lists the pairs of a
-group: blocks report a number of links per document and a tree that spans them.
+signatures then finds texts that may be similar: each trie is a column of labels
+whose order is that of its leaves, and a text meets those under the same prefix.
+Prefixes start at full length where a place is crowded, and are shortened there
+only until the text's trees together reach the target recall. Texts that meet are
+screened by their whole signatures, so a common footer alone joins nobody, and
+what is left is compared exactly in blocks. No step lists the pairs of a group:
+blocks report a number of links per document and a tree that spans them.
 """
 
 from __future__ import annotations
@@ -19,17 +23,20 @@ from pegwatch.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TREES = 20
-DEEPEST = 12
+LEVELS = 8  # of a trie; a label has one byte of a MinHash value for each, the first level in its highest byte
+SHORT = 5  # levels of the shortest prefix
 RECALL = 0.999  # of pairs at exactly the least similarity; closer pairs are found more surely
+CROWD = 200  # texts under a short prefix from which longer ones are tried
+LIKELY = 0.64  # share of equal signature bytes below which no pair is compared; 5 standard deviations under SIMILARITY
 BLOCK = 1000  # documents of one group that are compared with as many others at once
+SCREEN_BLOCK = 8000  # the same for signatures
+TASK_TEXTS = 2000  # texts whose small groups share a task
 
 
-def prefix_depth(similarity: float = SIMILARITY, trees: int = TREES, recall: float = RECALL) -> int:
-    """Levels of a trie that two signatures must share: shortened from the deepest until enough pairs would meet."""
-    depth = DEEPEST
-    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
-        depth -= 1
-    return depth
+def short_trees(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+    """In how many trees a text must be searched by its short prefix, if whole labels serve in the others."""
+    missed_short, missed_long = 1 - similarity**SHORT, 1 - similarity**LEVELS
+    return next((n for n in range(TREES) if missed_short**n * missed_long ** (TREES - n) <= 1 - recall), TREES)
 
 
 def _shingles(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,32 +60,102 @@ def _shingles(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values[order], np.searchsorted(owner[order], np.arange(len(firsts))), contents
 
 
-def _signed(text: Column, depth: int) -> Column:
-    """Struct of ``content`` (NULL for texts without words) and ``trees``, the hash of each trie's prefix."""
+def _signed(text: Column) -> Column:
+    """Struct of ``content`` (NULL for texts without words) and ``trees``, the label in each trie."""
 
     @F.arrow_udf("struct<content:bigint,trees:array<bigint>>")
     def sign(texts: pa.Array) -> pa.Array:
-        seeds = np.random.default_rng(11).integers(1, 2**63, (2, TREES * depth), np.uint64)
-        contents, prefixes = [np.zeros(0, np.uint64)], [np.zeros((0, TREES), np.uint64)]
+        seeds = np.random.default_rng(11).integers(1, 2**63, (2, TREES * LEVELS), np.uint64)
+        contents, labels = [np.zeros(0, np.uint64)], [np.zeros((0, TREES), np.uint64)]
         for block in text_blocks(texts):
             values, bounds, content = _shingles(block)
             full = np.flatnonzero(np.diff(bounds))
             own = np.zeros((len(content), TREES), np.uint64)
-            for tree in range(TREES if len(full) else 0):
-                for level in range(depth):
-                    a, b = seeds[:, tree * depth + level]
-                    least = np.minimum.reduceat((values ^ b) * (a | np.uint64(1)), bounds[full])
-                    own[full, tree] = mix(own[full, tree] + least)
+            for place in range(TREES * LEVELS if len(full) else 0):
+                a, b = seeds[:, place]
+                least = np.minimum.reduceat((values ^ b) * (a | np.uint64(1)), bounds[full])
+                tree, level = divmod(place, LEVELS)
+                own[full, tree] |= mix(least) >> np.uint64(56) << np.uint64(56 - 8 * level)
             content[np.diff(bounds) == 0] = 0
             contents.append(content)
-            prefixes.append(own)
-        contents, prefixes = np.concatenate(contents), np.concatenate(prefixes)
-        trees = pa.ListArray.from_arrays(pa.array(np.arange(len(contents) + 1, dtype=np.int32) * TREES), pa.array(prefixes.ravel().view(np.int64)))
+            labels.append(own)
+        contents, labels = np.concatenate(contents), np.concatenate(labels)
+        trees = pa.ListArray.from_arrays(pa.array(np.arange(len(contents) + 1, dtype=np.int32) * TREES), pa.array(labels.ravel().view(np.int64)))
         return pa.StructArray.from_arrays([pa.array(contents.view(np.int64), mask=contents == 0), trees], ["content", "trees"])
 
     return sign(text)
 
 
+def _places(texts: DataFrame) -> DataFrame:
+    """Where in the forest texts meet: ``node``, ``trees``, ``root`` (the place) and ``n``, at least the texts there.
+
+    A text starts with whole labels at crowded places. If its trees would then miss too many similar texts, it
+    shortens its prefix at the least crowded of them, and a place opened by one text is open to all that are there.
+    """
+
+    def prefix(label: Column) -> Column:
+        return F.shiftright(label, 8 * (LEVELS - SHORT))
+
+    prefixes = texts.select("node", F.posexplode("trees").alias("tree", "label")).select("node", "tree", prefix(F.col("label")).alias("prefix"))
+    shared = prefixes.groupBy("tree", "prefix").agg(F.count("*").alias("n")).where("n > 1")
+    met = prefixes.join(shared, ["tree", "prefix"]).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "tree"))).alias("met"))
+    met = met.join(texts.select("node", "trees"), "node").checkpoint()
+    crowded = F.filter("met", lambda m: m["n"] > CROWD)
+    lacking = F.greatest(F.lit(0), F.size(crowded) - (TREES - short_trees()))
+    opened = met.select("trees", F.explode(F.slice(crowded, F.lit(1), lacking)).alias("m"))
+    label = F.element_at("trees", F.col("m.tree") + 1)
+    opened = opened.select("m.tree", prefix(label).alias("prefix")).distinct()
+    rows = met.select("node", "trees", F.explode("met").alias("m")).select("node", "trees", "m.n", "m.tree", label.alias("label"), prefix(label).alias("prefix"))
+    short, whole = F.xxhash64("tree", "prefix"), F.xxhash64("tree", "label", F.lit("whole"))
+    full = rows.where(F.col("n") > CROWD)
+    return (
+        rows.where(F.col("n") <= CROWD).select("node", "trees", "n", short.alias("root"))
+        .union(full.join(opened, ["tree", "prefix"]).select("node", "trees", "n", short.alias("root")))
+        .union(full.select("node", "trees", "n", whole.alias("root")))
+    )
+
+
+def _gather(signatures: np.ndarray) -> np.ndarray:
+    """For each text of one place, the first one that a chain of likely pairs leads to.
+
+    Each text is compared only with those that no chain has reached yet, so a crowd of copies takes one pass.
+    """
+    lead, left = np.arange(len(signatures)), np.arange(len(signatures))
+    while len(left):
+        first, left = left[0], left[1:]
+        reached = [first]
+        while reached and len(left):
+            near = (signatures[left] == signatures[reached.pop()]).mean(1) >= LIKELY
+            lead[left[near]] = first
+            reached.extend(left[near])
+            left = left[~near]
+    return lead
+
+
+def likely_links(texts: DataFrame, n_texts: int) -> DataFrame:
+    """Links (a, b) that connect all texts which meet in the forest and have similar signatures.
+
+    Takes ``node`` and ``trees``, and about how many texts there are.
+    """
+
+    def screen(table: pa.Table) -> pa.Table:
+        table, edges = _by_block(table)
+        node = table["node"].to_numpy()
+        signatures = table["trees"].combine_chunks().flatten().to_numpy().view(np.uint8).reshape(len(node), -1)
+        first = np.repeat(edges[:-1], np.diff(edges))
+        near = (signatures == signatures[first]).mean(1) >= LIKELY
+        lead = np.where(near, first, np.arange(len(node)))
+        apart = np.add.reduceat(~near, edges[:-1])
+        for place in np.flatnonzero((apart > 0) & (np.diff(edges) > 2)):
+            low, high = edges[place], edges[place + 1]
+            lead[low:high] = low + _gather(signatures[low:high])
+        found = np.flatnonzero(lead != np.arange(len(node)))
+        return pa.table({"a": node[found], "b": node[lead[found]]})
+
+    dealt = _dealt(_places(texts), SCREEN_BLOCK, n_texts)
+    return dealt.groupBy("task").applyInArrow(screen, "a bigint, b bigint")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): each ``node`` with ``root``, its component's smallest. No link, no row.
 
@@ -130,24 +207,37 @@ def _compare(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.
     return (common > 0) & (common >= SIMILARITY * either - 1e-3)
 
 
-def _links(candidates: DataFrame) -> DataFrame:
+def _dealt(members: DataFrame, block: int, n_texts: int) -> DataFrame:
+    """Deal groups to tasks: a large group is cut into blocks, each pair of blocks (i, j) a task; small ones share tasks.
+
+    Takes ``node``, ``root`` (the group) and ``n`` (its size); ``own`` is the block that a row belongs to.
+    """
+    blocks = F.ceil(F.col("n") / block).cast("int")
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.withColumns({"i": F.least("own", "other_block"), "j": F.greatest("own", "other_block")}).drop("other_block")
+    shared = F.pmod(F.xxhash64("root"), F.lit(1 + n_texts // TASK_TEXTS))
+    return dealt.withColumn("task", F.when(F.col("n") > block, F.xxhash64("root", "i", "j")).otherwise(shared))
+
+
+def _by_block(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """A task's rows in order of group and pair of blocks, and the bounds of each such part."""
+    table = table.sort_by([("root", "ascending"), ("i", "ascending"), ("j", "ascending"), ("node", "ascending")])
+    parts = [table[c].to_numpy() for c in ("root", "i", "j")]
+    return table, np.concatenate([[0], np.flatnonzero(np.any([c[1:] != c[:-1] for c in parts], axis=0)) + 1, [len(table)]])
+
+
+def _links(candidates: DataFrame, n_texts: int) -> DataFrame:
     """Exact links within groups: rows of ``node``, ``other`` (linked to it) and ``n_links``, to be summed by node.
 
-    Takes ``node``, ``root``, ``n`` (documents in the group) and ``shingles``. A large group is cut into blocks, and
-    each pair of blocks is compared on its own; small groups share a task.
+    Takes ``node``, ``root``, ``n`` (documents in the group) and ``shingles``, and about how many texts there are.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = candidates.withColumn("own", own).withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.withColumns({"i": F.least("own", "other_block"), "j": F.greatest("own", "other_block")}).withColumn("task", F.when(F.col("n") > BLOCK, F.xxhash64("root", "i", "j")).otherwise(F.pmod(F.xxhash64("root"), F.lit(4096))))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("root", "ascending"), ("i", "ascending"), ("j", "ascending"), ("node", "ascending")])
-        node, root, own, i, j = (table[c].to_numpy() for c in ("node", "root", "own", "i", "j"))
+        table, edges = _by_block(table)
+        node, own, i, j = (table[c].to_numpy() for c in ("node", "own", "i", "j"))
         sets = [np.frombuffer(v.as_py(), np.uint64) for c in table["shingles"].chunks for v in c]
-        edges = np.flatnonzero(np.any([c[1:] != c[:-1] for c in (root, i, j)], axis=0)) + 1
         nodes, others, counts = [], [], []
-        for low, high in zip([0, *edges], [*edges, len(node)]):
+        for low, high in zip(edges[:-1], edges[1:]):
             inner = i[low] == j[low]
             left = np.flatnonzero(own[low:high] == i[low])
             right = left if inner else np.flatnonzero(own[low:high] == j[low])
@@ -166,7 +256,7 @@ def _links(candidates: DataFrame) -> DataFrame:
         nodes, others, counts = (np.concatenate(x or empty).astype(np.int64) for x in (nodes, others, counts))
         return pa.table({"node": nodes, "other": node[others], "n_links": counts})
 
-    return dealt.groupBy("task").applyInArrow(compare, "node bigint, other bigint, n_links bigint")
+    return _dealt(candidates, BLOCK, n_texts).groupBy("task").applyInArrow(compare, "node bigint, other bigint, n_links bigint")
 
 
 def _leads(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -189,12 +279,11 @@ def _text_classes(documents: DataFrame, key: str, text: str) -> tuple[DataFrame,
     ensure_checkpoint_dir(documents.sparkSession)
     bound_batches(documents.sparkSession)
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    signed = rows.select("key", _signed(F.col("text"), prefix_depth()).alias("s")).select("key", "s.*").checkpoint()
+    signed = rows.select("key", _signed(F.col("text")).alias("s")).select("key", "s.*").checkpoint()
     usable = signed.where("content is not null and key is not null")
     texts = usable.groupBy("content").agg(F.min("key").alias("first_key"), F.count("*").alias("n_copies"), F.first("trees").alias("trees"))
-    prefixes = texts.select(F.col("content").alias("node"), F.posexplode("trees").alias("tree", "prefix"))
-    shared = prefixes.groupBy("tree", "prefix").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    groups = components(prefixes.join(shared, ["tree", "prefix"]).select(F.col("node").alias("a"), "b").where("a <> b"))
+    n_texts = signed.count()
+    groups = components(likely_links(texts.select(F.col("content").alias("node"), "trees"), n_texts))
     sizes = groups.groupBy("root").agg(F.count("*").alias("n"))
 
     @F.arrow_udf("struct<content:bigint,shingles:binary>")
@@ -211,7 +300,7 @@ def _text_classes(documents: DataFrame, key: str, text: str) -> tuple[DataFrame,
     wanted = groups.join(sizes, "root").join(texts.select(F.col("content").alias("node"), "first_key"), "node")
     candidates = rows.join(wanted, F.col("key") == F.col("first_key")).select("node", "root", "n", shingles("text").alias("found"))
     candidates = candidates.where(F.col("found.content") == F.col("node")).dropDuplicates(["node"])
-    links = _links(candidates.select("node", "root", "n", F.col("found.shingles").alias("shingles"))).checkpoint()
+    links = _links(candidates.select("node", "root", "n", F.col("found.shingles").alias("shingles")), n_texts).checkpoint()
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     named = texts.drop("trees").join(counts, F.col("content") == F.col("node"), "left").drop("node")

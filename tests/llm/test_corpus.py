@@ -133,3 +133,25 @@ def test_held_out_languages_are_told(spark, data_dir):
     odd = spark.createDataFrame([(None,), ("",), ("12 !? 34",), ("Z" * 9,)], "text string")
     out = odd.select(languages.predicted(F.col("text"), model).alias("p")).collect()
     assert [r.p.language for r in out[:3]] == ["und"] * 3 and out[3].p.language != "und" and all(0 <= r.p.score <= 1 for r in out)
+
+
+@pytest.mark.parametrize("crowd", [5, 200])
+def test_forest_joins_similar_texts_but_not_those_that_share_a_footer(spark, crowd, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+    rng = np.random.default_rng(3)
+    footer = " ".join(f"f{i}" for i in range(60))
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 10**6, 80)) + " " + footer for _ in range(1500)]
+    for i in range(300):  # one or two words changed: some copies are just similar enough, others just not
+        words = texts[i].split()
+        for place in rng.integers(5, 135, 1 + i % 3):
+            words[place] = "changed"
+        texts.append(" ".join(words))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r for r in near_duplicates.near_duplicate_classes(frame).collect()}
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    for i in range(300):
+        linked = len(sets[i] & sets[1500 + i]) >= 0.8 * len(sets[i] | sets[1500 + i])
+        assert out[i].n_links == out[1500 + i].n_links == linked and out[1500 + i].class_id == (i if linked else 1500 + i)
+    signed = frame.select(F.col("doc_id").alias("node"), near_duplicates._signed(F.col("text"))["trees"].alias("trees"))
+    groups = near_duplicates.components(near_duplicates.likely_links(signed, len(texts))).groupBy("root").count()
+    assert groups.agg(F.max("count")).first()[0] <= 4
