@@ -388,6 +388,15 @@ def status_labels(health: DataFrame, zscores: DataFrame | None = None) -> DataFr
     )
 
 
+# Headings of the two tables of recent rows.
+PRICE_HEADINGS = {
+    "position": "Position", "time_text": "Timestamp", "token": "Token", "price": "Price", "deviation_from_peg_pct": "Deviation %", "peg_status": "Status",
+}
+ZSCORE_HEADINGS = {
+    "position": "Position", "time_text": "Timestamp", "token": "Token", "zscore": "Z-Score", "zscore_status": "Status", "deviation_from_peg": "Deviation",
+}
+
+
 def display_columns(df: DataFrame, labels: dict[str, str]) -> DataFrame:
     """Select and relabel report columns for display, in the given order."""
     return df.select(*[F.col(c).alias(label) for c, label in labels.items()])

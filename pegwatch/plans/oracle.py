@@ -636,6 +636,17 @@ SELECT token, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day, zscore
 FROM zpop GROUP BY ALL"""
 
 
+RECENT_PRICE_TABLE_SQL = f"""
+SELECT position AS "Position", time_text AS "Timestamp", token AS "Token", price AS "Price",
+       deviation_from_peg_pct AS "Deviation %", peg_status AS "Status"
+FROM ({RECENT_PRICES_SQL})"""
+
+RECENT_ZSCORE_TABLE_SQL = f"""
+SELECT position AS "Position", time_text AS "Timestamp", token AS "Token", zscore AS "Z-Score",
+       zscore_status AS "Status", deviation_from_peg AS "Deviation"
+FROM ({RECENT_ZSCORES_SQL})"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Expected-result SQL of every query whose result SQL can state exactly.
 
@@ -682,6 +693,8 @@ def oracle_queries() -> dict[str, str]:
         "recent_prices": RECENT_PRICES_SQL,
         "recent_prices_as_coded": RECENT_PRICES_AS_CODED_SQL,
         "recent_zscores": RECENT_ZSCORES_SQL,
+        "recent_price_table": RECENT_PRICE_TABLE_SQL,
+        "recent_zscore_table": RECENT_ZSCORE_TABLE_SQL,
         "pivot_prices": PIVOT_PRICES_SQL,
         "pivot_deviations": PIVOT_DEVIATIONS_SQL,
         "cross_token_mean": CROSS_TOKEN_MEAN_SQL,

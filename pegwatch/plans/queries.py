@@ -500,6 +500,16 @@ def recent_zscores(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.recent_zscores(head)
 
 
+def recent_price_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The recent prices under the headings that readers of the deviation page see."""
+    return RP.display_columns(recent_prices(spark, base_dir), RP.PRICE_HEADINGS)
+
+
+def recent_zscore_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The recent z-scores under the headings that readers of the z-score page see."""
+    return RP.display_columns(recent_zscores(spark, base_dir), RP.ZSCORE_HEADINGS)
+
+
 def health_for_token(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest 1,000 health rows of the busiest token."""
     ticks = _ticks(spark, base_dir)
