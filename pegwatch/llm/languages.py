@@ -125,16 +125,18 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     """Train on at most :data:`SAMPLE_PER_LANGUAGE` texts of each language; rows without a text or language do not count."""
     bound_batches(labelled.sparkSession)
     usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    rank = F.row_number().over(Window.partitionBy(language).orderBy(F.xxhash64(key), key))
-    keys = [r[0] for r in usable.select(language, key).withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select(key).collect()]
+    usable = usable.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language")).withColumn("row", F.xxhash64("key", "text"))
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("key"), "key", "row"))
+    chosen = [r[0] for r in usable.select("language", "key", "row").withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select("row").collect()]
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
         parts = [packed(rows.astype(np.float16).ravel(), np.arange(len(rows) + 1) * BUCKETS) for rows in _features(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
-    sample = usable.where(F.col(key).isin(keys)).select(F.col(key).alias("key"), F.col(language).alias("language"), features(text).alias("features"))
-    rows = sample.orderBy("key", "language").toArrow()
+    # One key may stand for many rows, and one row may be repeated.
+    sample = usable.where(F.col("row").isin(chosen)).dropDuplicates(["row", "language"]).select("key", "row", "language", features("text").alias("features"))
+    rows = sample.orderBy("key", "row", "language").toArrow()
     values = unpacked(rows["features"].combine_chunks(), np.float16)[0].reshape(-1, BUCKETS).astype(np.float32)
     labels = np.array(rows["language"].to_pylist(), object)
     family_of = {code: family for family, codes in FAMILIES.items() for code in codes}

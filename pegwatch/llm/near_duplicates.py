@@ -279,9 +279,11 @@ def _text_classes(documents: DataFrame, key: str, text: str) -> tuple[DataFrame,
     ensure_checkpoint_dir(documents.sparkSession)
     bound_batches(documents.sparkSession)
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    signed = rows.select("key", _signed(F.col("text")).alias("s")).select("key", "s.*").checkpoint()
+    raw = F.xxhash64("text")
+    signed = rows.select("key", raw.alias("raw"), _signed(F.col("text")).alias("s")).select("key", "raw", "s.*").checkpoint()
     usable = signed.where("content is not null and key is not null")
-    texts = usable.groupBy("content").agg(F.min("key").alias("first_key"), F.count("*").alias("n_copies"), F.first("trees").alias("trees"))
+    texts = usable.groupBy("content").agg(F.min(F.struct("key", "raw")).alias("first"), F.count("*").alias("n_copies"), F.first("trees").alias("trees"))
+    texts = texts.select("content", F.col("first.key").alias("first_key"), F.col("first.raw").alias("first_raw"), "n_copies", "trees")
     n_texts = signed.count()
     groups = components(likely_links(texts.select(F.col("content").alias("node"), "trees"), n_texts))
     sizes = groups.groupBy("root").agg(F.count("*").alias("n"))
@@ -296,14 +298,15 @@ def _text_classes(documents: DataFrame, key: str, text: str) -> tuple[DataFrame,
             parts.append(pa.StructArray.from_arrays(columns, ["content", "shingles"]))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(kinds))
 
-    # A key may stand for several texts, so the one that is meant is known by its content.
-    wanted = groups.join(sizes, "root").join(texts.select(F.col("content").alias("node"), "first_key"), "node")
-    candidates = rows.join(wanted, F.col("key") == F.col("first_key")).select("node", "root", "n", shingles("text").alias("found"))
+    # A key may stand for many texts, so the one that is meant is known by its hash too.
+    wanted = groups.join(sizes, "root").join(texts.select(F.col("content").alias("node"), "first_key", "first_raw"), "node")
+    meant = (F.col("key") == F.col("first_key")) & (F.col("raw") == F.col("first_raw"))
+    candidates = rows.withColumn("raw", raw).join(wanted, meant).select("node", "root", "n", shingles("text").alias("found"))
     candidates = candidates.where(F.col("found.content") == F.col("node")).dropDuplicates(["node"])
     links = _links(candidates.select("node", "root", "n", F.col("found.shingles").alias("shingles")), n_texts).checkpoint()
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
-    named = texts.drop("trees").join(counts, F.col("content") == F.col("node"), "left").drop("node")
+    named = texts.drop("trees", "first_raw").join(counts, F.col("content") == F.col("node"), "left").drop("node")
     named = named.join(classes, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
     leads = named.groupBy("root").agg(F.min(F.struct("first_key", "content")).alias("lead"))
     named = named.join(leads, "root").select(
