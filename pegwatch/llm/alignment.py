@@ -19,8 +19,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pegwatch.llm.arrays import TextBlock, bound_batches, text_blocks
-from pegwatch.llm.byte_bpe import PieceIds, text_pieces
+from pegwatch.llm.arrays import TextBlock, bound_batches, distinct_slices, joined, text_blocks
+from pegwatch.llm.byte_bpe import PieceIds, piece_cuts
 from pegwatch.operators.sizing import broadcast_if_small
 from pegwatch.session import new_work_dir
 
@@ -31,13 +31,17 @@ RESULT = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups:str
 
 
 class _Tokens:
-    """Bytes of a vocabulary's tokens, their lengths, and their ids as text with each of four signs after them."""
+    """Bytes of a vocabulary's tokens, and their lengths."""
 
     def __init__(self, tokens: list[bytes]):
-        self.bytes = tokens
+        self.bytes = pa.array(tokens, pa.large_binary())
         self.lengths = np.array([len(t) for t in tokens], np.int64)
-        self.named = [f"{i}{sign}".encode() for i in range(len(tokens)) for sign in (",", "|", ";", "")]
-        self.named_lengths = np.array([len(t) for t in self.named], np.int64)
+
+
+def _joined_ids(ids: list[bytes], places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Packed ids of the chosen slices in a row, and the first id of each slice (and the end)."""
+    data, bounds = joined(pa.array(ids, pa.large_binary()), places)
+    return data.view("<u4").astype(np.int64), bounds // 4
 
 
 class ByteLevel(_Tokens):
@@ -58,10 +62,10 @@ class ByteLevel(_Tokens):
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the bounds of each text."""
-        pieces, firsts, _ = text_pieces(block)
-        found = list(map(self.pieces.__getitem__, pieces))
-        sizes = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)
-        return np.frombuffer(b"".join(found), "<u4").astype(np.int64), np.append(0, sizes)[firsts]
+        cuts, _, firsts = piece_cuts(block)
+        pieces, places = distinct_slices(block.data, cuts)
+        ids, bounds = _joined_ids([self.pieces[p] for p in pieces], places)
+        return ids, bounds[firsts]
 
 
 class Pieces(_Tokens):
@@ -74,12 +78,12 @@ class Pieces(_Tokens):
         byte = [self.model.is_byte(i) for i in range(len(names))]
         super().__init__([b"" if s else bytes([int(n[3:5], 16)]) if b else n.replace("▁", " ").encode() for n, s, b in zip(names, special, byte)])
         # If no piece goes on after a word's last letter, words with the spaces before them are encoded one by one.
-        self.by_word = not any(re.search(rb"[^ ] ", t) for t in self.bytes)
+        self.by_word = not any(re.search(rb"[^ ] ", t) for t in self.bytes.to_pylist())
         self.words: dict[bytes, bytes] = {}
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, each of which starts with a space, in a row, and the bounds of each text."""
-        raw, firsts = block.data.tobytes(), block.starts[:-1][np.diff(block.starts) > 0]
+        firsts = block.starts[:-1][np.diff(block.starts) > 0]
         starts = firsts
         if self.by_word:
             letter = block.data != 0x20
@@ -88,39 +92,46 @@ class Pieces(_Tokens):
             begins[firsts] = True
             starts = np.flatnonzero(begins)
             letters = np.append(0, np.cumsum(letter))
-            blank = letters[np.append(starts[1:], len(raw))] == letters[starts]
+            blank = letters[np.append(starts[1:], len(letter))] == letters[starts]
             starts = starts[~blank | np.isin(starts, firsts)]  # spaces at the end belong to the last word
-        cuts = np.append(starts, len(raw)).tolist()
-        words = [raw[x:y] for x, y in zip(cuts, cuts[1:])]
+        words, places = distinct_slices(block.data, np.append(starts, len(block.data)))
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         found = self.words
-        new = [w for w in set(words) if w not in found]
+        new = [w for w in words if w not in found]
         # The model itself puts a space before what it encodes.
         ids = {w: np.array(i, "<u4").tobytes() for w, i in zip(new, self.model.encode([w[1:].decode() for w in new], num_threads=1))}
         found.update((w, i) for w, i in ids.items() if len(w) <= 100)
-        parts = [found[w] if w in found else ids[w] for w in words]
-        sizes = np.append(0, np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) // 4))
-        return np.frombuffer(b"".join(parts), "<u4").astype(np.int64), sizes[np.searchsorted(starts, block.starts)]
+        ids, bounds = _joined_ids([found[w] if w in found else ids[w] for w in words], places)
+        return ids, bounds[np.searchsorted(starts, block.starts)]
 
 
 @lru_cache(maxsize=2)
-def _tokenizers(a_path: str, b_path: str) -> tuple[ByteLevel, Pieces, list[bytes]]:
+def _tokenizers(a_path: str, b_path: str) -> tuple[ByteLevel, Pieces, pa.Array]:
+    """Both vocabularies, and all ids as text: those of A, then those of B, with each of four signs after them."""
     a, b = ByteLevel(a_path), Pieces(b_path)
-    return a, b, a.named + b.named
+    return a, b, pa.array([f"{i}{sign}".encode() for own in (a, b) for i in range(len(own.bytes)) for sign in (",", "|", ";", "")], pa.large_binary())
+
+
+def _within(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """All places from each start up to its stop, in a row."""
+    sizes = stops - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def aligned_groups(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def aligned_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links between tokens whose bytes overlap, and for each whether it closes a group.
 
-    Takes two ascending lists of token ends with the same last entry. Links are pairs (place in a, place in b).
+    Takes two ascending arrays of token ends with the same last entry. Links are pairs (place in a, place in b).
     """
-    size, i, j = len(a), 0, 0
-    a, b = a + [-1], b + [-2]  # the lists differ where they end
-    runs, lefts, rights, closes = [], [], [], []
+    ends = [np.asarray(own, np.int64) for own in (a, b)]
+    size, i, j = len(ends[0]), 0, 0
+    a, b = ends[0].tolist() + [-1], ends[1].tolist() + [-2]  # the lists differ where they end
+    runs, groups = [], []
     while True:
         if a[i] == b[j]:
-            start, width = i, 1
+            start, width = i, 2
+            i, j = i + 1, j + 1
             while a[i : i + width] == b[j : j + width]:
                 i, j, width = i + width, j + width, width * 2
             while width > 1:
@@ -130,30 +141,30 @@ def aligned_groups(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
             runs.append((start, i, j - i))
         if i == size:
             break
-        x, y = a[i], b[j]
+        first, other, x, y = i, j, a[i], b[j]
         while x != y:
-            lefts.append(i)
-            rights.append(j)
-            closes.append(False)
             if x < y:
                 i += 1
                 x = a[i]
             else:
                 j += 1
                 y = b[j]
-        lefts.append(i)
-        rights.append(j)
-        closes.append(True)
         i, j = i + 1, j + 1
+        groups.append((first, i, other, j))
     starts, stops, shifts = np.array(runs, np.int64).reshape(-1, 3).T
-    sizes = stops - starts
-    one = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    regular = np.stack([one, one + np.repeat(shifts, sizes)], axis=1)
-    pairs = np.concatenate([regular, np.array([lefts, rights], np.int64).T])
-    return pairs, np.concatenate([np.ones(len(one), bool), np.array(closes, bool)])
-
-
-def _listed(tokenizers: tuple, ids: tuple, bounds: tuple, closing: np.ndarray) -> tuple[bytes, np.ndarray]:
+    one = _within(starts, stops)
+    regular = np.stack([one, one + np.repeat(shifts, stops - starts)], axis=1)
+    # In an irregular group, every end of either side closes one link: that of the two tokens which reach it.
+    edges = np.array(groups, np.int64).reshape(-1, 4).T
+    places = [_within(*edges[:2]), _within(*edges[2:])]
+    own = [side[at] for side, at in zip(ends, places)]
+    every = np.union1d(*own)
+    reached = [np.searchsorted(side, every) for side in own]
+    pairs = np.concatenate([regular, np.stack([at[r] for at, r in zip(places, reached)], axis=1)])
+    return pairs, np.append(np.ones(len(one), bool), own[0][reached[0]] == own[1][reached[1]])
+
+
+def _listed(tokenizers: tuple, ids: tuple, bounds: tuple, closing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All groups as text, ``a1,a2|b1;a3|b2``, and the bounds of each document in it."""
     sizes = [np.diff(np.append(-1, closing[:, side])) for side in (0, 1)]  # tokens of each group, in order
     group = [np.repeat(np.arange(len(closing)), s) for s in sizes]
@@ -163,13 +174,12 @@ def _listed(tokenizers: tuple, ids: tuple, bounds: tuple, closing: np.ndarray) -
     signs[1][closing[:, 1]] = 2
     last = bounds[1][1:][bounds[1][1:] > bounds[1][:-1]] - 1
     signs[1][last] = 3
-    codes, lengths = np.zeros((2, len(ids[0]) + len(ids[1])), np.int64)
-    *sides, named = tokenizers
-    for side, tokens in enumerate(sides):
-        codes[place[side]] = ids[side] * 4 + signs[side] + side * len(sides[0].named)
-        lengths[place[side]] = tokens.named_lengths[ids[side] * 4 + signs[side]]
-    text = b"".join(map(named.__getitem__, codes.tolist()))
-    return text, np.append(0, np.cumsum(lengths))[bounds[0] + bounds[1]]
+    codes = np.zeros(len(ids[0]) + len(ids[1]), np.int64)
+    a, _, named = tokenizers
+    for side in (0, 1):
+        codes[place[side]] = (ids[side] + side * len(a.bytes)) * 4 + signs[side]
+    text, cuts = joined(named, codes)
+    return text, cuts[bounds[0] + bounds[1]]
 
 
 def _align(block: TextBlock, tokenizers: tuple) -> pa.StructArray:
@@ -178,14 +188,13 @@ def _align(block: TextBlock, tokenizers: tuple) -> pa.StructArray:
     spaced = np.insert(block.data, block.starts[:-1][full], 0x20)
     block = TextBlock(spaced, block.starts + np.append(0, np.cumsum(full)))
     ids, bounds = zip(a.encode(block), b.encode(block))
-    joined, raw = b"".join(map(b.bytes.__getitem__, ids[1].tolist())), spaced.tobytes()
-    if joined != raw:  # some text was changed: it has no tokens
-        ends = np.append(0, np.cumsum(b.lengths[ids[1]]))[bounds[1]].tolist()
-        starts = block.starts.tolist()
-        whole = np.array([joined[w:x] == raw[y:z] for w, x, y, z in zip(ends, ends[1:], starts, starts[1:])])
+    data, ends = joined(b.bytes, ids[1])
+    if not np.array_equal(data, spaced):  # some text was changed: it has no tokens
+        ends, starts = ends[bounds[1]], block.starts
+        whole = np.array([np.array_equal(data[w:x], spaced[y:z]) for w, x, y, z in zip(ends, ends[1:], starts, starts[1:])])
         ids = tuple(own[np.repeat(whole, np.diff(edges))] for own, edges in zip(ids, bounds))
         bounds = tuple(np.append(0, np.cumsum(np.diff(edges) * whole)) for edges in bounds)
-    pairs, closes = aligned_groups(*(np.cumsum(tokens.lengths[own]).tolist() for tokens, own in zip((a, b), ids)))
+    pairs, closes = aligned_groups(*(np.cumsum(tokens.lengths[own]) for tokens, own in zip((a, b), ids)))
     closing = pairs[closes]
     closing = closing[np.argsort(closing[:, 0])]
     text, cuts = _listed(tokenizers, ids, bounds, closing)

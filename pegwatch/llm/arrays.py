@@ -121,6 +121,21 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), raw]).cast(pa.binary())
 
 
+def distinct_slices(data: np.ndarray, cuts: np.ndarray) -> tuple[list[bytes], pa.Array]:
+    """The different slices that ``cuts`` (with the end) part the bytes into, and for each slice its place among them."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(cuts, np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    coded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices
+
+
+def joined(values: pa.Array, places: pa.Array | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen entries of a large binary column end to end, and where each starts (one more entry for the end)."""
+    if not len(places):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, bounds, data = values.take(pa.array(places)).buffers()
+    return np.frombuffer(data or b"", np.uint8), np.frombuffer(bounds, np.int64, len(places) + 1)
+
+
 def unpacked(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The values of a binary column made by :func:`packed`, and the bounds of each row. NULL counts as empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")

@@ -62,17 +62,24 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def piece_cuts(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The byte and the code point at which each piece of a block starts, and the first piece of each document.
+
+    All have one more entry for the end.
+    """
+    points, at, documents = code_points(block)
+    starts = piece_starts(points, documents)
+    return np.append(at[starts], len(block.data)), np.append(starts, len(points)), np.searchsorted(starts, documents)
+
+
 def text_pieces(block: TextBlock) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The pieces of a block of documents, the first piece of each document, and the code point where each starts.
 
     Both arrays of places have one more entry for the end.
     """
-    points, at, documents = code_points(block)
-    starts = piece_starts(points, documents)
-    cuts = np.append(at[starts], len(block.data)).tolist()
-    raw = block.data.tobytes()
-    pieces = [raw[a:b] for a, b in zip(cuts, cuts[1:])]
-    return pieces, np.searchsorted(starts, documents), np.append(starts, len(points))
+    cuts, starts, firsts = piece_cuts(block)
+    cuts, raw = cuts.tolist(), block.data.tobytes()
+    return [raw[a:b] for a, b in zip(cuts, cuts[1:])], firsts, starts
 
 
 def encoded(text: Column, path: str) -> Column:
