@@ -155,3 +155,12 @@ def test_forest_joins_similar_texts_but_not_those_that_share_a_footer(spark, cro
     signed = frame.select(F.col("doc_id").alias("node"), near_duplicates._signed(F.col("text"))["trees"].alias("trees"))
     groups = near_duplicates.components(near_duplicates.likely_links(signed, len(texts))).groupBy("root").count()
     assert groups.agg(F.max("count")).first()[0] <= 4
+
+
+def test_language_training_takes_no_more_than_its_sample_from_one_key(spark, monkeypatch):
+    monkeypatch.setattr(languages, "SAMPLE_PER_LANGUAGE", 4)
+    trained = []
+    monkeypatch.setattr(languages, "_machines", lambda rows, labels: trained.append(sorted(labels)) or languages.Machines(sorted(set(labels)), [], rows))
+    rows = [(7, f"text number {'x' * i}", "en") for i in range(40)] + [(7, "ein Text", "de")] * 3 + [(None, "noch ein Text", "de")]
+    languages.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert trained[0] == ["germanic"] * len(trained[1]) and trained[1] == ["de"] * 2 + ["en"] * 4
