@@ -160,16 +160,16 @@ def components(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): each ``node`` with ``root``, its component's smallest. No link, no row.
 
     Alternates between linking all larger neighbours of a node to its smallest one, and all smaller neighbours; both
-    keep components whole, and the number of steps grows with the logarithm of their size.
+    keep components whole, and the number of steps grows with the logarithm of their size. No table goes through the driver.
     """
     ensure_checkpoint_dir(links.sparkSession)
     larger = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
     while not _are_stars(larger):
         both = _directed(larger)
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("n"), F.least("a", "m").alias("m"))
-        stars = larger.join(least, larger.b == least.n).select("a", F.col("m").alias("b")).union(least.where("n <> m").select("n", "m")).distinct()
+        stars = larger.join(least.hint("merge"), larger.b == least.n).select("a", F.col("m").alias("b")).union(least.where("n <> m").select("n", "m")).distinct()
         lead = stars.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "n")
-        joined = stars.join(lead, stars.a == lead.n).where("b <> m")
+        joined = stars.join(lead.hint("merge"), stars.a == lead.n).where("b <> m")
         larger = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(lead.select("n", "m")).distinct().checkpoint()
     ends = larger.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("root")), F.struct(F.col("b").alias("node"), F.col("b").alias("root")))).alias("end"))
     return ends.select("end.*").distinct()

@@ -159,7 +159,8 @@ def near_links(points: DataFrame) -> DataFrame:
     placed = points.select("bits", segment_counts(F.col("bits")).alias("counts"))
     placed = placed.withColumn("cell", F.explode(_cells(F.col("counts")))).withColumn("cell", F.xxhash64("cell"))
     shared = placed.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    meeting = placed.join(shared, "cell").checkpoint()
+    # Sizes are guessed from before points were placed, so each join is told to stay among the executors.
+    meeting = placed.join(shared.hint("merge"), "cell").checkpoint()
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("bits"), blocks).cast("int")
     dealt = meeting.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -180,7 +181,7 @@ def fingerprint_components(documents: DataFrame, key: str = "doc_id", text: str
     signed = documents.select(F.col(key).alias("key"), fingerprint(F.col(text)).alias("bits")).checkpoint()
     points = signed.groupBy("bits").agg(F.min("key").alias("least"))
     roots = components(near_links(points.select("bits")))
-    rooted = points.join(roots, F.col("bits") == F.col("node"), "left").select("bits", "least", F.coalesce("root", "bits").alias("root"))
+    rooted = points.join(roots.hint("merge"), F.col("bits") == F.col("node"), "left").select("bits", "least", F.coalesce("root", "bits").alias("root"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(least, "root").select("bits", "component_id")
-    return signed.join(named, "bits").select(F.col("key").alias(key), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    named = rooted.join(least.hint("merge"), "root").select("bits", "component_id")
+    return signed.join(named.hint("merge"), "bits").select(F.col("key").alias(key), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")

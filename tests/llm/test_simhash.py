@@ -82,3 +82,15 @@ def test_distance_of_segment_counts_never_exceeds_differing_bits(spark):
     for r in out.collect():
         segments = [((r.a >> s) & 3).bit_count() - ((r.b >> s) & 3).bit_count() for s in range(0, 64, 2)]
         assert r.d == sum(map(abs, segments)) <= ((r.a ^ r.b) & (2**64 - 1)).bit_count()
+
+
+def test_no_table_is_broadcast(spark):
+    rows = [(i, f"a b c d e f g h i j k l m n o p {i % 40}") for i in range(200)]
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")  # any broadcast fails
+    try:
+        out = simhash.fingerprint_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert sorted(r.doc_id for r in out) == list(range(200))
