@@ -42,6 +42,7 @@ from pegwatch.operators.health import peg_deviation
 from pegwatch.schemas import ZSCORE_POPULATION_COLUMNS, ZSCORE_SAMPLE_COLUMNS
 
 SPAN_SECONDS = 86400
+FRAME_COLUMNS = ["observations_24h", "_n", "rolling_mean_24h", "_m2"]
 UNUSUAL_Z = 1.0
 OUTLIER_Z = 2.0
 # Labels compare |z| rounded to this many decimals, so a z that is exactly a
@@ -78,31 +79,6 @@ def second_sums(df: DataFrame, key: str = "token", time: str = "timestamp", valu
     )
 
 
-def merged_sums(sums: DataFrame, key: str = "token", time: str = "timestamp") -> DataFrame:
-    """One row per (token, second) from the ``second_sums`` of several loads.
-
-    Means and squares are merged pair by pair and never subtracted, as large values would then hide small ones.
-    """
-    parts = F.array_sort(F.collect_list(F.when(F.col("_cnt") > 0, F.struct("_cnt", "_mu", "_sq"))))
-
-    def merge(a: Column, b: Column) -> Column:
-        n, apart = a["_cnt"] + b["_cnt"], b["_mu"] - a["_mu"]
-        return F.struct(
-            n.alias("_cnt"),
-            (a["_mu"] + apart * b["_cnt"] / n).alias("_mu"),
-            (a["_sq"] + b["_sq"] + apart * apart * a["_cnt"] * b["_cnt"] / n).alias("_sq"),
-        )
-
-    merged = sums.groupBy(key, time).agg(
-        F.sum("_rows").alias("_rows"), parts.alias("_parts"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")
-    )
-    rest = F.slice("_parts", F.lit(2), F.greatest(F.size("_parts") - 1, F.lit(0)))
-    total = F.when(F.size("_parts") > 0, F.aggregate(rest, F.col("_parts")[0], merge))
-    return merged.withColumn("_total", total).select(
-        key, time, "_rows", F.coalesce("_total._cnt", F.lit(0)).alias("_cnt"), "_total._mu", "_total._sq", "_lo", "_hi"
-    )
-
-
 def second_stats(
     df: DataFrame,
     value: str = "deviation_from_peg",
@@ -119,24 +95,44 @@ def second_stats(
     ``rolling_mean_24h``, ``_m2`` and the second's own smallest and largest
     value ``_lo`` / ``_hi``. At most one row per token and second of history.
     """
-    t = F.col(time)
     seconds = second_sums(df, key, time, value) if sums is None else sums
+    placed = _placed(seconds, time, span, span + 1)
+    return _block_frames(placed, [key, "_block"], time, span).select(key, time, *FRAME_COLUMNS, "_lo", "_hi")
+
+
+def _placed(rows: DataFrame, time: str, span: int, width: int) -> DataFrame:
+    """Each row in its own block of ``width`` seconds, at least a span, and as context in the next one."""
+    t, own = F.col(time), F.col("_own")
+    home = F.floor(t / F.lit(width))
+    placed = rows.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False))))
+    return placed.withColumn("_block", F.when(own, home).otherwise(home + 1))
+
 
+def tick_frames(ticks: DataFrame, tasks: int, buckets: int, span: int = SPAN_SECONDS) -> DataFrame:
+    """Ticks (``token``, ``timestamp``, ``price``) with their deviation and frame statistics, moved only once.
+
+    Every token's block goes to one of ``tasks`` partitions as a whole, and a block's tokens to at most ``buckets`` of
+    them. With a span of a day, blocks are UTC days, so what is written by day needs no other exchange. A frame is
+    summed over ticks instead of seconds, which saves the join back where few ticks share a second.
+    """
+    bucket = F.pmod(F.xxhash64("token"), F.lit(buckets))
+    placed = _placed(ticks.select("token", "timestamp", "price"), "timestamp", span, max(span, 1)).withColumn("_bucket", bucket)
+    rows = peg_deviation(placed.repartition(tasks, "_block", "_bucket"))
+    value = F.col("deviation_from_peg")
+    single = {"_rows": F.lit(1), "_cnt": value.isNotNull().cast("int"), "_mu": value, "_sq": F.lit(0.0), "_lo": value, "_hi": value}
+    framed = _block_frames(rows.withColumns(single), ["_block", "_bucket", "token"], "timestamp", span)
+    return framed.select("token", "timestamp", "price", "deviation_from_peg", *FRAME_COLUMNS)
+
+
+def _block_frames(placed: DataFrame, block: list[str], time: str, span: int) -> DataFrame:
+    """The rows in their own blocks, with the statistics of their frames."""
+    own, has = F.col("_own"), F.col("_cnt") > 0
     # ``_at`` is the second itself in its own block; as context in the next
     # block it is the last second whose frame still holds it.
-    width = F.lit(span + 1)
-    home = F.floor(t / width)
-    places = F.array(
-        F.struct(home.alias("block"), t.alias("at"), F.lit(True).alias("own")),
-        F.struct((home + 1).alias("block"), (t + F.lit(span)).alias("at"), F.lit(False).alias("own")),
-    )
-    placed = seconds.withColumn("_place", F.explode(places)).select(
-        "*", F.col("_place.block").alias("_block"), F.col("_place.at").alias("_at"), F.col("_place.own").alias("_own")
-    )
-    own, has = F.col("_own"), F.col("_cnt") > 0
+    placed = placed.withColumn("_at", F.when(own, F.col(time)).otherwise(F.col(time) + F.lit(span)))
 
-    forwards = Window.partitionBy(key, "_block").orderBy("_at")
-    backwards = Window.partitionBy(key, "_block").orderBy(F.col("_at").desc())
+    forwards = Window.partitionBy(*block).orderBy("_at")
+    backwards = Window.partitionBy(*block).orderBy(F.col("_at").desc())
     whole = forwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Values are shifted by one that lies in every frame of their part.
     shifted = placed.withColumn(
@@ -182,14 +178,11 @@ def second_stats(
     )
     flat = (low == high) & ~F.isnan(high)
     return summed.select(
-        key,
-        time,
+        "*",
         (F.col("_rows1") + F.col("_rows2")).cast("bigint").alias("observations_24h"),
         n.cast("bigint").alias("_n"),
         F.when(n > 0, mean).alias("rolling_mean_24h"),
         F.when(n > 0, F.when(flat, F.lit(0.0)).otherwise(m2)).alias("_m2"),
-        "_lo",
-        "_hi",
     )
 
 
@@ -236,10 +229,13 @@ def frame_stats(
     ``_n`` (non-NULL values), ``rolling_mean_24h`` and ``_m2`` (sum of squared
     distances from the frame mean, exactly 0 for a flat frame). ``stats``
     reuses per-second statistics already computed from ``df`` by
-    ``second_stats``.
+    ``second_stats``; with ``method="known"``, ``df`` has the statistics
+    already, from ``tick_frames``.
     """
     if stats is not None:
         return join_second_stats(df, stats, key, time)
+    if method == "known":
+        return df
     if method == "prefix":
         return _frame_stats_prefix(df, key, time, value, span)
     if method == "frame":

@@ -1,9 +1,8 @@
 """Stored z-scores that follow the tick store load by load, and their daily rollup.
 
 A load changes the frames of its own ticks and of those up to 24 hours after them, and
-no others. ``refresh_scores`` scores just these again. Their frames come from sums per
-second, which are stored with each load, so ticks outside the changed seconds are not
-read. Scores of new seconds are added as a load of their own; only days on which
+no others. ``refresh_scores`` scores just these again, from the stored ticks of their
+days and of the span before, which are moved once. Scores of new seconds are added as a load of their own; only days on which
 earlier scores changed are written anew.
 """
 
@@ -11,12 +10,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pegwatch.operators.health import peg_health
-from pegwatch.operators.rolling import SPAN_SECONDS, merged_sums, second_stats, second_sums, zscore_population, zscore_sample
+from pegwatch.operators.rolling import SPAN_SECONDS, tick_frames, zscore_population, zscore_sample
 from pegwatch.operators.sizing import broadcast_if_small
 from pegwatch.schemas import TICKS_SCHEMA, ZSCORE_POPULATION_SCHEMA, ZSCORE_SAMPLE_SCHEMA
 from pegwatch.session import ensure_checkpoint_dir
@@ -24,9 +22,6 @@ from pegwatch.sources import loads
 from pegwatch.sources.store import read_load
 
 MODELS = {"sample": (zscore_sample, ZSCORE_SAMPLE_SCHEMA), "population": (zscore_population, ZSCORE_POPULATION_SCHEMA)}
-SUMS_SCHEMA = T.StructType().add("token", "string").add("timestamp", "long").add("_rows", "long").add("_cnt", "long")
-for _name in ("_mu", "_sq", "_lo", "_hi"):
-    SUMS_SCHEMA.add(_name, "double")
 ROLLUP_SCHEMA = (
     T.StructType()
     .add("token", "string")
@@ -36,17 +31,30 @@ ROLLUP_SCHEMA = (
     .add("mean_zscore", "double")
 )
 BINS_PER_SCORE = 4
+TASK_TICKS = 250_000  # that one task scores, on average
+LEAST_TICKS = 25_000  # for which another task is worth its start
 
 
-def _days(bounds: list[tuple[int, int]]) -> set[_dt.date]:
-    """Days that hold a second of any of the spans."""
-    found = set()
-    for first, last in bounds:
-        day, end = loads.day_at(first), loads.day_at(last)
-        while day <= end:
-            found.add(day)
-            day += _dt.timedelta(days=1)
-    return found
+def _changed_spans(ticks: DataFrame, span: int) -> DataFrame:
+    """Per token, the seconds ``since`` to ``until`` whose frames hold any of the ticks; spans that overlap are one.
+
+    Within one day, they reach from a token's first tick to one span after its last.
+    """
+    daily = ticks.groupBy("token", F.floor(F.col("timestamp") / loads.DAY_SECONDS)).agg(
+        F.min("timestamp").alias("since"), (F.max("timestamp") + F.lit(span)).alias("until")
+    )
+    order = Window.partitionBy("token").orderBy("since")
+    reached = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = daily.withColumn("_apart", F.coalesce(F.col("since") > reached, F.lit(True)).cast("int"))
+    joined = apart.withColumn("_span", F.sum("_apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return joined.groupBy("token", "_span").agg(F.min("since").alias("since"), F.max("until").alias("until")).drop("_span")
+
+
+def _days(spans: DataFrame, before: int = 0) -> set[_dt.date]:
+    """Days that hold a second of any of the spans, or one up to ``before`` seconds earlier."""
+    first, last = (F.floor(t / loads.DAY_SECONDS) for t in (F.col("since") - F.lit(before), F.col("until")))
+    days = spans.select(F.explode(F.sequence(first, last)).alias(loads.DAY)).distinct()
+    return {loads.day_at(r[0] * loads.DAY_SECONDS) for r in days.collect()}
 
 
 def _within(rows: DataFrame, spans: DataFrame, how: str, before: int = 0) -> DataFrame:
@@ -56,6 +64,12 @@ def _within(rows: DataFrame, spans: DataFrame, how: str, before: int = 0) -> Dat
     return rows.join(broadcast_if_small(spans), inside, how)
 
 
+def _dealt(spark: SparkSession, ticks: int, days: int) -> tuple[int, int]:
+    """Into how many tasks ticks are dealt, so that none grows with the table, and how many may share a day."""
+    tasks = max(ticks // TASK_TICKS, min(ticks // LEAST_TICKS, spark.sparkContext.defaultParallelism)) + 1
+    return tasks, 2 * -(-tasks // days) if tasks > 1 else 1
+
+
 def refresh_scores(
     spark: SparkSession, store: str, scores: str, load_id: str, span: int = SPAN_SECONDS, variant: str = "sample"
 ) -> list[_dt.date]:
@@ -63,32 +77,28 @@ def refresh_scores(
 
     Loads are taken one after the other. Taking one again changes nothing.
     """
-    store, table, sums = store.rstrip("/"), f"{scores.rstrip('/')}/scores", f"{scores.rstrip('/')}/sums"
+    store, table = store.rstrip("/"), f"{scores.rstrip('/')}/scores"
     ensure_checkpoint_dir(spark)
     model, schema = MODELS[variant]
-    ticks = peg_health(read_load(spark, store, load_id))
-    # Rebalancing by day leaves few files for each; adaptive execution still splits a heavy one.
-    loads.write_load(second_sums(ticks).withColumn(loads.DAY, loads.day_of()).hint("rebalance", loads.DAY), sums, load_id)
-    own = loads.read_loads(spark, sums, SUMS_SCHEMA, load_id=load_id)
-    # Within one day, the changed seconds of a token reach from its first new tick to one span after its last.
-    spans = own.groupBy("token", loads.DAY).agg(F.min("timestamp").alias("since"), (F.max("timestamp") + F.lit(span)).alias("until"))
-    spans = spans.checkpoint()
-    reach = [tuple(r) for r in spans.groupBy(loads.DAY).agg(F.min("since"), F.max("until")).select("min(since)", "max(until)").collect()]
+    spans = _changed_spans(read_load(spark, store, load_id), span).checkpoint()
+    days = _days(spans)
     if loads.rows_loaded(spark, table, load_id) is not None:
-        return sorted(d for d in _days(reach) if d in {r[loads.DAY] for r in loads.current_loads(spark, table)})
-    context = loads.read_loads(spark, sums, SUMS_SCHEMA, _days([(since - span, until) for since, until in reach]))
-    known = merged_sums(_within(context, spans, "left_semi", before=span))
-    changed = _within(loads.read_loads(spark, store, TICKS_SCHEMA, _days(reach)), spans, "left_semi")
-    scored = model(peg_health(changed), span=span, stats=second_stats(known, span=span, sums=known)).withColumn(loads.DAY, loads.day_of())
+        return sorted(d for d in days if d in {r[loads.DAY] for r in loads.current_loads(spark, table)})
+    around = _days(spans, before=span)
+    tasks, buckets = _dealt(spark, sum(r["ticks"] for r in loads.current_loads(spark, store) if r[loads.DAY] in around), len(around))
+    context = _within(loads.read_loads(spark, store, TICKS_SCHEMA, around), spans, "left_semi", before=span)
+    changed = _within(tick_frames(context, tasks, buckets, span), spans, "left_semi")
+    scored = model(changed, span=span, method="known").withColumn(loads.DAY, loads.day_of())
 
     revised: set[_dt.date] = set()
     if loads.holds_loads(spark, table):
-        earlier = loads.read_loads(spark, table, schema, _days(reach))
+        earlier = loads.read_loads(spark, table, schema, days)
         revised = {r[0] for r in _within(earlier, spans, "left_semi").select(loads.DAY).distinct().collect()}
     if revised:
         kept = _within(loads.read_loads(spark, table, schema, revised), spans, "left_anti").drop(loads.LOAD)
-        scored = scored.unionByName(kept)
-    loads.replace_days(scored.hint("rebalance", loads.DAY), table, load_id, revised)
+        # Rebalancing by day leaves few files for each; new scores are dealt by day already.
+        scored = scored.unionByName(kept.hint("rebalance", loads.DAY))
+    loads.replace_days(scored, table, load_id, revised)
     return sorted(r[loads.DAY] for r in loads.current_loads(spark, table) if r[loads.LOAD] == load_id)
 
 

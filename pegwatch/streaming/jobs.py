@@ -14,8 +14,7 @@ Exactly-once without deleting anything that is not the job's own output:
   see each batch once.
 * Rolling windows are not allowed on a stream, and a late tick changes the
   scores of the next 24 hours. The refresh therefore scores, after every batch,
-  the seconds whose frames the batch changed, from stored sums per second
-  (``plans.scores``). The table then equals a full rebuild over all stored
+  the seconds whose frames the batch changed (``plans.scores``). The table then equals a full rebuild over all stored
   ticks. No watermark is used: late rows are never dropped.
 """
 

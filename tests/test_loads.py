@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fixtures import T0, ticks_df
 from pegwatch.operators.health import peg_health
 from pegwatch.operators.reports import newest_per_token, newest_scores
-from pegwatch.operators.rolling import zscore_for_period, zscore_population, zscore_sample
+from pegwatch.operators.rolling import tick_frames, zscore_for_period, zscore_population, zscore_sample
 from pegwatch.plans import scores as SC
 from pegwatch.schemas import SNAPSHOTS_SCHEMA, TICKS_SCHEMA
 from pegwatch.sources import loads as LD
@@ -163,3 +163,16 @@ def test_newest_scores_equal_those_of_the_whole_history(spark):
 def test_days_of_seconds_beyond_any_date(spark):
     out = spark.createDataFrame([(0,), (-1,), (2**62,), (None,)], "timestamp long").select(LD.day_of()).collect()
     assert [r[0] for r in out] == [dt.date(1970, 1, 1), dt.date(1969, 12, 31), None, None]
+
+
+def test_ticks_move_once_to_be_scored_however_many_tasks_share_them(spark, scratch):
+    rows = _ticks(150, 13, days=4) + [("USDC", DAY, 1.0), ("USDC", 2 * DAY, 0.9), ("NONE", 5, None)]
+    ticks = ticks_df(spark, rows)
+    for tasks, buckets, span in ((1, 1, DAY), (7, 3, DAY), (4, 2, 3600)):
+        got = zscore_sample(tick_frames(ticks, tasks, buckets, span), method="known")
+        moves = got._jdf.queryExecution().executedPlan().toString().count("Exchange")
+        assert moves == 1 and got.rdd.getNumPartitions() == tasks
+        want = zscore_sample(peg_health(ticks), span=span, method="frame")
+        assert sorted(repr([round(v, 6) if isinstance(v, float) else v for v in r]) for r in got.collect()) == sorted(
+            repr([round(v, 6) if isinstance(v, float) else v for v in r]) for r in want.collect()
+        )
