@@ -35,10 +35,13 @@ as a check of the fast path.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pegwatch.operators.health import peg_deviation
+from pegwatch.operators.health import PEG, peg_deviation
 from pegwatch.schemas import ZSCORE_POPULATION_COLUMNS, ZSCORE_SAMPLE_COLUMNS
 
 SPAN_SECONDS = 86400
@@ -112,18 +115,53 @@ def tick_frames(ticks: DataFrame, tasks: int, buckets: int, span: int = SPAN_SEC
     """Ticks (``token``, ``timestamp``, ``price``) with their deviation and frame statistics, moved only once.
 
     Every token's block goes to one of ``tasks`` partitions as a whole, and a block's tokens to at most ``buckets`` of
-    them. With a span of a day, blocks are UTC days, so what is written by day needs no other exchange. A frame is
-    summed over ticks instead of seconds, which saves the join back where few ticks share a second.
+    them. With a span of a day, blocks are UTC days, so what is written by day needs no other exchange. A task holds
+    one token's block at a time, in a few dozen bytes a tick, so it has no need to spill however dense the ticks are.
     """
     bucket = F.pmod(F.xxhash64("token"), F.lit(buckets))
     placed = _placed(ticks.select("token", "timestamp", "price"), "timestamp", span, max(span, 1)).withColumn("_bucket", bucket)
-    rows = peg_deviation(placed.repartition(tasks, "_block", "_bucket"))
-    value = F.col("deviation_from_peg")
-    single = {"_rows": F.lit(1), "_cnt": value.isNotNull().cast("int"), "_mu": value, "_sq": F.lit(0.0), "_lo": value, "_hi": value}
-    framed = _block_frames(rows.withColumns(single), ["_block", "_bucket", "token"], "timestamp", span)
+    dealt = placed.repartition(tasks, "_block", "_bucket").groupBy("_block", "_bucket", "token")
+
+    def frames(block: pa.Table) -> pa.Table:
+        return _token_frames(block, span)
+
+    schema = "token string, timestamp bigint, price double, observations_24h bigint, _n bigint, rolling_mean_24h double, _m2 double"
+    framed = peg_deviation(dealt.applyInArrow(frames, schema))
     return framed.select("token", "timestamp", "price", "deviation_from_peg", *FRAME_COLUMNS)
 
 
+def _token_frames(block: pa.Table, span: int) -> pa.Table:
+    """One token's ticks in their own block, with the statistics of frames that reach back into the block before."""
+    own, earlier = (block.filter(mine).sort_by("timestamp") for mine in (block["_own"], pc.invert(block["_own"])))
+    time, before = own["timestamp"].to_numpy(), earlier["timestamp"].to_numpy()
+    # A frame is the first ticks of its own block and the last ones of the block before.
+    sizes = np.searchsorted(time, time, "right"), len(before) - np.searchsorted(before, time - span, "left")
+    with np.errstate(all="ignore"):
+        parts = [_growing_stats(own["price"], 1), _growing_stats(earlier["price"], -1)]
+        (n1, mean1, m1, low1, high1), (n2, mean2, m2, low2, high2) = ([x[k] for x in part] for part, k in zip(parts, sizes))
+        n, apart = n1 + n2, mean2 - mean1
+        alone = [n2 == 0, n1 == 0]
+        mean = np.select(alone, [mean1, mean2], mean1 + apart * n2 / n)
+        squares = np.select(alone, [m1, m2], m1 + m2 + apart * apart * n1 * n2 / n)
+        squares[np.minimum(low1, low2) == np.maximum(high1, high2)] = 0.0
+    stats = [pa.array(sizes[0] + sizes[1]), pa.array(n), pa.array(mean, mask=n == 0), pa.array(squares, mask=n == 0)]
+    return pa.table([own["token"], own["timestamp"], own["price"], *stats], ["token", "timestamp", "price", *FRAME_COLUMNS])
+
+
+def _growing_stats(prices: pa.ChunkedArray, step: int) -> list[np.ndarray]:
+    """Of the first 0, 1, 2 and more prices (from the end with a ``step`` of -1): how many are known, and their
+    deviations' mean, sum of squares about it, smallest and largest."""
+    known, values = prices.is_valid().to_numpy()[::step], prices.to_numpy()[::step] - PEG
+    # Deviations are summed about the first one, which every part holds.
+    first = values[known.argmax()] if known.any() else 0.0
+    apart = np.where(known, values - first, 0.0)
+    n, total, squares = (np.concatenate([[0], np.cumsum(x)]) for x in (known, apart, apart * apart))
+    low, high = (
+        grow.accumulate(np.concatenate([[none], np.where(known, values, none)])) for grow, none in ((np.minimum, np.inf), (np.maximum, -np.inf))
+    )
+    return [n, first + total / n, np.maximum(squares - total * total / n, 0.0), low, high]
+
+
 def _block_frames(placed: DataFrame, block: list[str], time: str, span: int) -> DataFrame:
     """The rows in their own blocks, with the statistics of their frames."""
     own, has = F.col("_own"), F.col("_cnt") > 0

@@ -176,3 +176,13 @@ def test_ticks_move_once_to_be_scored_however_many_tasks_share_them(spark, scrat
         assert sorted(repr([round(v, 6) if isinstance(v, float) else v for v in r]) for r in got.collect()) == sorted(
             repr([round(v, 6) if isinstance(v, float) else v for v in r]) for r in want.collect()
         )
+
+
+def test_dense_days_are_scored_without_buffered_windows(spark):
+    # One token with several ticks a second, which windows would hold in wide rows and spill.
+    seconds = spark.range(40_000).select((F.col("id") % 10_000 + DAY - 5_000).alias("timestamp"), F.lit("USDC").alias("token"), (1 + F.col("id") % 7 / 1000).alias("price"))
+    got = zscore_sample(tick_frames(seconds, 2, 1), method="known")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and plan.count("Sort ") == 1
+    summary = [F.count("*"), *[F.round(F.sum(c), 4) for c in ("rolling_mean_24h", "rolling_stddev_24h", "zscore")], F.sum((F.col("zscore_status") == "unusual").cast("int"))]
+    assert got.agg(*summary).first() == zscore_sample(seconds).agg(*summary).first()
