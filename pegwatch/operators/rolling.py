@@ -35,6 +35,8 @@ as a check of the fast path.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -298,13 +300,13 @@ def zscore_status_expr(
 ) -> Column:
     """'outlier' above ``outlier``, 'unusual' above ``unusual``, else 'normal'
     (an undefined z included), on |z| rounded to nine decimals."""
-    zc = F.col(z) if isinstance(z, str) else z
-    a = F.round(F.abs(zc), STATUS_DECIMALS)
-    return (
-        F.when(a > F.lit(outlier), F.lit("outlier"))
-        .when(a > F.lit(unusual), F.lit("unusual"))
-        .otherwise(F.lit("normal"))
-    )
+    a = F.abs(F.col(z) if isinstance(z, str) else z)
+
+    def above(threshold: float) -> Column:
+        # What rounds to more than a threshold is half a last decimal above it or more; rounding each score is slow.
+        return a >= F.lit(float(round(Decimal(str(threshold)), STATUS_DECIMALS) + Decimal(5).scaleb(-STATUS_DECIMALS - 1)))
+
+    return F.when(above(outlier), F.lit("outlier")).when(above(unusual), F.lit("unusual")).otherwise(F.lit("normal"))
 
 
 def _with_deviation(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pegwatch.operators.rolling import (
     zscore_for_period,
     zscore_population,
     zscore_sample,
+    zscore_status_expr,
 )
 
 
@@ -173,3 +174,14 @@ def test_zscore_range_matches_per_tick_extremes(spark, variant):
         scored = scored.where(F.col("rolling_stddev_24h") > 0)
     expected = scored.agg(F.min("zscore"), F.max("zscore")).first()
     assert zscore_range(health, variant) == (expected[0], expected[1])
+
+
+def test_labels_are_those_of_rounded_scores_without_rounding_each(spark):
+    edges = [t + d for t in (1.0, 2.0) for d in (0.0, 4e-10, 5e-10, 6e-10)]
+    near = [math.nextafter(e, to) for e in edges for to in (0.0, 9.0)]
+    scores = spark.createDataFrame([(s * z,) for z in [*edges, *near, 0.0, math.inf, math.nan] for s in (1, -1)] + [(None,)], "zscore double")
+    size = F.round(F.abs("zscore"), 9)
+    expected = F.when(size > 2.0, "outlier").when(size > 1.0, "unusual").otherwise("normal")
+    labels = scores.select("zscore", zscore_status_expr().alias("label"))
+    assert "round(" not in labels._jdf.queryExecution().optimizedPlan().toString()
+    assert labels.where(F.col("label") != expected).collect() == []
