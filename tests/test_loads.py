@@ -186,3 +186,10 @@ def test_dense_days_are_scored_without_buffered_windows(spark):
     assert "Window" not in plan and plan.count("Sort ") == 1
     summary = [F.count("*"), *[F.round(F.sum(c), 4) for c in ("rolling_mean_24h", "rolling_stddev_24h", "zscore")], F.sum((F.col("zscore_status") == "unusual").cast("int"))]
     assert got.agg(*summary).first() == zscore_sample(seconds).agg(*summary).first()
+
+
+def test_a_load_is_dealt_by_day_before_it_is_written(spark, scratch):
+    landed = ticks_df(spark, _ticks(200, 21, days=3)).repartition(4)
+    ST.seed_store(landed, scratch)
+    assert [r["files"] for r in LD.current_loads(spark, scratch) if r["ticks"]] == [1, 1, 1]
+    assert _rows(ST.read_store(spark, scratch)) == _rows(landed.select(*ST.TICK_COLUMNS))
